@@ -280,7 +280,10 @@ def platform_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
         ["anio_lectivo", "subsistema"],
         [
             F.count(F.lit(1)).alias("n_pairs"),
-            F.corr("crea_dias_ingreso", "matific_dias_ingreso").alias("_corr"),
+            F.try_divide(
+                F.covar_pop("crea_dias_ingreso", "matific_dias_ingreso"),
+                F.stddev_pop("crea_dias_ingreso") * F.stddev_pop("matific_dias_ingreso"),
+            ).alias("_corr"),
             (F.min("crea_dias_ingreso") < F.max("crea_dias_ingreso")).alias("_vx"),
             (F.min("matific_dias_ingreso") < F.max("matific_dias_ingreso")).alias("_vy"),
         ],
@@ -300,3 +303,37 @@ LEFT JOIN dim_contexto c ON f.sk_contexto = c.sk_contexto
 WHERE f.crea_dias_ingreso IS NOT NULL AND f.matific_dias_ingreso IS NOT NULL
 GROUP BY t.anio_lectivo, c.subsistema
 """
+
+
+def primary_use_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A star query with a filter: primary-cycle CREA and library use by year and department.
+
+    The filter names a context attribute and the grouping names time and geography,
+    so exactly those three dimensions are joined; the student dimension is not.
+    """
+    mart = _mart(spark, tables_dir)
+    return star_query(
+        mart.fact,
+        mart.dims,
+        mart.star,
+        ["anio_lectivo", "departamento"],
+        [
+            F.count(F.lit(1)).alias("n_rows"),
+            F.sum("crea_dias_ingreso").alias("crea_dias"),
+            F.avg("biblioteca_prestamos").alias("biblioteca_prestamos_avg"),
+        ],
+        where=F.col("ciclo") == F.lit("Primaria"),
+        where_uses=["ciclo"],
+    )
+
+
+PRIMARY_USE_BY_DEPARTMENT_SQL = """
+SELECT t.anio_lectivo, g.departamento, count(*) AS n_rows, sum(f.crea_dias_ingreso) AS crea_dias,
+       avg(f.biblioteca_prestamos) AS biblioteca_prestamos_avg
+FROM fact_actividad f
+LEFT JOIN dim_tiempo t ON f.sk_tiempo = t.sk_tiempo
+LEFT JOIN dim_geografica g ON f.sk_geografica = g.sk_geografica
+LEFT JOIN dim_contexto c ON f.sk_contexto = c.sk_contexto
+WHERE c.ciclo = 'Primaria'
+GROUP BY t.anio_lectivo, g.departamento
+"""

@@ -112,6 +112,22 @@ def fact_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.table(spark, store.mart_name(ACTIVITY.fact_table))
 
 
+def fact_partitioned_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The activity fact stored with one folder per school-year key, read back in the fact's order.
+
+    Year filters on the stored table read only their folders (partition pruning); a
+    NULL key is a folder of its own.
+    """
+    from pyspark.sql import types as T
+
+    fact = build_mart(_raw(spark, tables_dir)).fact
+    store = scratch_store(spark, "by_year")
+    location = f"{store.root}/mart/fact_actividad_por_anio"
+    fact.repartition("sk_tiempo").write.partitionBy("sk_tiempo").parquet(location)
+    schema = T.StructType([T.StructField(c, fact.schema[c].dataType, True) for c in fact.columns])
+    return spark.read.schema(schema).parquet(location).select(*fact.columns)
+
+
 def fact_activity_recode_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact whose geography lookup recodes the sentinel on the fact side too."""
     return build_mart(_raw(spark, tables_dir), FactOptions(recode_lookups=True)).fact
@@ -297,3 +313,135 @@ WITH dim_tiempo AS (
                           AND r.grado = c.grado AND r.contexto = c.contexto
 )
 """
+
+
+DIM_TIME_SQL = "SELECT sk_tiempo, anio_lectivo FROM dim_tiempo"
+DIM_GEOGRAPHY_SQL = "SELECT sk_geografica, departamento, zona FROM dim_geografica"
+DIM_CONTEXT_SQL = "SELECT sk_contexto, subsistema, ciclo, grado, contexto FROM dim_contexto"
+DIM_STUDENT_SQL = "SELECT sk_estudiante, id_persona, sexo FROM dim_estudiante"
+FACT_ACTIVITY_SQL = "SELECT * FROM fact_actividad"
+
+LOOKUP_STUDENT_SQL = """
+SELECT r.id_persona, r.sexo, e.sk_estudiante
+FROM actividad_estudiantes r LEFT JOIN dim_estudiante e ON r.id_persona = e.id_persona
+"""
+LOOKUP_TIME_SQL = """
+SELECT CAST(r.anio_lectivo AS INTEGER) AS anio_lectivo, t.sk_tiempo
+FROM actividad_estudiantes r LEFT JOIN dim_tiempo t ON CAST(r.anio_lectivo AS INTEGER) = t.anio_lectivo
+"""
+LOOKUP_GEOGRAPHY_SQL = """
+SELECT r.departamento, r.zona, g.sk_geografica
+FROM actividad_estudiantes r LEFT JOIN dim_geografica g ON r.departamento = g.departamento AND r.zona = g.zona
+"""
+LOOKUP_CONTEXT_SQL = """
+SELECT r.subsistema, r.ciclo, r.grado, r.contexto, c.sk_contexto
+FROM actividad_estudiantes r LEFT JOIN dim_contexto c
+  ON r.subsistema = c.subsistema AND r.ciclo = c.ciclo AND r.grado = c.grado AND r.contexto = c.contexto
+"""
+
+_MEASURES_SQL = ", ".join(f"CAST(r.{m} AS DOUBLE) AS {m}" for m in ACTIVITY.measures)
+
+FACT_ACTIVITY_CORRECTED_SQL = f"""
+SELECT e.sk_estudiante, t.sk_tiempo, g.sk_geografica, c.sk_contexto, {_MEASURES_SQL}
+FROM actividad_estudiantes r
+LEFT JOIN dim_estudiante e ON r.id_persona IS NOT DISTINCT FROM e.id_persona AND r.sexo IS NOT DISTINCT FROM e.sexo
+LEFT JOIN dim_tiempo t ON CAST(r.anio_lectivo AS INTEGER) IS NOT DISTINCT FROM t.anio_lectivo
+LEFT JOIN dim_geografica g
+  ON (CASE WHEN r.departamento = 'Sin Datos' THEN 'Sin Dato' ELSE r.departamento END) IS NOT DISTINCT FROM g.departamento
+ AND (CASE WHEN r.zona = 'Sin Datos' THEN 'Sin Dato' ELSE r.zona END) IS NOT DISTINCT FROM g.zona
+LEFT JOIN dim_contexto c ON r.subsistema IS NOT DISTINCT FROM c.subsistema AND r.ciclo IS NOT DISTINCT FROM c.ciclo
+  AND r.grado IS NOT DISTINCT FROM c.grado AND r.contexto IS NOT DISTINCT FROM c.contexto
+"""
+
+FACT_ACTIVITY_NULL_SAFE_SQL = f"""
+SELECT e.sk_estudiante, t.sk_tiempo, g.sk_geografica, c.sk_contexto, {_MEASURES_SQL}
+FROM actividad_estudiantes r
+LEFT JOIN dim_estudiante e ON r.id_persona IS NOT DISTINCT FROM e.id_persona
+LEFT JOIN dim_tiempo t ON CAST(r.anio_lectivo AS INTEGER) IS NOT DISTINCT FROM t.anio_lectivo
+LEFT JOIN dim_geografica g ON r.departamento IS NOT DISTINCT FROM g.departamento AND r.zona IS NOT DISTINCT FROM g.zona
+LEFT JOIN dim_contexto c ON r.subsistema IS NOT DISTINCT FROM c.subsistema AND r.ciclo IS NOT DISTINCT FROM c.ciclo
+  AND r.grado IS NOT DISTINCT FROM c.grado AND r.contexto IS NOT DISTINCT FROM c.contexto
+"""
+
+FACT_ACTIVITY_MATCH_ALL_ATTRIBUTES_SQL = f"""
+SELECT e.sk_estudiante, t.sk_tiempo, g.sk_geografica, c.sk_contexto, {_MEASURES_SQL}
+FROM actividad_estudiantes r
+LEFT JOIN dim_estudiante e ON r.id_persona IS NOT DISTINCT FROM e.id_persona AND r.sexo IS NOT DISTINCT FROM e.sexo
+LEFT JOIN dim_tiempo t ON CAST(r.anio_lectivo AS INTEGER) = t.anio_lectivo
+LEFT JOIN dim_geografica g ON r.departamento = g.departamento AND r.zona = g.zona
+LEFT JOIN dim_contexto c ON r.subsistema = c.subsistema AND r.ciclo = c.ciclo
+  AND r.grado = c.grado AND r.contexto = c.contexto
+"""
+
+FACT_ACTIVITY_RECODE_LOOKUPS_SQL = f"""
+SELECT e.sk_estudiante, t.sk_tiempo, g.sk_geografica, c.sk_contexto, {_MEASURES_SQL}
+FROM actividad_estudiantes r
+LEFT JOIN dim_estudiante e ON r.id_persona = e.id_persona
+LEFT JOIN dim_tiempo t ON CAST(r.anio_lectivo AS INTEGER) = t.anio_lectivo
+LEFT JOIN dim_geografica g
+  ON (CASE WHEN r.departamento = 'Sin Datos' THEN 'Sin Dato' ELSE r.departamento END) = g.departamento
+ AND (CASE WHEN r.zona = 'Sin Datos' THEN 'Sin Dato' ELSE r.zona END) = g.zona
+LEFT JOIN dim_contexto c ON r.subsistema = c.subsistema AND r.ciclo = c.ciclo
+  AND r.grado = c.grado AND r.contexto = c.contexto
+"""
+
+ROW_COUNTS_SQL = """
+SELECT 'raw' AS table_name, count(*) AS n_rows FROM actividad_estudiantes
+UNION ALL SELECT 'dim_tiempo', count(*) FROM dim_tiempo
+UNION ALL SELECT 'dim_geografica', count(*) FROM dim_geografica
+UNION ALL SELECT 'dim_contexto', count(*) FROM dim_contexto
+UNION ALL SELECT 'dim_estudiante', count(*) FROM dim_estudiante
+UNION ALL SELECT 'fact_actividad', count(*) FROM fact_actividad
+"""
+
+REBUILD_MART_SQL = """
+SELECT 'dim_tiempo' AS table_name, count(*) AS n_rows FROM dim_tiempo
+UNION ALL SELECT 'dim_geografica', count(*) FROM dim_geografica
+UNION ALL SELECT 'dim_contexto', count(*) FROM dim_contexto
+UNION ALL SELECT 'dim_estudiante', count(*) FROM dim_estudiante
+UNION ALL SELECT 'fact_actividad', count(*) FROM fact_actividad
+"""
+
+FACT_NULL_KEY_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{k}' AS key_name, count(*) - count({k}) AS n_null, count(*) AS n_rows FROM fact_actividad"
+    for k in ("sk_estudiante", "sk_tiempo", "sk_geografica", "sk_contexto")
+)
+
+FACT_INFLATION_AUDIT_SQL = """
+SELECT (SELECT count(*) FROM actividad_estudiantes) AS raw_rows,
+       (SELECT count(*) FROM fact_actividad) AS fact_rows,
+       (SELECT sum(CAST(crea_dias_ingreso AS DOUBLE)) FROM actividad_estudiantes) AS raw_crea_dias,
+       (SELECT sum(crea_dias_ingreso) FROM fact_actividad) AS fact_crea_dias
+"""
+
+ACTIVITY_AT_STATED_GRAIN_SQL = """
+SELECT sk_estudiante, sk_tiempo, sk_contexto, sk_geografica, count(*) AS n_facts,
+       sum(crea_dias_ingreso) AS crea_dias_ingreso, sum(crea_entregas_tareas) AS crea_entregas_tareas,
+       sum(crea_comentarios) AS crea_comentarios, sum(crea_acciones_totales) AS crea_acciones_totales,
+       sum(matific_dias_ingreso) AS matific_dias_ingreso, sum(matific_episodios) AS matific_episodios,
+       sum(biblioteca_dias_ingreso) AS biblioteca_dias_ingreso, sum(biblioteca_prestamos) AS biblioteca_prestamos
+FROM fact_actividad GROUP BY 1, 2, 3, 4
+"""
+
+REFERENTIAL_INTEGRITY_CHECK_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS n_members, (SELECT min({k}) FROM {t}) AS min_sk,
+       (SELECT max({k}) FROM {t}) AS max_sk, (SELECT count(DISTINCT {k}) FROM {t}) AS n_distinct_sk,
+       (SELECT count(*) FROM fact_actividad f WHERE f.{k} IS NOT NULL AND f.{k} NOT IN (SELECT {k} FROM {t})) AS n_dangling"""
+    for t, k in (
+        ("dim_tiempo", "sk_tiempo"),
+        ("dim_geografica", "sk_geografica"),
+        ("dim_contexto", "sk_contexto"),
+        ("dim_estudiante", "sk_estudiante"),
+    )
+)
+
+ORPHAN_DIMENSION_MEMBERS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, {k} AS sk, concat_ws('|', {", ".join(f"coalesce(CAST({a} AS VARCHAR), 'NULL')" for a in attrs)}) AS member
+FROM {t} WHERE {k} NOT IN (SELECT {k} FROM fact_actividad WHERE {k} IS NOT NULL)"""
+    for t, k, attrs in (
+        ("dim_tiempo", "sk_tiempo", ("anio_lectivo",)),
+        ("dim_geografica", "sk_geografica", ("departamento", "zona")),
+        ("dim_contexto", "sk_contexto", ("subsistema", "ciclo", "grado", "contexto")),
+        ("dim_estudiante", "sk_estudiante", ("id_persona", "sexo")),
+    )
+)
