@@ -149,10 +149,25 @@ GROUP BY a.archivo_id, a.nombre
 
 LATE_FILE_ARRIVALS_SQL = """
 SELECT archivo_id, nombre, fecha_export, llegada, delay_days FROM (
-  SELECT archivo_id, nombre, llegada,
-         CAST(regexp_extract(lower(nombre), '(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE) AS fecha_export,
-         CAST(floor(epoch_us(llegada) / 86400000000.0
-               - epoch_us(CAST(CAST(regexp_extract(lower(nombre), '(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE) AS TIMESTAMP)) / 86400000000.0) AS INTEGER) AS delay_days
-  FROM landing_archivos WHERE regexp_extract(lower(nombre), '(\\d{4}-\\d{2}-\\d{2})', 1) <> ''
+  SELECT archivo_id, nombre, llegada, fecha_export,
+         CAST(floor((epoch_us(llegada) - epoch_us(CAST(fecha_export AS TIMESTAMP))) / 86400000000.0) AS INTEGER) AS delay_days
+  FROM (SELECT *, CAST(regexp_extract(lower(nombre), '(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE) AS fecha_export
+        FROM landing_archivos WHERE regexp_extract(lower(nombre), '(\\d{4}-\\d{2}-\\d{2})', 1) <> '')
 ) WHERE delay_days >= 7
 """
+
+LANDING_FILE_AUDIT_SQL = """
+SELECT a.archivo_id, count(l.linea) AS n_lines,
+       count(*) FILTER (WHERE l.linea > 1 AND regexp_replace(l.texto, '\\r$', '') = '') AS n_blank,
+       greatest(count(l.linea) - 1 - count(*) FILTER (WHERE l.linea > 1 AND regexp_replace(l.texto, '\\r$', '') = ''), 0) AS n_records,
+       coalesce(bool_and(l.texto LIKE '%' || chr(13)), false) AS crlf,
+       coalesce(bool_or(l.linea = 1 AND starts_with(l.texto, chr(65279))), false) AS bom,
+       a.comprimido
+FROM landing_archivos a LEFT JOIN landing_lineas l ON l.archivo_id = a.archivo_id
+GROUP BY a.archivo_id, a.comprimido
+"""
+
+INGESTED_RAW_ROWS_SQL = """
+SELECT (SELECT count(*) FROM actividad_estudiantes)
+     + (SELECT count(*) FROM landing_lineas WHERE linea > 1 AND regexp_replace(texto, '\\r$', '') <> '') AS raw_rows
+"""
