@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from aulamart.activity import MEASURES, STAGING_TEXT, YEAR
 
-# An optionally signed decimal number with optional fraction and exponent (12, 4.5, .5, 1e3).
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
-
 def is_number_text(text: Column) -> Column:
-    """True when ``text``, without edge white space, is a plain decimal number."""
-    return F.trim(text).rlike(NUMBER_PATTERN)
+    """True when ``text``, without edge white space, is a plain decimal number.
+
+    A plain number has an optional sign, digits with an optional fraction and an
+    optional exponent (12, -4.5, .5, 1e3) -- exactly what a decimal reading accepts.
+    Spark's floating-point cast alone would also accept ``NaN``, ``Infinity``, ``1d``
+    or hexadecimal floats. Reading as a decimal is cheaper per row than a regular
+    expression.
+    """
+    return text.try_cast("decimal(38,0)").isNotNull()
 
 
 def year_value(text: Column) -> Column:
@@ -33,8 +36,10 @@ def measure_value(text: Column) -> Column:
     return text.try_cast("double")
 
 
-def _strict(text: Column, parsed: Column, what: str) -> Column:
-    bad = text.isNotNull() & (parsed.isNull() | ~is_number_text(text))
+def _strict(text: Column, parsed: Column, what: str, plain_number_checked: bool) -> Column:
+    bad = text.isNotNull() & parsed.isNull()
+    if not plain_number_checked:
+        bad = bad | (text.isNotNull() & ~is_number_text(text))
     message = F.concat(F.lit(f"not a number in {what}: '"), text, F.lit("'"))
     return F.when(bad, F.raise_error(message)).otherwise(parsed)
 
@@ -42,13 +47,13 @@ def _strict(text: Column, parsed: Column, what: str) -> Column:
 def strict_year(column: str = YEAR) -> Column:
     """Strict integer year of a RAW text column; fails the job on non-numeric text."""
     text = F.col(column)
-    return _strict(text, year_value(text), column).alias(column)
+    return _strict(text, year_value(text), column, plain_number_checked=True).alias(column)
 
 
 def strict_measure(column: str) -> Column:
     """Strict 64-bit float of a RAW measure column; fails the job on non-numeric text."""
     text = F.col(column)
-    return _strict(text, measure_value(text), column).alias(column)
+    return _strict(text, measure_value(text), column, plain_number_checked=False).alias(column)
 
 
 def typed_staging(raw: DataFrame) -> DataFrame:

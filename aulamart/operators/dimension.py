@@ -12,14 +12,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aulamart.functions.recode import apply_recodes
 from aulamart.model import Dimension
-from aulamart.operators.keys import range_keys, window_keys
+from aulamart.operators.keys import key_order, range_keys, window_keys
 
 _GID = "_aulamart_gid"
+_KEY = "_aulamart_key"
 
 
 @dataclass(frozen=True)
@@ -65,21 +66,27 @@ def build_bounded_dimensions(staging: DataFrame, dims: Sequence[Dimension]) -> d
         recodes.extend(dim.recodes)
     prepared = apply_recodes(staging.select(*columns), recodes)
     sets = [[F.col(c) for c in dim.attributes] for dim in dims]
-    combined = (
-        prepared.groupingSets(sets, *[F.col(c) for c in columns])
-        .agg(F.grouping_id().alias(_GID))
-        .checkpoint(eager=True)
-    )
-    sizes = {int(r[_GID]): int(r["n"]) for r in combined.groupBy(_GID).agg(F.count(F.lit(1)).alias("n")).collect()}
-    out = {}
     width = len(columns)
+    gids = {}
     for dim in dims:
         gid = 0
         for i, c in enumerate(columns):
             if c not in dim.attributes:
                 gid |= 1 << (width - 1 - i)
-        members = combined.where(F.col(_GID) == gid).select(*dim.attributes)
-        out[dim.table] = BuiltDimension(dim, window_keys(members, dim.key, dim.attributes), sizes.get(gid, 0))
+        gids[dim.table] = gid
+    members = prepared.groupingSets(sets, *[F.col(c) for c in columns]).agg(F.grouping_id().alias(_GID))
+    # Number every dimension's members in its own order, one window partition per dimension.
+    key = F.lit(None).cast("long")
+    for dim in dims:
+        order = Window.partitionBy(_GID).orderBy(*key_order(dim.attributes))
+        key = F.when(F.col(_GID) == gids[dim.table], F.row_number().over(order).cast("long")).otherwise(key)
+    numbered = members.withColumn(_KEY, key).checkpoint(eager=True)
+    sizes = {int(r[_GID]): int(r["n"]) for r in numbered.groupBy(_GID).agg(F.count(F.lit(1)).alias("n")).collect()}
+    out = {}
+    for dim in dims:
+        gid = gids[dim.table]
+        frame = numbered.where(F.col(_GID) == gid).select(F.col(_KEY).alias(dim.key), *dim.attributes)
+        out[dim.table] = BuiltDimension(dim, frame, sizes.get(gid, 0))
     return out
 
 

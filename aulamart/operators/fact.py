@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from aulamart.functions.recode import apply_recodes
 from aulamart.model import Dimension, FactOptions, Star
@@ -41,8 +42,17 @@ def null_safe_columns(dim: Dimension, options: FactOptions) -> tuple[str, ...]:
     return ()
 
 
-def lookup_dimension(staging: DataFrame, built: BuiltDimension, options: FactOptions) -> DataFrame:
-    """``staging`` with the key of ``built`` looked up under ``options``."""
+WIDE_PREFIX = "_member_"
+
+
+def lookup_dimension(
+    staging: DataFrame, built: BuiltDimension, options: FactOptions, carry_attributes: bool = False
+) -> DataFrame:
+    """``staging`` with the key of ``built`` looked up under ``options``.
+
+    With ``carry_attributes`` the matched member's attributes come along as
+    ``_member_<attribute>`` (NULL when nothing matched).
+    """
     dim = built.spec
     on = lookup_columns(dim, options)
     safe = null_safe_columns(dim, options)
@@ -54,7 +64,8 @@ def lookup_dimension(staging: DataFrame, built: BuiltDimension, options: FactOpt
     hot = None
     if not may_broadcast(staging, built.rows):
         hot = find_hot_keys(source.select(*on), on, include_null=bool(safe))
-    out = left_lookup(source, built.frame, dim.key, on, null_safe=safe, member_rows=built.rows, hot=hot)
+    carry = {a: WIDE_PREFIX + a for a in dim.attributes} if carry_attributes else None
+    out = left_lookup(source, built.frame, dim.key, on, null_safe=safe, member_rows=built.rows, hot=hot, carry=carry)
     if options.recode_lookups and dim.recodes:
         out = out.drop(*on).withColumnsRenamed({v: k for k, v in originals.items()})
     return out
@@ -65,10 +76,20 @@ def build_fact(
     dims: Mapping[str, BuiltDimension],
     star: Star,
     options: FactOptions = FactOptions(),
+    wide: bool = False,
 ) -> DataFrame:
-    """The fact table: one row per staging row and matching student, keys and measures."""
+    """The fact table: one row per staging row and matching student, keys and measures.
+
+    A ``wide`` fact also carries every dimension attribute of the members its keys
+    point to (NULL where a key is NULL) -- the same values a join back to the
+    dimensions by key would give, without that second join.
+    """
     ordered = sorted(star.dimension_order, key=lambda t: not may_broadcast(staging, dims[t].rows))
     fact = staging
     for table in ordered:
-        fact = lookup_dimension(fact, dims[table], options)
-    return fact.select(*star.fact_columns)
+        fact = lookup_dimension(fact, dims[table], options, carry_attributes=wide)
+    columns = [F.col(c) for c in star.fact_columns]
+    if wide:
+        for table in star.dimension_order:
+            columns += [F.col(WIDE_PREFIX + a).alias(a) for a in dims[table].spec.attributes]
+    return fact.select(*columns)

@@ -100,16 +100,19 @@ def left_lookup(
     member_rows: int | None = None,
     hot: HotKeys | None = None,
     spread: int | None = None,
+    carry: dict[str, str] | None = None,
 ) -> DataFrame:
     """``facts`` with ``key`` of every member equal on ``on`` (left outer join).
 
     ``null_safe`` is a flag for all columns or the names of the columns compared
     null-safely. ``member_rows`` is the measured member count; it decides whether the
     members may be broadcast. ``hot`` are the fact-side hot keys for the shuffle path.
+    ``carry`` maps further member columns to the names they get on the fact side.
     """
     on = tuple(on)
     safe = set(on) if null_safe is True else set(null_safe or ())
-    renamed = members.select(F.col(key), *[F.col(c).alias(_MEMBER_PREFIX + c) for c in on])
+    carried = [F.col(c).alias(out) for c, out in (carry or {}).items()]
+    renamed = members.select(F.col(key), *carried, *[F.col(c).alias(_MEMBER_PREFIX + c) for c in on])
     cond = [_equal(F.col(c), F.col(_MEMBER_PREFIX + c), c in safe) for c in on]
 
     if may_broadcast(facts, member_rows):

@@ -24,9 +24,14 @@ def with_attributes(
     star: Star,
     attributes: Sequence[str],
 ) -> DataFrame:
-    """``fact`` with ``attributes`` brought in through the keys of their dimensions."""
+    """``fact`` with ``attributes`` brought in through the keys of their dimensions.
+
+    Attributes the fact already carries (a wide fact) are used as they are.
+    """
     needed: dict[str, list[str]] = {}
     for attr in attributes:
+        if attr in fact.columns:
+            continue
         owner = star.owner_of(attr)
         cols = needed.setdefault(owner.table, [])
         if attr not in cols:

@@ -25,12 +25,20 @@ from aulamart.sources.files import read_table
 
 @dataclass(frozen=True)
 class Mart:
-    """Built dimensions (with measured sizes) and the lazily composed fact."""
+    """Built dimensions (with measured sizes) and the lazily composed fact.
+
+    ``wide`` is the fact with every dimension attribute of its members carried along;
+    ``fact`` is its projection to keys and measures, as stored.
+    """
 
     dims: dict[str, BuiltDimension]
-    fact: DataFrame
+    wide: DataFrame
     star: Star = ACTIVITY
 
+    @property
+    def fact(self) -> DataFrame:
+        return self.wide.select(*self.star.fact_columns)
+
     def dimension(self, table: str) -> DataFrame:
         return self.dims[table].frame
 
@@ -39,7 +47,7 @@ def build_mart(raw: DataFrame, options: FactOptions = FactOptions(), star: Star
     """Dimensions and fact of ``raw`` under the given lookup rules."""
     staging = typed_staging(raw)
     dims = build_dimensions(staging, star.dimensions)
-    return Mart(dims, build_fact(staging, dims, star, options), star)
+    return Mart(dims, build_fact(staging, dims, star, options, wide=True), star)
 
 
 def scratch_store(spark: SparkSession, label: str) -> tables.Store:
