@@ -71,25 +71,43 @@ def lookup_dimension(
     return out
 
 
+def lookup_is_unique(dim: Dimension, options: FactOptions) -> bool:
+    """True when a fact row can match at most one member, so the lookup never adds rows.
+
+    Members are distinct attribute tuples, so a lookup on all attributes is unique;
+    the student lookup by id alone is not (an id may have several sex values).
+    """
+    return set(lookup_columns(dim, options)) == set(dim.attributes)
+
+
 def build_fact(
     staging: DataFrame,
     dims: Mapping[str, BuiltDimension],
     star: Star,
     options: FactOptions = FactOptions(),
     wide: bool = False,
+    tables: set[str] | None = None,
 ) -> DataFrame:
     """The fact table: one row per staging row and matching student, keys and measures.
 
     A ``wide`` fact also carries every dimension attribute of the members its keys
     point to (NULL where a key is NULL) -- the same values a join back to the
     dimensions by key would give, without that second join.
+
+    ``tables`` restricts the fact to the keys and attributes of those dimensions.
+    Lookups that can add rows are always made, so the row multiset never changes;
+    unique lookups of other dimensions are skipped.
     """
-    ordered = sorted(star.dimension_order, key=lambda t: not may_broadcast(staging, dims[t].rows))
+    chosen = [
+        t for t in star.dimension_order if tables is None or t in tables or not lookup_is_unique(dims[t].spec, options)
+    ]
+    ordered = sorted(chosen, key=lambda t: not may_broadcast(staging, dims[t].rows))
     fact = staging
     for table in ordered:
         fact = lookup_dimension(fact, dims[table], options, carry_attributes=wide)
-    columns = [F.col(c) for c in star.fact_columns]
+    shown = [t for t in star.dimension_order if tables is None or t in tables]
+    columns = [F.col(dims[t].spec.key) for t in shown] + [F.col(m) for m in star.measures]
     if wide:
-        for table in star.dimension_order:
+        for table in shown:
             columns += [F.col(WIDE_PREFIX + a).alias(a) for a in dims[table].spec.attributes]
     return fact.select(*columns)

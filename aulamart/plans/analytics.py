@@ -27,11 +27,12 @@ def _mart(spark: SparkSession, tables_dir: str):
 def use_by_year_subsystem(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Platform use by school year and subsystem: facts, CREA days, mean Matific episodes."""
     mart = _mart(spark, tables_dir)
+    group = ["anio_lectivo", "subsistema"]
     return star_query(
-        mart.wide,
+        mart.facts_for(group),
         mart.dims,
         mart.star,
-        ["anio_lectivo", "subsistema"],
+        group,
         [
             F.count(F.lit(1)).alias("n_rows"),
             F.sum("crea_dias_ingreso").alias("crea_dias"),
@@ -54,7 +55,7 @@ def use_by_department_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CREA, Matific and library use by department and zone for each school year."""
     mart = _mart(spark, tables_dir)
     return star_query(
-        mart.wide,
+        mart.facts_for(["anio_lectivo", "departamento", "zona"]),
         mart.dims,
         mart.star,
         ["anio_lectivo", "departamento", "zona"],
@@ -82,7 +83,7 @@ def use_by_context_quintile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Primary-school (DGEIP) platform use by vulnerability quintile and school year."""
     mart = _mart(spark, tables_dir)
     return star_query(
-        mart.wide,
+        mart.facts_for(["anio_lectivo", "contexto", "subsistema"]),
         mart.dims,
         mart.star,
         ["anio_lectivo", "contexto"],
@@ -113,7 +114,7 @@ def use_by_grade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CREA activity by subsystem, cycle and grade across all years."""
     mart = _mart(spark, tables_dir)
     return star_query(
-        mart.wide,
+        mart.facts_for(["subsistema", "ciclo", "grado"]),
         mart.dims,
         mart.star,
         ["subsistema", "ciclo", "grado"],
@@ -141,7 +142,7 @@ def use_by_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Platform use by the recorded sex of each fact's student member and school year."""
     mart = _mart(spark, tables_dir)
     return star_query(
-        mart.wide,
+        mart.facts_for(["anio_lectivo", "sexo"]),
         mart.dims,
         mart.star,
         ["anio_lectivo", "sexo"],
@@ -170,7 +171,7 @@ def platform_reach_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     mart = _mart(spark, tables_dir)
     student = F.col("sk_estudiante")
     return star_query(
-        mart.wide,
+        mart.facts_for(["anio_lectivo", "subsistema"], keys=["sk_estudiante"]),
         mart.dims,
         mart.star,
         ["anio_lectivo", "subsistema"],
@@ -199,7 +200,7 @@ GROUP BY t.anio_lectivo, c.subsistema
 def rollup_year_subsystem_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CREA days by year, subsystem and cycle with subtotals at each level and a grand total."""
     mart = _mart(spark, tables_dir)
-    rows = with_attributes(mart.wide, mart.dims, mart.star, ["anio_lectivo", "subsistema", "ciclo"])
+    rows = with_attributes(mart.facts_for(["anio_lectivo", "subsistema", "ciclo"]), mart.dims, mart.star, ["anio_lectivo", "subsistema", "ciclo"])
     rolled = rows.rollup("anio_lectivo", "subsistema", "ciclo").agg(
         F.grouping_id().alias("_gid"),
         F.count(F.lit(1)).alias("n_rows"),
@@ -223,7 +224,7 @@ GROUP BY ROLLUP (t.anio_lectivo, c.subsistema, c.ciclo)
 def cube_department_zone_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facts and Matific episodes over every subset of department, zone and year."""
     mart = _mart(spark, tables_dir)
-    rows = with_attributes(mart.wide, mart.dims, mart.star, ["departamento", "zona", "anio_lectivo"])
+    rows = with_attributes(mart.facts_for(["departamento", "zona", "anio_lectivo"]), mart.dims, mart.star, ["departamento", "zona", "anio_lectivo"])
     cubed = rows.cube("departamento", "zona", "anio_lectivo").agg(
         F.grouping_id().cast("int").alias("mask"),
         F.count(F.lit(1)).alias("n_rows"),
@@ -245,7 +246,7 @@ GROUP BY CUBE (g.departamento, g.zona, t.anio_lectivo)
 def top_departments_by_crea_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each school year, the five departments with the most CREA days."""
     mart = _mart(spark, tables_dir)
-    facts = mart.wide.where(F.col("sk_geografica").isNotNull() & F.col("sk_tiempo").isNotNull())
+    facts = mart.facts_for(["anio_lectivo", "departamento"], keys=["sk_geografica", "sk_tiempo"]).where(F.col("sk_geografica").isNotNull() & F.col("sk_tiempo").isNotNull())
     totals = star_query(
         facts, mart.dims, mart.star, ["anio_lectivo", "departamento"], [F.sum("crea_dias_ingreso").alias("crea_dias")]
     )
@@ -272,7 +273,7 @@ SELECT anio_lectivo, CAST(rango AS INTEGER) AS rango, departamento, crea_dias FR
 def platform_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation of CREA and Matific days active per school year and subsystem."""
     mart = _mart(spark, tables_dir)
-    pairs = mart.wide.where(F.col("crea_dias_ingreso").isNotNull() & F.col("matific_dias_ingreso").isNotNull())
+    pairs = mart.facts_for(["anio_lectivo", "subsistema"]).where(F.col("crea_dias_ingreso").isNotNull() & F.col("matific_dias_ingreso").isNotNull())
     stats = star_query(
         pairs,
         mart.dims,
@@ -313,7 +314,7 @@ def primary_use_by_department(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     mart = _mart(spark, tables_dir)
     return star_query(
-        mart.wide,
+        mart.facts_for(["anio_lectivo", "departamento", "ciclo"]),
         mart.dims,
         mart.star,
         ["anio_lectivo", "departamento"],

@@ -34,11 +34,22 @@ class Mart:
     dims: dict[str, BuiltDimension]
     wide: DataFrame
     star: Star = ACTIVITY
+    staging: DataFrame | None = None
+    options: FactOptions = FactOptions()
 
     @property
     def fact(self) -> DataFrame:
         return self.wide.select(*self.star.fact_columns)
 
+    def facts_for(self, attributes=(), keys=()) -> DataFrame:
+        """The wide fact limited to the dimensions owning ``attributes`` or ``keys``.
+
+        Unique lookups of the other dimensions are skipped; the rows are the same.
+        """
+        tables = {self.star.owner_of(a).table for a in attributes}
+        tables |= {d.table for d in self.star.dimensions if d.key in keys}
+        return build_fact(self.staging, self.dims, self.star, self.options, wide=True, tables=tables)
+
     def dimension(self, table: str) -> DataFrame:
         return self.dims[table].frame
 
@@ -47,7 +58,7 @@ def build_mart(raw: DataFrame, options: FactOptions = FactOptions(), star: Star
     """Dimensions and fact of ``raw`` under the given lookup rules."""
     staging = typed_staging(raw)
     dims = build_dimensions(staging, star.dimensions)
-    return Mart(dims, build_fact(staging, dims, star, options, wide=True), star)
+    return Mart(dims, build_fact(staging, dims, star, options, wide=True), star, staging, options)
 
 
 def scratch_store(spark: SparkSession, label: str) -> tables.Store:
@@ -124,14 +135,17 @@ def fact_partitioned_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The activity fact stored with one folder per school-year key, read back in the fact's order.
 
     Year filters on the stored table read only their folders (partition pruning); a
-    NULL key is a folder of its own.
+    NULL key is a folder of its own. Rows are range-partitioned on (year key, student
+    key) before the write, so a year -- a large share of all rows -- spreads over many
+    tasks while each task still writes about one file, clustered by student.
     """
     from pyspark.sql import types as T
 
     fact = build_mart(_raw(spark, tables_dir)).fact
     store = scratch_store(spark, "by_year")
     location = f"{store.root}/mart/fact_actividad_por_anio"
-    fact.repartition("sk_tiempo").write.partitionBy("sk_tiempo").parquet(location)
+    clustering = [F.asc_nulls_last("sk_tiempo"), F.asc_nulls_last("sk_estudiante")]
+    fact.repartitionByRange(*clustering).write.partitionBy("sk_tiempo").parquet(location)
     schema = T.StructType([T.StructField(c, fact.schema[c].dataType, True) for c in fact.columns])
     return spark.read.schema(schema).parquet(location).select(*fact.columns)
 
@@ -212,7 +226,7 @@ def fact_null_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fact_inflation_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RAW against fact: row counts and CREA-days sums, exposing the student-lookup inflation."""
     raw = _raw(spark, tables_dir)
-    fact = build_mart(raw).fact
+    fact = build_mart(raw).facts_for()
     raw_side = typed_staging(raw).agg(
         F.count(F.lit(1)).alias("raw_rows"), F.sum("crea_dias_ingreso").alias("raw_crea_dias")
     )
@@ -236,8 +250,16 @@ def referential_integrity_check(spark: SparkSession, tables_dir: str) -> DataFra
             F.max("_sk").alias("max_sk"),
             F.count_distinct("_sk").alias("n_distinct_sk"),
         )
-        fact_keys = mart.fact.select(F.col(key).alias("_sk")).where(F.col("_sk").isNotNull())
-        dangling = fact_keys.join(members, "_sk", "left_anti").agg(F.count(F.lit(1)).alias("n_dangling"))
+        # Count fact rows per key first (partial aggregation absorbs hot keys), then anti-join.
+        fact_keys = (
+            mart.fact.select(F.col(key).alias("_sk"))
+            .where(F.col("_sk").isNotNull())
+            .groupBy("_sk")
+            .agg(F.count(F.lit(1)).alias("_n"))
+        )
+        dangling = fact_keys.join(members, "_sk", "left_anti").agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).alias("n_dangling")
+        )
         parts.append(stats.crossJoin(dangling).select(F.lit(table).alias("table_name"), "*"))
     out = parts[0]
     for p in parts[1:]:
