@@ -37,7 +37,7 @@ FIELD_COUNT_ERROR = "field_count"
 
 def line_text(texto: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(texto, r"\r$", "")
+    return F.when(texto.endswith("\r"), texto.substr(F.lit(1), F.length(texto) - 1)).otherwise(texto)
 
 
 def is_blank(line: Column) -> Column:
@@ -45,30 +45,37 @@ def is_blank(line: Column) -> Column:
     return line == F.lit("")
 
 
-def field_count(line: Column) -> Column:
-    """Number of fields: commas outside quoted sections, plus one."""
-    unquoted = F.regexp_replace(line, r'"[^"]*"', "")
-    return F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + F.lit(1)
+_CORRUPT = "_aulamart_corrupt"
+_PARSE_OPTIONS = dict(CSV_OPTIONS, columnNameOfCorruptRecord=_CORRUPT)
 
 
-def shape_error(line: Column) -> Column:
+def odd_quotes(line: Column) -> Column:
+    """True when the line's double quotes do not pair up (a quote left open)."""
+    return (F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))) % 2 == 1
+
+
+def parse_raw(line: Column) -> Column:
+    """The line parsed into the 18 RAW fields plus a marker set when the field count is wrong."""
+    return F.from_csv(line, f"{RAW_DDL}, {_CORRUPT} STRING", _PARSE_OPTIONS)
+
+
+def shape_error(parsed: Column, line: Column) -> Column:
     """``quote`` when quotes do not pair up, ``field_count`` when there are not 18 fields, else NULL."""
-    quotes = F.length(line) - F.length(F.regexp_replace(line, '"', ""))
     return (
-        F.when(quotes % 2 == 1, F.lit(QUOTE_ERROR))
-        .when(field_count(line) != FIELD_COUNT, F.lit(FIELD_COUNT_ERROR))
+        F.when(odd_quotes(line), F.lit(QUOTE_ERROR))
+        .when(parsed[_CORRUPT].isNotNull(), F.lit(FIELD_COUNT_ERROR))
         .otherwise(F.lit(None).cast("string"))
     )
 
 
-def parse_record(line: Column) -> Column:
-    """The 18 RAW fields of a well-formed line, as a struct of strings."""
-    return F.from_csv(line, RAW_DDL, CSV_OPTIONS)
-
+def checked_record(line: Column, archivo_id: Column, linea: Column) -> Column:
+    """The parsed record, or a job failure naming the file and line when it is malformed.
 
-def fail_on_malformed(line: Column, archivo_id: Column, linea: Column) -> Column:
-    """An expression that fails the job on a malformed line and is NULL otherwise."""
-    err = shape_error(line)
+    The check sits inside the record expression, so it runs whenever any field is
+    read, and the line is parsed once per row for all fields.
+    """
+    parsed = parse_raw(line)
+    err = shape_error(parsed, line)
     message = F.concat(
         F.lit("malformed CSV record ("),
         err,
@@ -77,4 +84,4 @@ def fail_on_malformed(line: Column, archivo_id: Column, linea: Column) -> Column
         F.lit(" line "),
         linea.cast("string"),
     )
-    return F.when(err.isNotNull(), F.raise_error(message))
+    return F.when(err.isNotNull(), F.raise_error(message)).otherwise(parsed)

@@ -19,14 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulamart.activity import RAW_COLUMNS, RAW_SCHEMA
-from aulamart.functions.csvline import (
-    CSV_OPTIONS,
-    fail_on_malformed,
-    is_blank,
-    line_text,
-    parse_record,
-    shape_error,
-)
+from aulamart.functions.csvline import CSV_OPTIONS, checked_record, is_blank, line_text, parse_raw, shape_error
 
 _LINE = "_line"
 
@@ -37,26 +30,23 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return cleaned.where((F.col("linea") > 1) & ~is_blank(F.col(_LINE)))
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
-    record = parse_record(F.col(_LINE)).alias("_r")
-    return lines.select("archivo_id", "linea", record).select(
-        "archivo_id", "linea", *[F.col("_r")[c].alias(c) for c in RAW_COLUMNS]
-    )
+def _fields(record) -> list:
+    return [record[c].alias(c) for c in RAW_COLUMNS]
 
 
 def parse_landing_lines(lines: DataFrame) -> DataFrame:
     """Every data record as ``(archivo_id, linea, <18 RAW columns>)``; a malformed record fails the job."""
-    checked = data_lines(lines).where(
-        fail_on_malformed(F.col(_LINE), F.col("archivo_id"), F.col("linea")).isNull()
-    )
-    return _parsed(checked)
+    record = checked_record(F.col(_LINE), F.col("archivo_id"), F.col("linea"))
+    return data_lines(lines).select("archivo_id", "linea", *_fields(record))
 
 
 def split_landing_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Well-formed records and malformed lines ``(archivo_id, linea, texto, motivo)``."""
-    lines = data_lines(lines).withColumn("motivo", shape_error(F.col(_LINE)))
-    good = _parsed(lines.where(F.col("motivo").isNull()))
-    bad = lines.where(F.col("motivo").isNotNull()).select("archivo_id", "linea", "texto", "motivo")
+    tagged = data_lines(lines).select(
+        "archivo_id", "linea", "texto", shape_error(parse_raw(F.col(_LINE)), F.col(_LINE)).alias("motivo"), _LINE
+    )
+    good = tagged.where(F.col("motivo").isNull()).select("archivo_id", "linea", *_fields(parse_raw(F.col(_LINE))))
+    bad = tagged.where(F.col("motivo").isNotNull()).select("archivo_id", "linea", "texto", "motivo")
     return good, bad
 
 
