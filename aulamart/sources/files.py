@@ -9,6 +9,21 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def ensure_parallelism(df: DataFrame, *unique_key: str) -> DataFrame:
+    """Spread an input stored in fewer splits than the cluster has cores.
+
+    A table written as one file with one row group is read by a single task, and heavy
+    per-row work on it (such as parsing) would run on one core. When the input has
+    fewer partitions than ``defaultParallelism`` it is hash-partitioned on
+    ``unique_key`` (unique per row, so evenly); a large table already has far more
+    splits and is left untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *unique_key)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(tables_dir, name))

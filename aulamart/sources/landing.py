@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulamart.activity import RAW_COLUMNS, RAW_SCHEMA
+from aulamart.sources.files import ensure_parallelism
 from aulamart.functions.csvline import CSV_OPTIONS, checked_record, is_blank, line_text, parse_raw, shape_error
 
 _LINE = "_line"
@@ -37,12 +38,13 @@ def _fields(record) -> list:
 def parse_landing_lines(lines: DataFrame) -> DataFrame:
     """Every data record as ``(archivo_id, linea, <18 RAW columns>)``; a malformed record fails the job."""
     record = checked_record(F.col(_LINE), F.col("archivo_id"), F.col("linea"))
-    return data_lines(lines).select("archivo_id", "linea", *_fields(record))
+    spread = ensure_parallelism(lines, "archivo_id", "linea")
+    return data_lines(spread).select("archivo_id", "linea", *_fields(record))
 
 
 def split_landing_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Well-formed records and malformed lines ``(archivo_id, linea, texto, motivo)``."""
-    tagged = data_lines(lines).select(
+    tagged = data_lines(ensure_parallelism(lines, "archivo_id", "linea")).select(
         "archivo_id", "linea", "texto", shape_error(parse_raw(F.col(_LINE)), F.col(_LINE)).alias("motivo"), _LINE
     )
     good = tagged.where(F.col("motivo").isNull()).select("archivo_id", "linea", *_fields(parse_raw(F.col(_LINE))))
