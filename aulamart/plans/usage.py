@@ -185,3 +185,36 @@ FROM actividad_estudiantes WHERE id_persona IS NOT NULL AND anio_lectivo IS NOT
 GROUP BY 1, 2
 HAVING bool_and(""" + " AND ".join(f"coalesce(CAST({m} AS DOUBLE) = 0, true)" for m in MEASURES) + """)
 """
+
+
+PLATFORM_DAYS = ("crea_dias_ingreso", "matific_dias_ingreso", "biblioteca_dias_ingreso")
+
+
+def platform_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Persons per school year and stored subsystem by how many platforms they used (0 to 3).
+
+    A person uses a platform in a year and subsystem when some row shows at least one
+    day active on it; NULL and 0 both mean no use. Persons are aggregated first, so a
+    hot id is combined map-side before the shuffle.
+    """
+    rows = _known_person_years(_staging(spark, tables_dir))
+    per_person = rows.groupBy("id_persona", YEAR, "subsistema").agg(
+        *[F.max(F.coalesce(F.col(c) > 0, F.lit(False)).cast("int")).alias(f"_u{i}") for i, c in enumerate(PLATFORM_DAYS)]
+    )
+    used = sum((F.col(f"_u{i}") for i in range(len(PLATFORM_DAYS))), F.lit(0))
+    return (
+        per_person.groupBy(YEAR, "subsistema", used.cast("int").alias("n_plataformas"))
+        .agg(F.count(F.lit(1)).alias("n_personas"))
+    )
+
+
+PLATFORM_OVERLAP_SQL = """
+SELECT anio_lectivo, subsistema, CAST(u0 + u1 + u2 AS INTEGER) AS n_plataformas, count(*) AS n_personas
+FROM (SELECT id_persona, CAST(anio_lectivo AS INTEGER) AS anio_lectivo, subsistema,
+             max(CASE WHEN CAST(crea_dias_ingreso AS DOUBLE) > 0 THEN 1 ELSE 0 END) AS u0,
+             max(CASE WHEN CAST(matific_dias_ingreso AS DOUBLE) > 0 THEN 1 ELSE 0 END) AS u1,
+             max(CASE WHEN CAST(biblioteca_dias_ingreso AS DOUBLE) > 0 THEN 1 ELSE 0 END) AS u2
+      FROM actividad_estudiantes WHERE id_persona IS NOT NULL AND anio_lectivo IS NOT NULL
+      GROUP BY 1, 2, 3)
+GROUP BY 1, 2, 3
+"""

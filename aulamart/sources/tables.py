@@ -132,7 +132,7 @@ def commit_run(spark: SparkSession, store: Store, run: str, locations: Mapping[s
     spark.createDataFrame(rows, "run string, committed string, table_name string, location string").coalesce(1).write.mode(
         "append"
     ).json(store.commits_location)
-    attach_mart(spark, store)
+    _point_views(spark, store, locations)
 
 
 def publish(
@@ -170,12 +170,16 @@ def committed_locations(spark: SparkSession, store: Store) -> dict[str, str]:
     return {name: loc for name, (_, loc) in latest.items()}
 
 
-def attach_mart(spark: SparkSession, store: Store) -> dict[str, str]:
-    """Point each mart name at its latest committed folder (also after a restart)."""
+def _point_views(spark: SparkSession, store: Store, locations: Mapping[str, str]) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {store.mart_db}")
-    locations = committed_locations(spark, store)
     for name, loc in locations.items():
         spark.sql(f"CREATE OR REPLACE VIEW {store.mart_name(name)} AS SELECT * FROM parquet.`{loc}`")
+
+
+def attach_mart(spark: SparkSession, store: Store) -> dict[str, str]:
+    """Point each mart name at its latest committed folder (also after a restart)."""
+    locations = committed_locations(spark, store)
+    _point_views(spark, store, locations)
     return locations
 
 

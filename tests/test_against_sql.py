@@ -65,6 +65,7 @@ CASES = [
     (usage.year_over_year_change, usage.YEAR_OVER_YEAR_CHANGE_SQL),
     (usage.student_retention, usage.STUDENT_RETENTION_SQL),
     (usage.inactive_students, usage.INACTIVE_STUDENTS_SQL),
+    (usage.platform_overlap, usage.PLATFORM_OVERLAP_SQL),
     (landing_audit.csv_landing_scan, landing_audit.CSV_LANDING_SCAN_SQL),
     (landing_audit.landing_file_audit, landing_audit.LANDING_FILE_AUDIT_SQL),
     (landing_audit.late_file_arrivals, landing_audit.LATE_FILE_ARRIVALS_SQL),
