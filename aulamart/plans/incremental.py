@@ -9,6 +9,8 @@ numbered (range-partitioned, so a large batch never lands in one task).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,8 @@ from aulamart.operators.keys import range_keys
 from aulamart.sources.files import read_table
 from aulamart.sources.landing import parse_landing_lines
 
-CUTOFF = "2025-01-01 00:00:00"
+# Files that arrived before this UTC instant make up the previous load.
+CUTOFF = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def extend_dimension(previous: BuiltDimension, staging: DataFrame) -> BuiltDimension:
@@ -46,12 +49,12 @@ def _landing_records_with_arrival(spark: SparkSession, tables_dir: str) -> DataF
     return records.join(files, "archivo_id")
 
 
-def _split_by_arrival(records: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
-    before = F.col("llegada") < F.to_timestamp(F.lit(cutoff))
+def _split_by_arrival(records: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    before = F.unix_micros("llegada") < F.lit(int(cutoff.timestamp() * 1_000_000))
     return records.where(before), records.where(~before)
 
 
-def incremental_student_keys(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+def incremental_student_keys(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = CUTOFF) -> DataFrame:
     """The student dimension of files arrived before ``cutoff``, extended with the later files' members."""
     previous_rows, batch = _split_by_arrival(_landing_records_with_arrival(spark, tables_dir), cutoff)
     previous = build_dimensions(typed_staging(previous_rows), [DIM_STUDENT])[DIM_STUDENT.table]
@@ -72,7 +75,7 @@ def refresh_mart(
     return extended, fact.unionByName(new_facts)
 
 
-def incremental_mart_refresh(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+def incremental_mart_refresh(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = CUTOFF) -> DataFrame:
     """Mart of the files before ``cutoff``, refreshed with only the later files: the refreshed fact."""
     previous_rows, batch = _split_by_arrival(_landing_records_with_arrival(spark, tables_dir), cutoff)
     staging = typed_staging(previous_rows)

@@ -68,11 +68,24 @@ def export_date(nombre):
     return F.when(text != "", F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date"))
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_midnight(day):
+    """00:00 UTC of a calendar date, whatever the session time zone."""
+    return F.timestamp_micros(F.unix_date(day).cast("bigint") * F.lit(MICROS_PER_DAY))
+
+
+def utc_date(ts):
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
 def late_file_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files that arrived a week or more after the export date in their name."""
     files = _files(spark, tables_dir).withColumn("fecha_export", export_date(F.col("nombre")))
-    midnight = F.col("fecha_export").cast("timestamp")
-    delay = F.floor((F.unix_micros("llegada") - F.unix_micros(midnight)) / F.lit(86_400_000_000)).cast("int")
+    midnight_us = F.unix_date("fecha_export").cast("bigint") * F.lit(MICROS_PER_DAY)
+    delay = F.floor((F.unix_micros("llegada") - midnight_us) / F.lit(MICROS_PER_DAY)).cast("int")
     out = files.where(F.col("fecha_export").isNotNull()).withColumn("delay_days", delay)
     return out.where(F.col("delay_days") >= LATE_DAYS).select("archivo_id", "nombre", "fecha_export", "llegada", "delay_days")
 

@@ -134,7 +134,9 @@ def start_arrival_counts(
     per_file = lines.groupBy("archivo_id").agg(
         F.count(F.lit(1)).alias("n_lines"), F.count_if(body == "").alias("n_blank")
     )
-    arrivals = files.select("archivo_id", F.to_date("llegada").alias("dia"))
+    from aulamart.plans.landing_audit import utc_date
+
+    arrivals = files.select("archivo_id", utc_date(F.col("llegada")).alias("dia"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         per_day = (
@@ -197,11 +199,12 @@ def start_export_day_counts(
     max_files_per_trigger: int = 1,
 ) -> StreamingQuery:
     """Records per export day, without files that arrived more than ``lateness_days`` late."""
-    from aulamart.plans.landing_audit import export_date
+    from aulamart.plans.landing_audit import export_date, utc_midnight
 
     listing = files.select(
         "archivo_id",
-        export_date(F.col("nombre")).cast("timestamp").alias("export_ts"),
+        export_date(F.col("nombre")).alias("dia_export"),
+        utc_midnight(export_date(F.col("nombre"))).alias("export_ts"),
         "llegada",
     ).where(F.col("export_ts").isNotNull())
     on_time = listing.where(F.col("llegada") <= F.col("export_ts") + F.expr(f"INTERVAL {lateness_days} DAYS"))
@@ -209,12 +212,12 @@ def start_export_day_counts(
     counted = (
         records.join(on_time, "archivo_id")
         .withWatermark("export_ts", f"{lateness_days} days")
-        .groupBy("export_ts")
+        .groupBy("export_ts", "dia_export")
         .agg(F.count(F.lit(1)).alias("n_records"))
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select(F.to_date("export_ts").alias("dia_export"), "n_records").write.mode("overwrite").parquet(
+        batch.select("dia_export", "n_records").write.mode("overwrite").parquet(
             f"{output}/epoch={batch_id:012d}"
         )
 

@@ -180,14 +180,29 @@ def test_validate_raw_casts_lists_every_bad_value(spark, scratch):
 def test_incremental_student_keys_keep_previous_keys(spark, folder):
     from aulamart.plans.incremental import CUTOFF
 
-    files = read_table(spark, folder, "landing_archivos")
-    got = incremental.incremental_student_keys(spark, folder).collect()
-    keys = sorted(r["sk_estudiante"] for r in got)
-    assert keys == list(range(1, len(keys) + 1))
-    members = [(r["id_persona"], r["sexo"]) for r in got]
-    assert len(set(members)) == len(members)
-    early = files.where(F.col("llegada") < F.to_timestamp(F.lit(CUTOFF))).count()
-    assert early >= 0
+    files, lines = _landing(spark, folder)
+    cutoff = CUTOFF.timestamp()
+    early = {r.archivo_id for r in files.itertuples() if _utc_seconds(r.llegada) < cutoff}
+    records = _records(lines)
+
+    def order(pair):
+        return tuple((v is None, (v or "").encode("utf-8")) for v in pair)
+
+    previous = sorted({(r[2], r[3]) for r in records if r[0] in early}, key=order)
+    expected = {pair: i + 1 for i, pair in enumerate(previous)}
+    fresh = sorted({(r[2], r[3]) for r in records if r[0] not in early} - set(expected), key=order)
+    expected.update({pair: len(previous) + i + 1 for i, pair in enumerate(fresh)})
+    got = {(r["id_persona"], r["sexo"]): r["sk_estudiante"] for r in incremental.incremental_student_keys(spark, folder).collect()}
+    assert got == expected
+
+
+def _utc_seconds(ts):
+    import datetime as dt
+
+    value = ts.to_pydatetime()
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return value.timestamp()
 
 
 def test_engagement_segments_cover_every_person_year(spark, folder):
