@@ -91,10 +91,17 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _published(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    """Build the dimensions of the given RAW, publish ``table`` and read it back by name."""
-    mart = build_mart(_raw(spark, tables_dir))
+    """Build one dimension of the given RAW, publish it as ``table`` and read it back by name.
+
+    Bounded dimensions are built together in their single pass; the student dimension
+    on its own.
+    """
+    staging = typed_staging(_raw(spark, tables_dir))
+    dim = ACTIVITY.dimension(table)
+    group = [dim] if dim.large else [d for d in ACTIVITY.dimensions if not d.large]
+    built = build_dimensions(staging, group)[table]
     store = scratch_store(spark, table)
-    tables.publish(spark, store, {table: mart.dimension(table)})
+    tables.publish(spark, store, {table: built.frame})
     return tables.table(spark, store.mart_name(table))
 
 
@@ -171,12 +178,10 @@ def fact_activity_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _lookup(spark: SparkSession, tables_dir: str, table: str, shown: list) -> DataFrame:
-    raw = _raw(spark, tables_dir)
-    staging = typed_staging(raw)
+    staging = typed_staging(_raw(spark, tables_dir))
     dim = ACTIVITY.dimension(table)
-    built = build_dimensions(staging, [dim])[table] if dim.large else build_dimensions(
-        staging, [d for d in ACTIVITY.dimensions if not d.large]
-    )[table]
+    group = [dim] if dim.large else [d for d in ACTIVITY.dimensions if not d.large]
+    built = build_dimensions(staging, group)[table]
     return lookup_dimension(staging, built, FactOptions()).select(*shown, dim.key)
 
 
