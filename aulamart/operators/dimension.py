@@ -47,25 +47,14 @@ def build_dimension(staging: DataFrame, dim: Dimension) -> BuiltDimension:
     return BuiltDimension(dim, window_keys(members, dim.key, dim.attributes), members.count())
 
 
-def build_bounded_dimensions(staging: DataFrame, dims: Sequence[Dimension]) -> dict[str, BuiltDimension]:
-    """Build several bounded dimensions in one pass with grouping sets.
-
-    The dimensions must not share attribute columns. The combined member table is
-    small by construction and is materialized once with a checkpoint.
-    """
-    from aulamart.session import ensure_checkpointing
-
-    ensure_checkpointing(staging.sparkSession)
+def _grouping_ids(dims: Sequence[Dimension]) -> tuple[list[str], dict[str, int]]:
+    """All attribute columns in order, and the grouping id of each dimension's set."""
     columns: list[str] = []
-    recodes = []
     for dim in dims:
         overlap = set(columns) & set(dim.attributes)
         if overlap:
             raise ValueError(f"dimensions share columns {sorted(overlap)}")
         columns.extend(dim.attributes)
-        recodes.extend(dim.recodes)
-    prepared = apply_recodes(staging.select(*columns), recodes)
-    sets = [[F.col(c) for c in dim.attributes] for dim in dims]
     width = len(columns)
     gids = {}
     for dim in dims:
@@ -74,13 +63,32 @@ def build_bounded_dimensions(staging: DataFrame, dims: Sequence[Dimension]) -> d
             if c not in dim.attributes:
                 gid |= 1 << (width - 1 - i)
         gids[dim.table] = gid
+    return columns, gids
+
+
+def all_members(staging: DataFrame, dims: Sequence[Dimension]) -> tuple[DataFrame, dict[str, int]]:
+    """The distinct members of every dimension from one pass over the staging view.
+
+    One grouping set per dimension: each row contributes one tuple per dimension, and
+    partial aggregation removes repeats before the shuffle. Rows carry their
+    dimension's grouping id; the dimensions must not share attribute columns.
+    """
+    columns, gids = _grouping_ids(dims)
+    recodes = [rc for dim in dims for rc in dim.recodes]
+    prepared = apply_recodes(staging.select(*columns), recodes)
+    sets = [[F.col(c) for c in dim.attributes] for dim in dims]
     members = prepared.groupingSets(sets, *[F.col(c) for c in columns]).agg(F.grouping_id().alias(_GID))
-    # Number every dimension's members in its own order, one window partition per dimension.
+    return members, gids
+
+
+def _number_bounded(members: DataFrame, dims: Sequence[Dimension], gids: dict[str, int]) -> dict[str, BuiltDimension]:
+    """Number bounded dimensions by a window per dimension and materialize them once."""
+    wanted = members.where(F.col(_GID).isin([gids[d.table] for d in dims]))
     key = F.lit(None).cast("long")
     for dim in dims:
         order = Window.partitionBy(_GID).orderBy(*key_order(dim.attributes))
         key = F.when(F.col(_GID) == gids[dim.table], F.row_number().over(order).cast("long")).otherwise(key)
-    numbered = members.withColumn(_KEY, key).checkpoint(eager=True)
+    numbered = wanted.withColumn(_KEY, key).checkpoint(eager=True)
     sizes = {int(r[_GID]): int(r["n"]) for r in numbered.groupBy(_GID).agg(F.count(F.lit(1)).alias("n")).collect()}
     out = {}
     for dim in dims:
@@ -90,11 +98,34 @@ def build_bounded_dimensions(staging: DataFrame, dims: Sequence[Dimension]) -> d
     return out
 
 
+def build_bounded_dimensions(staging: DataFrame, dims: Sequence[Dimension]) -> dict[str, BuiltDimension]:
+    """Build several bounded dimensions in one pass with grouping sets."""
+    from aulamart.session import ensure_checkpointing
+
+    ensure_checkpointing(staging.sparkSession)
+    members, gids = all_members(staging, dims)
+    return _number_bounded(members, dims, gids)
+
+
 def build_dimensions(staging: DataFrame, dims: Sequence[Dimension]) -> dict[str, BuiltDimension]:
-    """Build all dimensions: bounded ones together, large ones each on its own."""
-    bounded = [d for d in dims if not d.large]
-    out = build_bounded_dimensions(staging, bounded) if bounded else {}
+    """Build all dimensions from a single pass over the staging view.
+
+    The distinct members of every dimension are extracted together and materialized
+    once; bounded dimensions are then numbered by a window each, and dimensions that
+    grow with the data by range partitioning. RAW is read once for all dimensions.
+    """
+    from aulamart.session import ensure_checkpointing
+
+    ensure_checkpointing(staging.sparkSession)
+    if len(dims) == 1 and dims[0].large:
+        return {dims[0].table: build_dimension(staging, dims[0])}
+    members, gids = all_members(staging, dims)
+    if any(d.large for d in dims):
+        members = members.checkpoint(eager=True)
+    out = _number_bounded(members, [d for d in dims if not d.large], gids)
     for dim in dims:
         if dim.large:
-            out[dim.table] = build_dimension(staging, dim)
+            own = members.where(F.col(_GID) == gids[dim.table]).select(*dim.attributes)
+            frame, rows = range_keys(own, dim.key, dim.attributes)
+            out[dim.table] = BuiltDimension(dim, frame, rows)
     return out
