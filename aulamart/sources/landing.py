@@ -57,7 +57,13 @@ def records_per_file(lines: DataFrame) -> DataFrame:
     return data_lines(lines).groupBy("archivo_id").agg(F.count(F.lit(1)).alias("n_records"))
 
 
-def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
-    """RAW records of every CSV file under ``path``, gzip included; fails on a wrong field count."""
-    options = dict(CSV_OPTIONS, header="true", encoding="UTF-8", mode="FAILFAST", multiLine="false")
+def read_landing_folder(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """RAW records of every CSV file under ``path``, gzip included; fails on a wrong field count.
+
+    A newline inside quotes needs ``multi_line=True``, which makes each file a single
+    split; by default such a record fails the load.
+    """
+    options = dict(
+        CSV_OPTIONS, header="true", encoding="UTF-8", mode="FAILFAST", multiLine="true" if multi_line else "false"
+    )
     return spark.read.schema(RAW_SCHEMA).options(**options).csv(path)

@@ -96,3 +96,16 @@ def test_two_files_both_load_with_headers_skipped(spark, raw, scratch):
 def test_lines_with_bom_and_crlf_give_the_same_rows(spark, raw):
     lines = edge.landing_lines(spark, crlf=True, bom=True)
     assert edge.sorted_rows(parse_landing_lines(lines).select(*RAW_COLUMNS)) == edge.sorted_rows(raw)
+
+
+def test_newline_inside_quotes_needs_multi_line(spark, scratch):
+    folder = os.path.join(scratch, "multiline")
+    os.makedirs(folder)
+    # A made-up record whose role text spans two lines inside quotes.
+    record = '1,Femenino,"Estudiante\nlibre",Rocha,DGEIP,Primaria,4,Urbana,Quintil 1,2025,1,1,1,1,1,1,1,1\n'
+    with open(os.path.join(folder, "export.csv"), "w", encoding="utf-8") as fh:
+        fh.write(edge.EDGE_CSV.split("\n", 1)[0] + "\n" + record)
+    with pytest.raises(Exception):
+        read_landing_folder(spark, folder).collect()
+    rows = read_landing_folder(spark, folder, multi_line=True).collect()
+    assert [r["rol"] for r in rows] == ["Estudiante\nlibre"]
