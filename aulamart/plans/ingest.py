@@ -15,7 +15,8 @@ from aulamart.activity import RAW_COLUMNS
 from aulamart.plans.landing_audit import redeliveries
 from aulamart.plans.mart import rebuild_mart, scratch_store
 from aulamart.sources import tables
-from aulamart.sources.files import read_table
+from aulamart.session import run_token
+from aulamart.sources.files import read_table, table_path
 from aulamart.sources.landing import parse_landing_lines, split_landing_lines
 
 QUARANTINE_TABLE = "cuarentena_landing"
@@ -93,9 +94,6 @@ def ingest_skip_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the RAW table under a qualified name and read it by that name from a new session."""
-    from aulamart.session import run_token
-    from aulamart.sources.files import table_path
-
     name = f"raw_{run_token()}.actividad_estudiantes"
     tables.register_table(spark, name, table_path(tables_dir, "actividad_estudiantes"))
     return tables.table(spark.newSession(), name).select(*[F.col(c) for c in RAW_COLUMNS])

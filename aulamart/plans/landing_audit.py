@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aulamart.activity import RAW_COLUMNS
 from aulamart.functions.csvline import line_text
 from aulamart.sources.files import read_table
-from aulamart.sources.landing import records_per_file
+from aulamart.sources.landing import parse_landing_lines, records_per_file
 
 LATE_DAYS = 7
 DATE_PATTERN = r"(\d{4}-\d{2}-\d{2})"
@@ -136,16 +137,11 @@ def duplicate_file_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landing data line parsed into the 18 RAW text fields by position."""
-    from aulamart.sources.landing import parse_landing_lines
-
     return parse_landing_lines(_lines(spark, tables_dir))
 
 
 def csv_empty_as_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per RAW column, the parsed landing records whose field is NULL (an empty cell)."""
-    from aulamart.activity import RAW_COLUMNS
-    from aulamart.sources.landing import parse_landing_lines
-
     records = parse_landing_lines(_lines(spark, tables_dir))
     counts = records.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in RAW_COLUMNS])
     stacked = ", ".join(f"'{c}', `{c}`" for c in RAW_COLUMNS)

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aulamart.activity import MEASURES, RAW_COLUMNS, RAW_TABLE, YEAR
+from aulamart.activity import DIM_GEOGRAPHY, MEASURES, RAW_COLUMNS, RAW_TABLE, YEAR
+from aulamart.functions.recode import recoded
 from aulamart.functions.casts import is_number_text, measure_value, typed_staging, year_value
 from aulamart.functions.text import folded
 from aulamart.sources.files import read_table
@@ -165,9 +166,6 @@ FROM actividad_estudiantes GROUP BY 1, 2
 
 def approx_students_per_department(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct persons per school year and recoded department (HyperLogLog++)."""
-    from aulamart.activity import DIM_GEOGRAPHY
-    from aulamart.functions.recode import recoded
-
     staging = typed_staging(_raw(spark, tables_dir))
     grouped = staging.select(YEAR, recoded("departamento", DIM_GEOGRAPHY.recodes), "id_persona")
     return grouped.groupBy(YEAR, "departamento").agg(

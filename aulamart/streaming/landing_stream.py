@@ -29,9 +29,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from aulamart.activity import RAW_COLUMNS, RAW_SCHEMA
 from aulamart.functions.csvline import CSV_OPTIONS
+from aulamart.plans.landing_audit import export_date, utc_date, utc_midnight
 
 FILE_ID_PATTERN = r"archivo_id=(\d+)"
 LATENESS_DAYS = 30
@@ -106,8 +108,6 @@ def _epoch_writer(location: str):
 
 def latest_epoch(spark: SparkSession, location: str) -> DataFrame:
     """The output of the last completed micro-batch under ``location``."""
-    from pyspark.sql.utils import AnalysisException
-
     try:
         epochs = spark.read.parquet(location)
     except AnalysisException:
@@ -134,8 +134,6 @@ def start_arrival_counts(
     per_file = lines.groupBy("archivo_id").agg(
         F.count(F.lit(1)).alias("n_lines"), F.count_if(body == "").alias("n_blank")
     )
-    from aulamart.plans.landing_audit import utc_date
-
     arrivals = files.select("archivo_id", utc_date(F.col("llegada")).alias("dia"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -199,8 +197,6 @@ def start_export_day_counts(
     max_files_per_trigger: int = 1,
 ) -> StreamingQuery:
     """Records per export day, without files that arrived more than ``lateness_days`` late."""
-    from aulamart.plans.landing_audit import export_date, utc_midnight
-
     listing = files.select(
         "archivo_id",
         export_date(F.col("nombre")).alias("dia_export"),

@@ -215,3 +215,14 @@ def test_engagement_segments_cover_every_person_year(spark, folder):
     assert len(rows) == expected
     assert {r["segmento"] for r in rows} <= {"sin_uso", "bajo", "medio", "alto"}
     assert all((r["segmento"] == "sin_uso") == (r["dias_activos"] <= 0) for r in rows)
+
+
+def test_incremental_refresh_appends_only_new_facts(spark, folder):
+    _, lines = _landing(spark, folder)
+    records = _records(lines)
+    refreshed = incremental.incremental_mart_refresh(spark, folder)
+    rows = refreshed.collect()
+    assert len(rows) == len(records)
+    assert all(r["sk_estudiante"] is not None for r in rows)
+    students = {(r["id_persona"], r["sexo"]) for r in incremental.incremental_student_keys(spark, folder).collect()}
+    assert {r["sk_estudiante"] for r in rows} <= set(range(1, len(students) + 1))
