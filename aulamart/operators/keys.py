@@ -59,15 +59,13 @@ def range_keys(members: DataFrame, key: str, order: Sequence[str], partitions: i
         .checkpoint(eager=True)
     )
     part = F.shiftright(F.col(_POSITION), _POSITION_BITS)
-    sizes = tagged.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        _PART,
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_n").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_total"),
-    ).collect()
-    total = int(offsets[0]["_total"]) if offsets else 0
-    offset_rows = [(int(r[_PART]), int(r["_offset"])) for r in offsets]
+    # One count per range partition: the list is bounded by ``partitions``, not by the data.
+    sizes = tagged.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("_n")).collect()
+    offset_rows = []
+    total = 0
+    for row in sorted(sizes, key=lambda r: r[_PART]):
+        offset_rows.append((int(row[_PART]), total))
+        total += int(row["_n"])
     offset_df = spark.createDataFrame(offset_rows, f"{_PART} long, _offset long")
     position_in_part = F.col(_POSITION).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     numbered = (
