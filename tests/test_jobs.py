@@ -37,3 +37,23 @@ def test_ingest_then_rebuild_from_landing_lines(spark, scratch):
     store = _store(scratch)
     assert dict(run(spark, store, "ingest", landing_lines=lines).collect()) == {"raw": 10}
     assert dict(run(spark, store, "rebuild").collect())["fact_actividad"] == 12
+
+
+def test_command_line_keeps_the_session_checkpoint_folder(spark, scratch, capsys):
+    from aulamart.__main__ import main
+    from aulamart.session import CHECKPOINT_CONF
+
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "export.csv"), "w", encoding="utf-8") as fh:
+        fh.write(edge.EDGE_CSV)
+    before = spark.conf.get(CHECKPOINT_CONF)
+    store = _store(scratch)
+    main([
+        "full", "--root", store.root, "--landing-folder", folder,
+        "--raw-db", store.raw_db, "--mart-db", store.mart_db,
+        "--checkpoint-dir", os.path.join(scratch, "elsewhere"),
+    ])
+    assert spark.conf.get(CHECKPOINT_CONF) == before
+    printed = capsys.readouterr().out
+    assert "fact_actividad" in printed and "|12" in printed
