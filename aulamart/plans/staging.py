@@ -52,7 +52,12 @@ def distinct_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sorted_members(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct raw (department, zone) pairs in ascending binary order with their position."""
+    """Distinct raw (department, zone) pairs in ascending binary order with their position.
+
+    The pairs are bounded by the country's departments and zones (and their spelling
+    variants), not by the number of rows, so one window numbers them; member sets that
+    grow with the data are numbered by range partitioning instead (see ``surrogate_keys``).
+    """
     pairs = _raw(spark, tables_dir).select("departamento", "zona").distinct()
     order = key_order(["departamento", "zona"])
     listed = pairs.withColumn("posicion", F.row_number().over(Window.orderBy(*order)).cast("long"))
