@@ -2,15 +2,36 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from aulamart.llm.retrieval_packing import pack_documents
 from aulamart.llm.shingle_join import join_shingles
+from aulamart.llm.token_files import read_token_index, write_token_files
+from aulamart.session import scratch_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their 4-word shingles."""
     return join_shingles(_table(spark, tables_dir, "documents"), width=4, percent=85)
+
+
+def token_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents written to token files, and each one's place and checksum read back from them."""
+    folder = scratch_path(spark, "token-files")
+    write_token_files(_table(spark, tables_dir, "documents"), folder, _tokenizer(), end_id=0)
+    return read_token_index(spark, folder)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed beside their lexical neighbours into sequences of 2048 tokens."""
+    return pack_documents(_table(spark, tables_dir, "documents"), _tokenizer(), window=2048, end_id=1)
