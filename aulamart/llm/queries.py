@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from aulamart.llm.language_id import fit_language_filters, identify_languages
 from aulamart.llm.retrieval_packing import pack_documents
 from aulamart.llm.shingle_join import join_shingles
 from aulamart.llm.token_files import read_token_index, write_token_files
+from aulamart.llm.toxicity import fit_severity, grade_toxicity
 from aulamart.session import scratch_path
 
 
@@ -16,6 +19,11 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _fold(n: int) -> Column:
+    """A document's fold from 0 to n - 1; one without an id is in fold 0."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % n, F.lit(0))
+
+
 def _tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -35,3 +43,18 @@ def token_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed beside their lexical neighbours into sequences of 2048 tokens."""
     return pack_documents(_table(spark, tables_dir, "documents"), _tokenizer(), window=2048, end_id=1)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from the labels of two folds of three."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang", (_fold(3) == 1).alias("held_out"))
+    filters = fit_language_filters(documents.where("NOT held_out"))
+    found = identify_languages(documents.select("doc_id", "held_out", "text"), filters)
+    return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The expected severity and the grade of toxicity of every document."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = fit_severity(documents, _table(spark, tables_dir, "labels"))
+    return grade_toxicity(documents, model).select("doc_id", "severity", "grade", "is_toxic")

@@ -95,14 +95,21 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
-def hash_words(words: Words) -> np.ndarray:
-    """A 64-bit hash of each word, from running sums of a polynomial over all bytes."""
+def hash_words(words: Words, ends: list[np.ndarray] | None = None) -> np.ndarray | list[np.ndarray]:
+    """A 64-bit hash of each word, from running sums of a polynomial over all bytes.
+
+    With ``ends``, a list of hashes, each of the parts of words up to one array of ends.
+    """
     if not len(words.starts):
-        return np.empty(0, np.uint64)
+        none = np.empty(0, np.uint64)
+        return none if ends is None else [none] * len(ends)
     powers, inverses = _powers(1 << max(21, int(len(words.text)).bit_length()))
     sums = np.zeros(len(words.text) + 1, np.uint64)
     np.cumsum(BYTE_VALUES[words.text] * powers[: len(words.text)], out=sums[1:])
-    return mix((sums[words.ends] - sums[words.starts]) * inverses[words.starts])
+    before, scale = sums[words.starts], inverses[words.starts]
+    if ends is None:
+        return mix((sums[words.ends] - before) * scale)
+    return [mix((sums[end] - before) * scale) for end in ends]
 
 
 def shingle_keys(column: pa.Array, width: int) -> np.ndarray:
