@@ -79,7 +79,7 @@ def _examples(batches: Iterable[pa.RecordBatch], chosen: np.ndarray) -> Iterator
             yield pa.RecordBatch.from_arrays([batch["toxic"][start:stop].cast(pa.int32()), lists], ["toxic", "features"])
 
 
-def fit_ordinal(rows: np.ndarray, features: np.ndarray, grades: np.ndarray, n_features: int, steps: int = 400, penalty: float = 1e-5):
+def fit_ordinal(rows: np.ndarray, features: np.ndarray, grades: np.ndarray, n_features: int, steps: int = 1000, penalty: float = 1e-5):
     """Weights and thresholds of a cumulative-link model, by Adam on the whole likelihood.
 
     Row ``rows[i]`` has feature ``features[i]``. Every grade from 0 to the highest must occur.
