@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from aulamart.llm.language_id import fit_language_filters, identify_languages
 from aulamart.llm.retrieval_packing import pack_documents
 from aulamart.llm.shingle_join import join_shingles
+from aulamart.llm.source_mixing import plan_mix, take_documents
 from aulamart.llm.token_files import read_token_index, write_token_files
 from aulamart.llm.toxicity import fit_severity, grade_toxicity
 from aulamart.session import scratch_path
@@ -24,7 +25,8 @@ def _fold(n: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % n, F.lit(0))
 
 
-def _tokenizer() -> str:
+def tokenizer_file() -> str:
+    """The byte-level tokenizer of the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
@@ -36,13 +38,13 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents written to token files, and each one's place and checksum read back from them."""
     folder = scratch_path(spark, "token-files")
-    write_token_files(_table(spark, tables_dir, "documents"), folder, _tokenizer(), end_id=0)
+    write_token_files(_table(spark, tables_dir, "documents"), folder, tokenizer_file(), end_id=0)
     return read_token_index(spark, folder)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed beside their lexical neighbours into sequences of 2048 tokens."""
-    return pack_documents(_table(spark, tables_dir, "documents"), _tokenizer(), window=2048, end_id=1)
+    return pack_documents(_table(spark, tables_dir, "documents"), tokenizer_file(), window=2048, end_id=1)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,3 +60,10 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
     model = fit_severity(documents, _table(spark, tables_dir, "labels"))
     return grade_toxicity(documents, model).select("doc_id", "severity", "grade", "is_toxic")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document go into a mix of sources with weights 5, 2 and 1."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text", "source")
+    taken = take_documents(documents, plan_mix(documents))
+    return taken.select("doc_id", "size", "source_size", "target", "taken")
