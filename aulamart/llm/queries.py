@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aulamart.llm.embedding_dedup import link_vectors
 from aulamart.llm.language_id import fit_language_filters, identify_languages
+from aulamart.llm.quality_rules import apply_quality_rules
 from aulamart.llm.retrieval_packing import pack_documents
 from aulamart.llm.shingle_join import join_shingles
 from aulamart.llm.source_mixing import plan_mix, take_documents
@@ -67,3 +69,13 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text", "source")
     taken = take_documents(documents, plan_mix(documents))
     return taken.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents the quality rules keep, with cutoffs that spare good documents of each language."""
+    return apply_quality_rules(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of vectors of the same label with a cosine of at least 0.98."""
+    return link_vectors(_table(spark, tables_dir, "embeddings"), least=0.98)
