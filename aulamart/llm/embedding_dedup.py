@@ -33,6 +33,20 @@ def _unit(vectors: list[np.ndarray], width: int) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), np.finfo(float).tiny)
 
 
+def choose_pivots(sample: np.ndarray, n_pivots: int, alike: float = 0.8) -> np.ndarray:
+    """The first ``n_pivots`` vectors of a sample that are not ``alike`` (in cosine) to an earlier one.
+
+    Pivots from one tight group would be about as near to all its vectors, in no stable order.
+    """
+    chosen: list[np.ndarray] = []
+    for vector in sample:
+        if not chosen or np.max(np.stack(chosen) @ vector) < alike:
+            chosen.append(vector)
+        if len(chosen) == n_pivots:
+            break
+    return np.stack(chosen) if chosen else np.ones((1, 1))
+
+
 def pivot_keys(unit: np.ndarray, pivots: np.ndarray, nearest: int, shared: int) -> np.ndarray:
     """A number for each set of ``shared`` pivots among each vector's ``nearest``."""
     count = len(pivots)
@@ -130,7 +144,7 @@ def link_vectors(
     vec_id, n_links (other vectors linked directly), component_id (the smallest vec_id that links
     reach, itself included), kept (whether it is that one). A vector links with nothing if it or
     its label is null, if all its components are zero, or if one is null or not finite; vectors of
-    different lengths do not link. ``n_pivots`` vectors, picked by a hash, serve as pivots.
+    different lengths do not link. The pivots come from 16 * ``n_pivots`` vectors picked by a hash.
     """
     spark = embeddings.sparkSession
     folder = scratch_path(spark, "vectors")
@@ -152,9 +166,9 @@ def link_vectors(
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.any_value("embedding").alias("embedding")),
         "classes",
     )
-    pivots = classes.orderBy(F.xxhash64("id"), "label").limit(n_pivots).select("embedding").toPandas()["embedding"]
-    width = max(map(len, pivots), default=1)
-    index = {"pivots": _unit(pivots.to_list(), width), "nearest": nearest, "shared": shared}
+    sample = classes.orderBy(F.xxhash64("id"), "label").limit(16 * n_pivots).select("embedding").toPandas()["embedding"]
+    pivots = choose_pivots(_unit(sample.to_list(), max(map(len, sample), default=1)), n_pivots)
+    index = {"pivots": pivots, "nearest": nearest, "shared": shared}
 
     listed = stored(classes.select("id", "label", "embedding").mapInPandas(partial(_listed, **index), "id long, label string, key long"), "lists")
     lengths = listed.groupBy("label", "key").count().where("count > 1")
