@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aulamart.llm.embedding_dedup import link_vectors
 from aulamart.llm.language_id import fit_language_filters, identify_languages
+from aulamart.llm.language_model import score_texts
 from aulamart.llm.quality_rules import apply_quality_rules
 from aulamart.llm.retrieval_packing import pack_documents
 from aulamart.llm.shingle_join import join_shingles
@@ -79,3 +80,11 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of vectors of the same label with a cosine of at least 0.98."""
     return link_vectors(_table(spark, tables_dir, "embeddings"), least=0.98)
+
+
+def document_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log10 probability of every document by a language model of four folds of five."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = score_texts(documents, documents.where(_fold(5) != 1))
+    counts = ["n_tokens", "n_known", "train_tokens"]
+    return scored.select("doc_id", (_fold(5) == 1).alias("held_out"), *counts, "base_score", "score")
