@@ -15,7 +15,7 @@ def _stored(links: DataFrame, folder: str) -> tuple[DataFrame, tuple]:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """The smallest id that each linked id reaches: ``id``, ``component``, for ids with a link.
+    """The smallest id that each linked id reaches: ``id``, ``component``; ids that reach no smaller one are left out.
 
     ``links`` has two id columns, ``a`` and ``b``; direction, repeats and order do not matter,
     and rows with a null or with equal ids say nothing. Each step points every id to the

@@ -91,7 +91,7 @@ def fit_language_filters(labelled: DataFrame, least_share: float = 1e-5) -> Lang
     counts = counts.groupBy("key").agg(F.sum("n").alias("n")).withColumn("language", F.shiftright("key", 32))
     totals = counts.groupBy("language").agg(F.sum("n").alias("total"))
     common = counts.join(F.broadcast(totals), "language").where(F.col("n") >= F.col("total") * least_share)
-    kept = common.select("key").toPandas()["key"].to_numpy(np.int64)
+    kept = common.select("key").toArrow().to_pandas()["key"].to_numpy(np.int64)
     for places in _places((kept & 0xFFFFFFFF).astype(np.uint64)):
         language = kept >> 32
         np.bitwise_or.at(slices, (language >> 6, places), np.uint64(1) << (language & 63).astype(np.uint64))

@@ -24,15 +24,20 @@ WINDOW = 5
 #: Shares are compared in steps of 1 / STEPS.
 STEPS = 200
 
-#: What each rule measures: a share from 0 to 1, larger for worse texts.
+#: What each rule measures: one count as a share of another, larger for worse texts.
 RULES = {
-    "symbols": F.col("n_symbols") / F.col("word_chars"),
-    "marks": F.col("n_marks") / F.col("word_chars"),
-    "repeated_lines": F.col("n_dup_lines") / F.col("n_words"),
-    "repeated_words": F.col("n_repeat_words") / F.col("n_words"),
+    "symbols": ("n_symbols", "word_chars"),
+    "marks": ("n_marks", "word_chars"),
+    "repeated_lines": ("n_dup_lines", "n_words"),
+    "repeated_words": ("n_repeat_words", "n_words"),
 }
 
 
+def _shares() -> dict[str, Column]:
+    """The share that each rule measures; 0 for a text without words."""
+    return {name: F.coalesce(F.try_divide(F.col(a), F.col(b)), F.lit(0.0)) for name, (a, b) in RULES.items()}
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once, however often the body mentions it."""
     return F.transform(F.array(value), body)[0]
@@ -103,7 +108,7 @@ def fit_cutoffs(good: DataFrame, stratum: str, most_rejected: float = 0.02, erro
     get that rule.
     """
     rate = most_rejected / len(RULES)
-    shares = F.array(*(F.struct(F.lit(name).alias("rule"), F.coalesce(x, F.lit(0.0)).alias("share")) for name, x in RULES.items()))
+    shares = F.array(*(F.struct(F.lit(name).alias("rule"), share.alias("share")) for name, share in _shares().items()))
     marked = good.select(F.col(stratum).alias("stratum"), F.explode(shares).alias("x")).select("stratum", "x.*")
     # A document is above all cutoffs that are below its own step.
     steps = marked.groupBy("stratum", "rule", F.ceil(F.least("share", F.lit(1.0)) * STEPS).alias("step")).count()
@@ -143,7 +148,7 @@ def apply_quality_rules(
     good = measured.where(~base).join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id")
     cutoffs = fit_cutoffs(good, stratum, most_rejected, error)
     judged = measured.join(cutoffs, measured[stratum].eqNullSafe(cutoffs["stratum"]), "left")
-    above = [F.coalesce(share > F.col("cutoffs")[name], F.lit(False)) for name, share in RULES.items()]
+    above = [F.coalesce(share > F.col("cutoffs")[name], F.lit(False)) for name, share in _shares().items()]
     rejected = F.when(base, True).otherwise(above[0] | above[1] | above[2] | above[3])
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, base.alias("base_failed"), (~rejected).alias("kept"))

@@ -133,11 +133,11 @@ def fit_severity(documents: DataFrame, labels: DataFrame, sample: int = 20_000,
     distance = (F.col("toxic") / n_toxic - F.col("clean") / n_clean) / F.sqrt(share * (1 - share))
     telling = found.where(F.col("toxic") / n_toxic > 3 * F.col("clean") / n_clean).where("toxic >= 5")
     telling = telling.orderBy(distance.desc(), "feature").limit(n_features)
-    chosen = np.sort(telling.select("feature").toPandas()["feature"].to_numpy(np.int64))
+    chosen = np.sort(telling.select("feature").toArrow().to_pandas()["feature"].to_numpy(np.int64))
     weights = np.zeros(BUCKETS, np.float32)
     if not len(chosen):
         return SeverityModel(weights, np.array([np.inf]))
-    examples = texts.mapInArrow(partial(_examples, chosen=chosen), "toxic int, features array<bigint>").toPandas()
+    examples = texts.mapInArrow(partial(_examples, chosen=chosen), "toxic int, features array<bigint>").toArrow().to_pandas()
     sizes = examples["features"].str.len().to_numpy(np.int64)
     toxic = examples["toxic"].to_numpy() > 0
     # Toxic texts fall into three grades of about equal size by how many telling features they have.
@@ -155,7 +155,8 @@ def severity(column: pa.Array, model: SeverityModel) -> np.ndarray:
     """The chance of each text to be above each grade: one row per text, one column per threshold."""
     pairs = _features(column, model.weights != 0)
     level = np.bincount(pairs // BUCKETS, model.weights[pairs % BUCKETS], len(column))
-    return 1 / (1 + np.exp(np.clip(model.thresholds - level[:, None], -500, 500)))
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(model.thresholds - level[:, None]))
 
 
 def _graded(batches: Iterable[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
