@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import combinations, pairwise
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aulamart.llm.components import connected_components
+from aulamart.llm.tiles import apart, by_tile, cut_into_tiles, whole_tiles
 from aulamart.session import scratch_path
 
-#: Lists longer than this are split into tiles of two blocks, each a task's work.
-BLOCK = 1000
+#: What names a list of vectors: their label, and a set of pivots.
+LIST = ["label", "key"]
 
 
 def _unit(vectors: list[np.ndarray], width: int) -> np.ndarray:
@@ -80,7 +81,7 @@ def _tile_links(ids, copies, blocks, unit, keys, key: int, least: float) -> tupl
     a block in the tile of that block with itself.
     """
     close = np.triu(unit @ unit.T >= least, 1)
-    if (blocks != blocks[0]).any():
+    if apart(blocks):
         close &= blocks[:, None] != blocks[None, :]
     a, b = np.nonzero(close)
     own = np.zeros(len(a), bool)
@@ -101,38 +102,20 @@ def _tile_links(ids, copies, blocks, unit, keys, key: int, least: float) -> tupl
 def _links(
     frames: Iterable[pd.DataFrame], pivots: np.ndarray, nearest: int, shared: int, least: float
 ) -> Iterator[pd.DataFrame]:
-    """The links of all tiles, from rows sorted by tile."""
-    tile = ["label", "key", "tile_a", "tile_b"]
-    held = None
-    for frame in frames:
-        if not len(frame):
-            continue
-        held = frame if held is None else pd.concat([held, frame], ignore_index=True)
-        same = (held[tile] == held[tile].iloc[-1]).all(axis=1).to_numpy()
-        start = int(np.argmax(same))
-        if start:
-            yield _all_tiles(held.iloc[:start], tile, pivots, nearest, shared, least)
-            held = held.iloc[start:]
-    if held is not None and len(held):
-        yield _all_tiles(held, tile, pivots, nearest, shared, least)
-
-
-def _all_tiles(frame: pd.DataFrame, tile: list[str], pivots: np.ndarray, nearest: int, shared: int, least: float) -> pd.DataFrame:
-    ids, copies, blocks, listed = (frame[c].to_numpy() for c in ("id", "copies", "block", "key"))
-    vectors = frame["embedding"].to_list()
-    unit = _unit(vectors, max(map(len, vectors)))
-    keys = pivot_keys(_unit(vectors, pivots.shape[1]), pivots, nearest, shared)
-    new = (frame[tile].to_numpy()[1:] != frame[tile].to_numpy()[:-1]).any(axis=1)
-    bounds = [0, *(np.flatnonzero(new) + 1), len(frame)]
-    links, root = np.zeros(len(frame), np.int64), ids.copy()
-    for start, stop in pairwise(bounds):
-        if stop - start > 1:
-            part = slice(start, stop)
-            links[part], root[part] = _tile_links(
-                ids[part], copies[part], blocks[part], unit[part], keys[part], listed[start], least
-            )
-    linked = links > 0
-    return pd.DataFrame({"id": ids[linked], "links": links[linked], "root": root[linked]})
+    """The links of all tiles."""
+    for frame, tiles in whole_tiles(frames, LIST):
+        ids, copies, blocks, listed = (frame[c].to_numpy() for c in ("id", "copies", "block", "key"))
+        vectors = frame["embedding"].to_list()
+        unit = _unit(vectors, max(map(len, vectors)))
+        keys = pivot_keys(_unit(vectors, pivots.shape[1]), pivots, nearest, shared)
+        links, root = np.zeros(len(frame), np.int64), ids.copy()
+        for tile in tiles:
+            if tile.stop - tile.start > 1:
+                links[tile], root[tile] = _tile_links(
+                    ids[tile], copies[tile], blocks[tile], unit[tile], keys[tile], listed[tile.start], least
+                )
+        linked = links > 0
+        yield pd.DataFrame({"id": ids[linked], "links": links[linked], "root": root[linked]})
 
 
 def link_vectors(
@@ -166,20 +149,13 @@ def link_vectors(
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.any_value("embedding").alias("embedding")),
         "classes",
     )
-    sample = classes.orderBy(F.xxhash64("id"), "label").limit(16 * n_pivots).select("embedding").toPandas()["embedding"]
+    sample = classes.orderBy(F.xxhash64("id"), "label").limit(16 * n_pivots).select("embedding").toArrow().to_pandas()["embedding"]
     pivots = choose_pivots(_unit(sample.to_list(), max(map(len, sample), default=1)), n_pivots)
     index = {"pivots": pivots, "nearest": nearest, "shared": shared}
 
     listed = stored(classes.select("id", "label", "embedding").mapInPandas(partial(_listed, **index), "id long, label string, key long"), "lists")
-    lengths = listed.groupBy("label", "key").count().where("count > 1")
-    # A long list is cut into blocks; each pair of blocks is a tile, and so is each block alone.
-    cut = listed.join(lengths, ["label", "key"]).withColumn("blocks", F.ceil(F.col("count") / BLOCK).cast("int"))
-    cut = cut.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    cut = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tiles = cut.select("id", "label", "key", "block", F.least("block", "other").alias("tile_a"), F.greatest("block", "other").alias("tile_b"))
-    tile = ["label", "key", "tile_a", "tile_b"]
-    met = tiles.join(classes.select("id", "label", "copies", "embedding"), ["id", "label"])
-    met = met.repartition(*tile).sortWithinPartitions(*tile, "block", "id")
+    met = cut_into_tiles(listed, LIST, "id").join(classes.select("id", "label", "copies", "embedding"), ["id", "label"])
+    met = by_tile(met, LIST)
     links = stored(met.mapInPandas(partial(_links, **index, least=least), "id long, links long, root long"), "links")
     groups = connected_components(links.select(F.col("id").alias("a"), F.col("root").alias("b")))
 

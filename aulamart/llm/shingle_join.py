@@ -8,8 +8,9 @@ segment, so no link is lost. Sets are compared within size bands; a band's alloc
 the rows it indexes against the documents that near-empty segments would bring together.
 
 Texts with the same shingles form one class before the join. Classes that meet in an indexed
-segment are first verified against the smallest id there, then, where a segment still holds
-several components, against all others there. Verification compares the whole sets.
+segment are first verified against the one that meets most others. Where a segment still holds
+several components, all others there are compared by sketches that bound their similarity, and
+verified if it can be high enough. Verification compares the whole sets.
 """
 
 from __future__ import annotations
@@ -20,14 +21,18 @@ from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aulamart.llm.components import connected_components
 from aulamart.llm.text import mix, shingle_keys, split_keys, sum_by_row, text_slices
+from aulamart.llm.tiles import TILE, apart, by_tile, cut_into_tiles, whole_tiles
 from aulamart.session import scratch_path
 
+#: A set's sketch counts its shingles in so many parts of the universe.
+SKETCH = 256
 #: What one more document in a near-empty segment costs, in indexed rows.
 MEETING_COST = 300.0
 
@@ -104,14 +109,18 @@ def _digests(rows: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
 
 
 def _sets(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Each document's set size and set digest."""
+    """Each document's set size and set digest, and how many shingles fall into each of SKETCH parts."""
     for batch in batches:
         for start, stop in text_slices(batch["text"]):
             rows, hashes = split_keys(shingle_keys(batch["text"][start:stop], width))
             sizes = np.bincount(rows, minlength=stop - start)
             digests = _digests(rows, hashes, stop - start)
+            parts = np.bincount(rows * SKETCH + (hashes % np.uint64(SKETCH)).astype(np.int64), minlength=(stop - start) * SKETCH)
+            # Past 255 the count is unknown, which 255 stands for.
+            sketches = np.minimum(parts, 255).astype(np.uint8).reshape(-1, SKETCH)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"][start:stop], pa.array(sizes), pa.array(digests)], ["doc_id", "n_shingles", "digest"]
+                [batch["doc_id"][start:stop], pa.array(sizes), pa.array(digests), pa.array([x.tobytes() for x in sketches])],
+                ["doc_id", "n_shingles", "digest", "sketch"],
             )
 
 
@@ -158,6 +167,32 @@ def _meetings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key_before, hub, own_hub = key[-1], hubs[-1], owned[-1]
 
 
+def _possible(frames: Iterable[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
+    """The pairs of each tile that can be similar, by the most shingles that their sketches let them share."""
+    for frame, tiles in whole_tiles(frames, ["key"]):
+        ids, own, component, sizes, blocks = (frame[c].to_numpy() for c in ("id", "own", "component", "n", "block"))
+        sketches = np.frombuffer(b"".join(frame["sketch"]), np.uint8).reshape(-1, SKETCH)
+        found = []
+        for tile in tiles:
+            split = apart(blocks[tile])
+            for row in range(tile.start, tile.stop - 1):
+                other = slice(row + 1, tile.stop)
+                fit = (component[other] != component[row]) & (own[other] | own[row])
+                fit &= 100 * np.minimum(sizes[other], sizes[row]) >= percent * np.maximum(sizes[other], sizes[row])
+                if split:
+                    fit &= blocks[other] != blocks[row]
+                at = row + 1 + np.flatnonzero(fit)
+                if not len(at):
+                    continue
+                least = np.minimum(sketches[at], sketches[row])
+                shared = np.where((least == 255).any(axis=1), sizes[row], least.sum(axis=1, dtype=np.int64))
+                at = at[(100 + percent) * shared >= percent * (sizes[at] + sizes[row])]
+                found.append(np.stack([np.full(len(at), ids[row]), ids[at]]))
+        pairs = np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
+        pairs = np.unique(np.sort(pairs, axis=0), axis=1)
+        yield pd.DataFrame({"a": pairs[0], "b": pairs[1]})
+
+
 def _similar(batches: Iterable[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     """The pairs whose whole sets are similar enough."""
     for batch in batches:
@@ -205,7 +240,7 @@ def join_shingles(documents: DataFrame, width: int = 4, percent: int = 85) -> Da
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    sets = stored(texts.mapInArrow(partial(_sets, width=width), "doc_id long, n_shingles long, digest long"), "sets")
+    sets = stored(texts.mapInArrow(partial(_sets, width=width), "doc_id long, n_shingles long, digest long, sketch binary"), "sets")
     full = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
     holders = full.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     signatures = texts.where("doc_id IS NOT NULL").mapInArrow(
@@ -213,22 +248,32 @@ def join_shingles(documents: DataFrame, width: int = 4, percent: int = 85) -> Da
     )
     ordered = signatures.repartition("key").sortWithinPartitions("key", F.desc("own"), "digest")
     meetings = stored(ordered.mapInArrow(_meetings, "key long, a long, b long, own boolean"), "meetings")
-    links = stored(_verified(meetings.select("a", "b").distinct(), texts, holders, width, percent), "links")
+    first = meetings.select("key", F.col("a").alias("id"), F.lit(True).alias("own"))
+    members = first.union(meetings.select("key", "b", "own")).groupBy("key", "id").agg(F.max("own").alias("own"))
+    # The text that a group of near copies comes from shares segments with more of them than any
+    # copy does. Verified against this one first, most groups become one component at once.
+    sizes = members.groupBy("key").agg(F.count("*").alias("size"))
+    meets = members.join(sizes, "key").groupBy("id").agg(F.sum("size").alias("meets"))
+    ranked = members.join(meets, "id")
+    hubs = ranked.where("own").groupBy("key").agg(F.max(F.struct("meets", "id"))["id"].alias("hub"))
+    members = stored(members.join(hubs, "key").where("id <> hub"), "members")
+    links = stored(_verified(members.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), texts, holders, width, percent), "links")
     groups = stored(connected_components(links), "groups")
 
     # Where a key still joins several components, its other members are verified with each other.
-    members = meetings.select("key", F.col("b").alias("id"), "own").distinct().join(groups, "id", "left")
-    members = members.withColumn("component", F.coalesce("component", "id"))
+    members = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = members.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    members = stored(members.join(mixed.select("key"), "key"), "members")
-    other = members.select("key", *(F.col(c).alias(f"{c}_b") for c in ("id", "own", "component")))
-    rest = members.join(other, "key").where("id < id_b AND component <> component_b AND (own OR own_b)")
-    rest = rest.select(F.col("id").alias("a"), F.col("id_b").alias("b")).distinct()
+    sketches = full.select(F.col("digest").alias("id"), F.col("n_shingles").alias("n"), "sketch")
+    mixed = cut_into_tiles(members.join(mixed.select("key"), "key"), ["key"], "id")
+    mixed = mixed.join(sketches.dropDuplicates(["id"]), "id")
+    columns = ["key", "id", "own", "component", "n", "sketch", "block", *TILE]
+    possible = by_tile(mixed.select(*columns), ["key"]).mapInPandas(partial(_possible, percent=percent), "a long, b long")
+    rest = stored(possible.distinct(), "pairs")
     more = stored(_verified(rest, texts, holders, width, percent), "more-links")
     if not more.isEmpty():
         groups = stored(connected_components(links.union(more)), "all-groups")
 
-    joined = sets.join(groups.withColumnRenamed("id", "digest"), "digest", "left")
+    joined = sets.drop("sketch").join(groups.withColumnRenamed("id", "digest"), "digest", "left")
     joined = joined.withColumn("component", F.coalesce("component", "digest"))
     first = joined.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return joined.join(first, "component", "left").select(
