@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 
 from aulamart.activity import MEASURES, STAGING_TEXT, YEAR
 
+_NUMBER = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
+
+
 def is_number_text(text: Column) -> Column:
     """True when ``text``, without edge white space, is a plain decimal number.
 
     A plain number has an optional sign, digits with an optional fraction and an
-    optional exponent (12, -4.5, .5, 1e3) -- exactly what a decimal reading accepts.
-    Spark's floating-point cast alone would also accept ``NaN``, ``Infinity``, ``1d``
-    or hexadecimal floats. Reading as a decimal is cheaper per row than a regular
-    expression.
+    optional exponent (12, -4.5, .5, 1e3). Spark's floating-point cast alone would also
+    accept ``NaN``, ``Infinity``, ``1d`` or hexadecimal floats. Reading as a decimal is
+    cheaper per row than a regular expression, which only sees what a decimal cannot hold.
     """
-    return text.try_cast("decimal(38,0)").isNotNull()
+    fits = text.try_cast("decimal(38,0)").isNotNull()
+    return F.when(fits, True).otherwise(F.coalesce(text.rlike(_NUMBER), F.lit(False)))
 
 
 def year_value(text: Column) -> Column:

@@ -8,8 +8,8 @@ byte for byte. One trailing carriage return (CRLF files) is not part of the line
 
 Values come from ``from_csv`` with the explicit all-text RAW schema, never inferred.
 The record's shape is checked separately with plain string expressions, so the check
-does not depend on which fields a query later reads: a line whose quotes do not pair
-up is a ``quote`` error and one with other than 18 fields a ``field_count`` error.
+does not depend on which fields a query later reads: a line that leaves a quoted field
+open is a ``quote`` error and one with other than 18 fields a ``field_count`` error.
 """
 
 from __future__ import annotations
@@ -49,9 +49,16 @@ _CORRUPT = "_aulamart_corrupt"
 _PARSE_OPTIONS = dict(CSV_OPTIONS, columnNameOfCorruptRecord=_CORRUPT)
 
 
-def odd_quotes(line: Column) -> Column:
-    """True when the line's double quotes do not pair up (a quote left open)."""
-    return (F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))) % 2 == 1
+#: Whole fields, quoted or plain, and then a quoted field that the line does not close.
+_OPEN_QUOTE = r'^(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+|),)*+"(?:[^"]++|"")*+$'
+
+
+def open_quote(line: Column) -> Column:
+    """True when a quote that starts a field is still open at the line's end.
+
+    A quote inside a plain field (``5" alto``) is part of its text.
+    """
+    return line.contains('"') & line.rlike(_OPEN_QUOTE)
 
 
 def parse_raw(line: Column) -> Column:
@@ -60,28 +67,21 @@ def parse_raw(line: Column) -> Column:
 
 
 def shape_error(parsed: Column, line: Column) -> Column:
-    """``quote`` when quotes do not pair up, ``field_count`` when there are not 18 fields, else NULL."""
+    """``quote`` when a quoted field is not closed, ``field_count`` when there are not 18 fields, else NULL."""
     return (
-        F.when(odd_quotes(line), F.lit(QUOTE_ERROR))
+        F.when(open_quote(line), F.lit(QUOTE_ERROR))
         .when(parsed[_CORRUPT].isNotNull(), F.lit(FIELD_COUNT_ERROR))
         .otherwise(F.lit(None).cast("string"))
     )
 
 
-def checked_record(line: Column, archivo_id: Column, linea: Column) -> Column:
-    """The parsed record, or a job failure naming the file and line when it is malformed.
+def checked_record(line: Column, *place: Column) -> Column:
+    """The parsed record, or a job failure naming its ``place`` when it is malformed.
 
     The check sits inside the record expression, so it runs whenever any field is
     read, and the line is parsed once per row for all fields.
     """
     parsed = parse_raw(line)
     err = shape_error(parsed, line)
-    message = F.concat(
-        F.lit("malformed CSV record ("),
-        err,
-        F.lit(") in file "),
-        archivo_id.cast("string"),
-        F.lit(" line "),
-        linea.cast("string"),
-    )
+    message = F.concat(F.lit("malformed CSV record ("), err, F.lit(") in "), *place)
     return F.when(err.isNotNull(), F.raise_error(message)).otherwise(parsed)

@@ -3,18 +3,22 @@
 Two representations are supported:
 
 * a **folder of CSV files** (plain ``.csv`` and gzip ``.csv.gz``; the suffix picks
-  the codec), read with Spark's CSV reader, the explicit all-text RAW schema,
-  one header per file skipped and FAILFAST on a wrong field count;
+  the codec), read line by line, in one go or as a stream;
 * the **landing lines**: one row per physical line of a file,
   ``(archivo_id, linea, texto)``, decompressed, with the file listing
   ``(archivo_id, nombre, llegada, bytes, comprimido)`` beside it. Line 1 of every
   file is its header; blank lines are not records.
 
-Both keep fields byte for byte; only an empty field or ``""`` is NULL.
+Both follow the same rules: line 1 is skipped whatever it holds, and a malformed record
+fails the load. Both keep fields byte for byte; only an empty field or ``""`` is NULL.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +41,8 @@ def _fields(record) -> list:
 
 def parse_landing_lines(lines: DataFrame) -> DataFrame:
     """Every data record as ``(archivo_id, linea, <18 RAW columns>)``; a malformed record fails the job."""
-    record = checked_record(F.col(_LINE), F.col("archivo_id"), F.col("linea"))
+    place = F.lit("file "), F.col("archivo_id").cast("string"), F.lit(" line "), F.col("linea").cast("string")
+    record = checked_record(F.col(_LINE), *place)
     spread = ensure_parallelism(lines, "archivo_id", "linea")
     return data_lines(spread).select("archivo_id", "linea", *_fields(record))
 
@@ -57,13 +62,48 @@ def records_per_file(lines: DataFrame) -> DataFrame:
     return data_lines(lines).groupBy("archivo_id").agg(F.count(F.lit(1)).alias("n_records"))
 
 
-def read_landing_folder(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """RAW records of every CSV file under ``path``, gzip included; fails on a wrong field count.
+def _mark_first(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whether each line is the first of its file: the first that a task reads from the file's start."""
+    before = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        path = batch["path"]
+        last = pa.concat_arrays([pa.array([before], path.type), path[:-1]])
+        new = pc.fill_null(pc.not_equal(path, last), True)
+        first = pc.and_(new, pc.equal(batch["start"], 0))
+        yield pa.RecordBatch.from_arrays([batch["texto"], path, first], ["texto", "path", "first"])
+        before = path[-1].as_py()
+
 
-    A newline inside quotes needs ``multi_line=True``, which makes each file a single
-    split; by default such a record fails the load.
+def file_lines(text: DataFrame) -> DataFrame:
+    """The lines of a text source with their file: texto, path, and whether it is the file's line 1.
+
+    Spark does not number lines, and line 1 need not look like a header. A task reads the lines
+    of a part of a file in order, so no shuffle is needed to find it.
     """
-    options = dict(
-        CSV_OPTIONS, header="true", encoding="UTF-8", mode="FAILFAST", multiLine="true" if multi_line else "false"
+    lines = text.select(
+        F.col("value").alias("texto"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("start"),
     )
-    return spark.read.schema(RAW_SCHEMA).options(**options).csv(path)
+    return lines.mapInArrow(_mark_first, "texto string, path string, first boolean")
+
+
+def file_records(lines: DataFrame) -> DataFrame:
+    """RAW records of ``file_lines`` with their path; a malformed record fails the job."""
+    data = lines.withColumn(_LINE, line_text(F.col("texto"))).where(~F.col("first") & ~is_blank(F.col(_LINE)))
+    return data.select("path", *_fields(checked_record(F.col(_LINE), F.col("path"))))
+
+
+def read_landing_folder(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """RAW records of every CSV file under ``path``, gzip included; fails on a malformed record.
+
+    A newline inside quotes needs ``multi_line=True``, which reads each file in one piece with
+    Spark's CSV reader, whose header is the first line that is not blank; by default such a
+    record fails the load.
+    """
+    if multi_line:
+        options = dict(CSV_OPTIONS, header="true", encoding="UTF-8", mode="FAILFAST", multiLine="true")
+        return spark.read.schema(RAW_SCHEMA).options(**options).csv(path)
+    return file_records(file_lines(spark.read.option("lineSep", "\n").text(path))).select(*RAW_COLUMNS)

@@ -2,8 +2,8 @@
 
 The landing area is a folder of CSV exports (``.csv`` or ``.csv.gz``), one per
 delivery, that grows as files arrive. Files are picked up in modification-time
-order, whole files per micro-batch (``maxFilesPerTrigger``), with the explicit
-all-text RAW schema.
+order, whole files per micro-batch, and parsed by the same rules as a folder that is
+read in one go.
 
 * :func:`start_ingest` appends every new file's records to a RAW folder with the
   file sink. The sink commits each micro-batch's files to its metadata log and the
@@ -31,9 +31,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from aulamart.activity import RAW_COLUMNS, RAW_SCHEMA
-from aulamart.functions.csvline import CSV_OPTIONS
+from aulamart.activity import RAW_COLUMNS
+from aulamart.functions.casts import strict_measure
+from aulamart.functions.csvline import is_blank, line_text
 from aulamart.plans.landing_audit import export_date, utc_date, utc_midnight
+from aulamart.sources.landing import file_lines, file_records
 
 FILE_ID_PATTERN = r"archivo_id=(\d+)"
 LATENESS_DAYS = 30
@@ -44,28 +46,21 @@ def file_id(path_column) -> "F.Column":
     return F.regexp_extract(path_column, FILE_ID_PATTERN, 1).cast("bigint")
 
 
-def read_landing_records(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A stream of RAW records of the landing folder, with their file id."""
-    options = dict(
-        CSV_OPTIONS,
-        header="true",
-        encoding="UTF-8",
-        mode="FAILFAST",
-        recursiveFileLookup="true",
-        maxFilesPerTrigger=str(max_files_per_trigger),
-    )
-    stream = spark.readStream.schema(RAW_SCHEMA).options(**options).csv(folder)
-    return stream.select(*RAW_COLUMNS, file_id(F.col("_metadata.file_path")).alias("archivo_id"))
+def read_landing_text(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the landing folder's lines: texto, first (line 1 of its file) and archivo_id.
 
+    Without ``max_files_per_trigger`` a micro-batch takes all files that wait.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return file_lines(reader.text(folder)).withColumn("archivo_id", file_id(F.col("path")))
 
-def read_landing_text(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A stream of the landing folder's physical lines, with their file id."""
-    stream = (
-        spark.readStream.option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", str(max_files_per_trigger))
-        .text(folder)
-    )
-    return stream.select(F.col("value").alias("texto"), file_id(F.col("_metadata.file_path")).alias("archivo_id"))
+
+def read_landing_records(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of RAW records of the landing folder, with their file id."""
+    records = file_records(read_landing_text(spark, folder, max_files_per_trigger))
+    return records.select(*RAW_COLUMNS, file_id(F.col("path")).alias("archivo_id"))
 
 
 def start_ingest(
@@ -74,7 +69,7 @@ def start_ingest(
     raw_location: str,
     checkpoint: str,
     available_now: bool = False,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append the records of every new landing file to the RAW folder, exactly once."""
     records = read_landing_records(spark, folder, max_files_per_trigger)
@@ -122,7 +117,7 @@ def start_arrival_counts(
     files: DataFrame,
     output: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Records and files per UTC arrival day, republished after every batch.
 
@@ -130,10 +125,8 @@ def start_arrival_counts(
     them up per day, which is a small batch job over that state.
     """
     lines = read_landing_text(spark, folder, max_files_per_trigger)
-    body = F.regexp_replace(F.col("texto"), r"\r$", "")
-    per_file = lines.groupBy("archivo_id").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.count_if(body == "").alias("n_blank")
-    )
+    is_record = ~F.col("first") & ~is_blank(line_text(F.col("texto")))
+    per_file = lines.groupBy("archivo_id").agg(F.count_if(is_record).alias("n_records"))
     arrivals = files.select("archivo_id", utc_date(F.col("llegada")).alias("dia"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -142,7 +135,7 @@ def start_arrival_counts(
             .groupBy("dia")
             .agg(
                 F.count(F.lit(1)).alias("n_files"),
-                F.sum(F.greatest(F.col("n_lines") - 1 - F.col("n_blank"), F.lit(0))).cast("bigint").alias("n_records"),
+                F.sum("n_records").alias("n_records"),
             )
         )
         _epoch_writer(output)(per_day, batch_id)
@@ -157,11 +150,11 @@ def start_arrival_counts(
 
 
 def start_person_totals(
-    spark: SparkSession, folder: str, output: str, checkpoint: str, max_files_per_trigger: int = 1
+    spark: SparkSession, folder: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Per-person running totals of records and CREA days, as streaming state."""
     records = read_landing_records(spark, folder, max_files_per_trigger)
-    crea = F.col("crea_dias_ingreso").try_cast("double")
+    crea = strict_measure("crea_dias_ingreso")
     totals = records.groupBy("id_persona").agg(F.count(F.lit(1)).alias("n_rows"), F.sum(crea).alias("crea_dias"))
 
     def log_changes(batch: DataFrame, batch_id: int) -> None:
@@ -194,7 +187,7 @@ def start_export_day_counts(
     output: str,
     checkpoint: str,
     lateness_days: int = LATENESS_DAYS,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Records per export day, without files that arrived more than ``lateness_days`` late."""
     listing = files.select(

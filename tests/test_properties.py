@@ -71,3 +71,13 @@ def test_decimal_year_texts_are_one_member(spark):
     rows = [tuple(["1", "F", "E", "d", "s", "c", "1", "z", "q", y] + ["1"] * 8) for y in ("2025", "02025", "2025.0")]
     dim = build_mart(_frame(spark, rows)).dimension("dim_tiempo").collect()
     assert [(r["sk_tiempo"], r["anio_lectivo"]) for r in dim] == [(1, 2025)]
+
+
+def test_measures_beyond_decimals_are_numbers(spark):
+    from aulamart.functions.casts import is_number_text, measure_value
+
+    texts = {"1e40": True, " -2.5E+39 ": True, "1" * 50: True, "NaN": False, "1d": False, "abc": False, "": False, None: False}
+    frame = spark.createDataFrame([(text,) for text in texts], "text string")
+    found = frame.select("text", is_number_text(frame["text"]).alias("number"), measure_value(frame["text"]).alias("value")).collect()
+    assert {r["text"]: r["number"] for r in found} == texts
+    assert {r["text"]: r["value"] for r in found}["1e40"] == 1e40
