@@ -11,20 +11,24 @@ import pyarrow as pa
 
 #: A space between white space on both sides, where cutting a text could change its tokens.
 WITHIN_GAP = re.compile(r"\s \s")
+#: Letters and then punctuation, between which such a tokenizer always splits.
+LETTERS_THEN_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]+)")
 
 
 class _Words(dict):
     """The ids of words that follow a space, as bytes; the first ``limit`` words met are kept."""
 
-    def __init__(self, tokenizer, dtype, limit: int = 300_000) -> None:
+    def __init__(self, tokenizer, dtype, limit: int = 1_000_000) -> None:
         super().__init__()
         self.tokenizer, self.dtype, self.limit = tokenizer, dtype, limit
+        self.marks = lru_cache(maxsize=10_000)(self.ids)
 
     def ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.ids(f" {word}")
+        parts = LETTERS_THEN_MARKS.fullmatch(word)
+        ids = self[parts[1]] + self.marks(parts[2]) if parts else self.ids(f" {word}")
         if len(self) < self.limit:
             self[word] = ids
         return ids
