@@ -8,9 +8,9 @@ segment, so no link is lost. Sets are compared within size bands; a band's alloc
 the rows it indexes against the documents that near-empty segments would bring together.
 
 Texts with the same shingles form one class before the join. Classes that meet in an indexed
-segment are first verified against the one that meets most others. Where a segment still holds
-several components, all others there are compared by sketches that bound their similarity, and
-verified if it can be high enough. Verification compares the whole sets.
+segment are first compared with the one that meets most others, then, where a segment still holds
+several components, with all others there. Sketches bound the similarity of two sets; only pairs
+that can be similar enough are verified, by their whole sets.
 """
 
 from __future__ import annotations
@@ -193,6 +193,16 @@ def _possible(frames: Iterable[pd.DataFrame], percent: int) -> Iterator[pd.DataF
         yield pd.DataFrame({"a": pairs[0], "b": pairs[1]})
 
 
+def _may_be_similar(frames: Iterable[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
+    """The pairs whose sketches let them share enough shingles."""
+    for frame in frames:
+        a, b = (np.frombuffer(b"".join(frame[c]), np.uint8).reshape(-1, SKETCH) for c in ("sketch_a", "sketch_b"))
+        least = np.minimum(a, b)
+        sizes = frame[["n_a", "n_b"]].to_numpy()
+        shared = np.where((least == 255).any(axis=1), sizes.min(axis=1), least.sum(axis=1, dtype=np.int64))
+        yield frame.loc[(100 + percent) * shared >= percent * sizes.sum(axis=1), ["a", "b"]]
+
+
 def _similar(batches: Iterable[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     """The pairs whose whole sets are similar enough."""
     for batch in batches:
@@ -257,15 +267,19 @@ def join_shingles(documents: DataFrame, width: int = 4, percent: int = 85) -> Da
     ranked = members.join(meets, "id")
     hubs = ranked.where("own").groupBy("key").agg(F.max(F.struct("meets", "id"))["id"].alias("hub"))
     members = stored(members.join(hubs, "key").where("id <> hub"), "members")
-    links = stored(_verified(members.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), texts, holders, width, percent), "links")
+    sketches = full.select("digest", F.col("n_shingles").alias("n"), "sketch").dropDuplicates(["digest"])
+    pairs = members.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(sketches.toDF(side, f"n_{side}", f"sketch_{side}"), side)
+    pairs = stored(pairs.mapInPandas(partial(_may_be_similar, percent=percent), "a long, b long"), "first-pairs")
+    links = stored(_verified(pairs, texts, holders, width, percent), "links")
     groups = stored(connected_components(links), "groups")
 
     # Where a key still joins several components, its other members are verified with each other.
     members = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = members.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    sketches = full.select(F.col("digest").alias("id"), F.col("n_shingles").alias("n"), "sketch")
     mixed = cut_into_tiles(members.join(mixed.select("key"), "key"), ["key"], "id")
-    mixed = mixed.join(sketches.dropDuplicates(["id"]), "id")
+    mixed = mixed.join(sketches.withColumnRenamed("digest", "id"), "id")
     columns = ["key", "id", "own", "component", "n", "sketch", "block", *TILE]
     possible = by_tile(mixed.select(*columns), ["key"]).mapInPandas(partial(_possible, percent=percent), "a long, b long")
     rest = stored(possible.distinct(), "pairs")
