@@ -9,7 +9,7 @@ dimensions that grow with the data are numbered with range partitioning.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -23,10 +23,13 @@ from aulamart.session import ensure_checkpointing
 _GID = "_aulamart_gid"
 _KEY = "_aulamart_key"
 
+#: The most members that one task numbers.
+WINDOW_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class BuiltDimension:
-    """A numbered dimension and its measured member count."""
+    """The members of a dimension, numbered unless nobody asked for keys, and their measured count."""
 
     spec: Dimension
     frame: DataFrame
@@ -82,7 +85,9 @@ def all_members(staging: DataFrame, dims: Sequence[Dimension]) -> tuple[DataFram
     return members, gids
 
 
-def _number_bounded(members: DataFrame, dims: Sequence[Dimension], gids: dict[str, int]) -> dict[str, BuiltDimension]:
+def _number_bounded(
+    members: DataFrame, dims: Sequence[Dimension], gids: dict[str, int], sizes: dict[str, int]
+) -> dict[str, BuiltDimension]:
     """Number bounded dimensions by a window per dimension and materialize them once."""
     wanted = members.where(F.col(_GID).isin([gids[d.table] for d in dims]))
     key = F.lit(None).cast("long")
@@ -90,39 +95,39 @@ def _number_bounded(members: DataFrame, dims: Sequence[Dimension], gids: dict[st
         order = Window.partitionBy(_GID).orderBy(*key_order(dim.attributes))
         key = F.when(F.col(_GID) == gids[dim.table], F.row_number().over(order).cast("long")).otherwise(key)
     numbered = wanted.withColumn(_KEY, key).checkpoint(eager=True)
-    sizes = {int(r[_GID]): int(r["n"]) for r in numbered.groupBy(_GID).agg(F.count(F.lit(1)).alias("n")).collect()}
     out = {}
     for dim in dims:
         gid = gids[dim.table]
         frame = numbered.where(F.col(_GID) == gid).select(F.col(_KEY).alias(dim.key), *dim.attributes)
-        out[dim.table] = BuiltDimension(dim, frame, sizes.get(gid, 0))
+        out[dim.table] = BuiltDimension(dim, frame, sizes[dim.table])
     return out
 
 
-def build_bounded_dimensions(staging: DataFrame, dims: Sequence[Dimension]) -> dict[str, BuiltDimension]:
-    """Build several bounded dimensions in one pass with grouping sets."""
-    ensure_checkpointing(staging.sparkSession)
-    members, gids = all_members(staging, dims)
-    return _number_bounded(members, dims, gids)
-
-
-def build_dimensions(staging: DataFrame, dims: Sequence[Dimension]) -> dict[str, BuiltDimension]:
+def build_dimensions(
+    staging: DataFrame, dims: Sequence[Dimension], unnumbered: Collection[str] = ()
+) -> dict[str, BuiltDimension]:
     """Build all dimensions from a single pass over the staging view.
 
-    The distinct members of every dimension are extracted together and materialized
-    once; bounded dimensions are then numbered by a window each, and dimensions that
-    grow with the data by range partitioning. RAW is read once for all dimensions.
+    The distinct members of every dimension are extracted together, materialized once and
+    counted. Small dimensions are then numbered by a window each; those that grow with the data,
+    or turn out larger than WINDOW_ROWS, by range partitioning. Tables in ``unnumbered`` get
+    their members without a key.
     """
     ensure_checkpointing(staging.sparkSession)
-    if len(dims) == 1 and dims[0].large:
+    if len(dims) == 1 and dims[0].large and not unnumbered:
         return {dims[0].table: build_dimension(staging, dims[0])}
     members, gids = all_members(staging, dims)
-    if any(d.large for d in dims):
-        members = members.checkpoint(eager=True)
-    out = _number_bounded(members, [d for d in dims if not d.large], gids)
+    members = members.checkpoint(eager=True)
+    counted = {r[_GID]: r["n"] for r in members.groupBy(_GID).agg(F.count(F.lit(1)).alias("n")).collect()}
+    sizes = {d.table: counted.get(gids[d.table], 0) for d in dims}
+    bounded = [d for d in dims if not d.large and d.table not in unnumbered and sizes[d.table] <= WINDOW_ROWS]
+    out = _number_bounded(members, bounded, gids, sizes) if bounded else {}
     for dim in dims:
-        if dim.large:
-            own = members.where(F.col(_GID) == gids[dim.table]).select(*dim.attributes)
-            frame, rows = range_keys(own, dim.key, dim.attributes)
-            out[dim.table] = BuiltDimension(dim, frame, rows)
+        if dim.table in out:
+            continue
+        own = members.where(F.col(_GID) == gids[dim.table]).select(*dim.attributes)
+        if dim.table in unnumbered:
+            out[dim.table] = BuiltDimension(dim, own, sizes[dim.table])
+        else:
+            out[dim.table] = BuiltDimension(dim, *range_keys(own, dim.key, dim.attributes))
     return out

@@ -65,7 +65,8 @@ def lookup_dimension(
     if not may_broadcast(staging, built.rows):
         hot = find_hot_keys(source.select(*on), on, include_null=bool(safe))
     carry = {a: WIDE_PREFIX + a for a in dim.attributes} if carry_attributes else None
-    out = left_lookup(source, built.frame, dim.key, on, null_safe=safe, member_rows=built.rows, hot=hot, carry=carry)
+    key = dim.key if dim.key in built.frame.columns else None
+    out = left_lookup(source, built.frame, key, on, null_safe=safe, member_rows=built.rows, hot=hot, carry=carry)
     if options.recode_lookups and dim.recodes:
         out = out.drop(*on).withColumnsRenamed({v: k for k, v in originals.items()})
     return out
@@ -96,17 +97,17 @@ def build_fact(
 
     ``tables`` restricts the fact to the keys and attributes of those dimensions.
     Lookups that can add rows are always made, so the row multiset never changes;
-    unique lookups of other dimensions are skipped.
+    unique lookups of other dimensions are skipped. Dimensions without keys give attributes only.
     """
     chosen = [
-        t for t in star.dimension_order if tables is None or t in tables or not lookup_is_unique(dims[t].spec, options)
+        t for t in star.dimension_order if tables is None or t in tables or not lookup_is_unique(star.dimension(t), options)
     ]
     ordered = sorted(chosen, key=lambda t: not may_broadcast(staging, dims[t].rows))
     fact = staging
     for table in ordered:
         fact = lookup_dimension(fact, dims[table], options, carry_attributes=wide)
     shown = [t for t in star.dimension_order if tables is None or t in tables]
-    columns = [F.col(dims[t].spec.key) for t in shown] + [F.col(m) for m in star.measures]
+    columns = [F.col(dims[t].spec.key) for t in shown if dims[t].spec.key in fact.columns] + [F.col(m) for m in star.measures]
     if wide:
         for table in shown:
             columns += [F.col(WIDE_PREFIX + a).alias(a) for a in dims[table].spec.attributes]

@@ -9,8 +9,8 @@ Broadcasting is chosen only when the member count, which the caller measured on
 materialized dimension, is at most ``aulamart.broadcast.maxRows``. Beyond that the
 join shuffles on the lookup columns, and hot keys are split:
 
-* keys holding at least ``aulamart.skew.hotRows`` fact rows are found with one
-  aggregation over the lookup columns alone (partial aggregation keeps it cheap);
+* keys holding more fact rows than an even share of a shuffle partition are found with
+  one aggregation over the lookup columns alone (partial aggregation keeps it cheap);
 * each hot key's fact rows get a deterministic salt (a hash of the whole row) in
   ``0..s-1`` and its few member rows are replicated ``s`` times, so the key spreads
   over ``s`` tasks;
@@ -24,19 +24,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from aulamart.session import ensure_checkpointing
 
 BROADCAST_ROWS_CONF = "aulamart.broadcast.maxRows"
-HOT_ROWS_CONF = "aulamart.skew.hotRows"
-MAX_HOT_KEYS_CONF = "aulamart.skew.maxHotKeys"
+SHARES_CONF = "aulamart.skew.shares"
 
 DEFAULT_BROADCAST_ROWS = 1_000_000
-DEFAULT_HOT_ROWS = 1_000_000
-DEFAULT_MAX_HOT_KEYS = 1_000
 
 _MEMBER_PREFIX = "_m_"
 _SALT = "_aulamart_salt"
@@ -56,35 +53,20 @@ def may_broadcast(df: DataFrame, rows: int | None) -> bool:
     return rows is not None and rows <= broadcast_limit(df)
 
 
-@dataclass(frozen=True)
-class HotKeys:
-    """Fact-side keys heavy enough to need splitting, with the number of splits of each."""
-
-    columns: tuple[str, ...]
-    rows: tuple[tuple, ...]
-
-    def frame(self, spark, types: dict[str, T.DataType]) -> DataFrame:
-        schema = T.StructType(
-            [T.StructField(c, types[c], True) for c in self.columns] + [T.StructField(_SALTS, T.IntegerType(), False)]
-        )
-        return spark.createDataFrame(list(self.rows), schema)
-
-
-def find_hot_keys(facts: DataFrame, on: Sequence[str], include_null: bool) -> HotKeys:
-    """Keys of ``facts`` on ``on`` with at least ``aulamart.skew.hotRows`` rows.
+def find_hot_keys(facts: DataFrame, on: Sequence[str], include_null: bool) -> DataFrame:
+    """Keys of ``facts`` on ``on`` that hold more than an even share of the rows, with their splits.
 
-    Only the lookup columns are read. At most ``aulamart.skew.maxHotKeys`` keys are
-    returned (the heaviest); lighter keys still join exactly, only less evenly.
+    A share is one of ``aulamart.skew.shares`` equal parts of all rows (by default, as many as
+    there are shuffle partitions), so at most that many keys are found, whatever the data.
     """
-    threshold = _conf_int(facts, HOT_ROWS_CONF, DEFAULT_HOT_ROWS)
-    limit = _conf_int(facts, MAX_HOT_KEYS_CONF, DEFAULT_MAX_HOT_KEYS)
-    counts = facts.groupBy(*on).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= threshold)
+    default = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max(1, math.ceil(facts.count() / _conf_int(facts, SHARES_CONF, default)))
+    counts = facts.groupBy(*on).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= share)
     if not include_null:
-        for c in on:
-            counts = counts.where(F.col(c).isNotNull())
-    top = counts.orderBy(F.desc("_n")).limit(limit).collect()
-    rows = tuple(tuple(r[c] for c in on) + (max(2, math.ceil(r["_n"] / threshold)),) for r in top)
-    return HotKeys(tuple(on), rows)
+        counts = counts.dropna(subset=list(on))
+    splits = F.greatest(F.lit(2), F.ceil(F.col("_n") / share)).cast("int").alias(_SALTS)
+    ensure_checkpointing(facts.sparkSession)
+    return counts.select(*on, splits).checkpoint(eager=True)
 
 
 def _equal(left: Column, right: Column, null_safe: bool) -> Column:
@@ -94,11 +76,11 @@ def _equal(left: Column, right: Column, null_safe: bool) -> Column:
 def left_lookup(
     facts: DataFrame,
     members: DataFrame,
-    key: str,
+    key: str | None,
     on: Sequence[str],
     null_safe: bool | Sequence[str] = False,
     member_rows: int | None = None,
-    hot: HotKeys | None = None,
+    hot: DataFrame | None = None,
     spread: int | None = None,
     carry: dict[str, str] | None = None,
 ) -> DataFrame:
@@ -107,12 +89,14 @@ def left_lookup(
     ``null_safe`` is a flag for all columns or the names of the columns compared
     null-safely. ``member_rows`` is the measured member count; it decides whether the
     members may be broadcast. ``hot`` are the fact-side hot keys for the shuffle path.
+    Without a ``key`` each row is still repeated for every member that it matches.
     ``carry`` maps further member columns to the names they get on the fact side.
     """
     on = tuple(on)
     safe = set(on) if null_safe is True else set(null_safe or ())
     carried = [F.col(c).alias(out) for c, out in (carry or {}).items()]
-    renamed = members.select(F.col(key), *carried, *[F.col(c).alias(_MEMBER_PREFIX + c) for c in on])
+    keys = [F.col(key)] if key else []
+    renamed = members.select(*keys, *carried, *[F.col(c).alias(_MEMBER_PREFIX + c) for c in on])
     cond = [_equal(F.col(c), F.col(_MEMBER_PREFIX + c), c in safe) for c in on]
 
     if may_broadcast(facts, member_rows):
@@ -122,14 +106,11 @@ def left_lookup(
     spark = facts.sparkSession
     if spread is None:
         spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    types = {f.name: f.dataType for f in facts.schema.fields}
-    hot = hot or HotKeys(on, ())
-    if hot.rows:
-        hot_df = hot.frame(spark, types)
-        hot_fact = hot_df.select(*[F.col(c).alias("_h_" + c) for c in on], F.col(_SALTS))
+    if hot is not None:
+        hot_fact = hot.select(*[F.col(c).alias("_h_" + c) for c in on], F.col(_SALTS))
         hot_cond = [_equal(F.col(c), F.col("_h_" + c), c in safe) for c in on]
         facts = facts.join(F.broadcast(hot_fact), _and(hot_cond), "left").drop(*["_h_" + c for c in on])
-        hot_member = hot_df.select(*[F.col(c).alias("_h_" + c) for c in on], F.col(_SALTS))
+        hot_member = hot_fact
         member_cond = [_equal(F.col(_MEMBER_PREFIX + c), F.col("_h_" + c), c in safe) for c in on]
         renamed = renamed.join(F.broadcast(hot_member), _and(member_cond), "left").drop(*["_h_" + c for c in on])
     else:

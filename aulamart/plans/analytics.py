@@ -1,7 +1,7 @@
 """Analyses over the star schema: platform use by year, subsystem, geography and more.
 
-Every analysis builds the mart from RAW exactly as the rebuild does and reads it the
-way a mart user would: each fact row takes dimension attributes through its keys
+Every analysis takes a published mart (see ``load_mart``) or a folder of tables, from whose
+RAW it builds the part of the mart that it uses. It reads either the way a mart user would: each fact row takes dimension attributes through its keys
 (NULL where the key is NULL, so no fact is dropped), sums skip NULLs and are NULL when
 all values are NULL, means skip NULLs, and repeated facts count. Only the dimensions
 an analysis uses are joined.
@@ -9,27 +9,32 @@ an analysis uses are joined.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aulamart.activity import RAW_TABLE
 from aulamart.operators.star import star_query, with_attributes
-from aulamart.plans.mart import build_mart
+from aulamart.plans.mart import Mart, build_mart
 from aulamart.sources.files import read_table
 
 TOP_DEPARTMENTS = 5
 
 
-def _mart(spark: SparkSession, tables_dir: str):
-    return build_mart(read_table(spark, tables_dir, RAW_TABLE))
+def _mart(spark: SparkSession, source: str | Mart, attributes: Sequence[str], keys: Sequence[str] = ()) -> Mart:
+    """A published mart as it is; from a folder of tables, a mart with only what is asked for."""
+    if isinstance(source, Mart):
+        return source
+    return build_mart(read_table(spark, source, RAW_TABLE), attributes=attributes, keys=keys)
 
 
-def use_by_year_subsystem(spark: SparkSession, tables_dir: str) -> DataFrame:
+def use_by_year_subsystem(spark: SparkSession, source: str | Mart) -> DataFrame:
     """Platform use by school year and subsystem: facts, CREA days, mean Matific episodes."""
-    mart = _mart(spark, tables_dir)
     group = ["anio_lectivo", "subsistema"]
+    mart = _mart(spark, source, group)
     return star_query(
-        mart.facts_for(group),
+        mart.wide,
         mart.dims,
         mart.star,
         group,
@@ -51,11 +56,11 @@ GROUP BY t.anio_lectivo, c.subsistema
 """
 
 
-def use_by_department_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+def use_by_department_zone(spark: SparkSession, source: str | Mart) -> DataFrame:
     """CREA, Matific and library use by department and zone for each school year."""
-    mart = _mart(spark, tables_dir)
+    mart = _mart(spark, source, ["anio_lectivo", "departamento", "zona"])
     return star_query(
-        mart.facts_for(["anio_lectivo", "departamento", "zona"]),
+        mart.wide,
         mart.dims,
         mart.star,
         ["anio_lectivo", "departamento", "zona"],
@@ -79,11 +84,11 @@ GROUP BY t.anio_lectivo, g.departamento, g.zona
 """
 
 
-def use_by_context_quintile(spark: SparkSession, tables_dir: str) -> DataFrame:
+def use_by_context_quintile(spark: SparkSession, source: str | Mart) -> DataFrame:
     """Primary-school (DGEIP) platform use by vulnerability quintile and school year."""
-    mart = _mart(spark, tables_dir)
+    mart = _mart(spark, source, ["anio_lectivo", "contexto", "subsistema"])
     return star_query(
-        mart.facts_for(["anio_lectivo", "contexto", "subsistema"]),
+        mart.wide,
         mart.dims,
         mart.star,
         ["anio_lectivo", "contexto"],
@@ -110,11 +115,11 @@ GROUP BY t.anio_lectivo, c.contexto
 """
 
 
-def use_by_grade(spark: SparkSession, tables_dir: str) -> DataFrame:
+def use_by_grade(spark: SparkSession, source: str | Mart) -> DataFrame:
     """CREA activity by subsystem, cycle and grade across all years."""
-    mart = _mart(spark, tables_dir)
+    mart = _mart(spark, source, ["subsistema", "ciclo", "grado"])
     return star_query(
-        mart.facts_for(["subsistema", "ciclo", "grado"]),
+        mart.wide,
         mart.dims,
         mart.star,
         ["subsistema", "ciclo", "grado"],
@@ -138,11 +143,11 @@ GROUP BY c.subsistema, c.ciclo, c.grado
 """
 
 
-def use_by_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
+def use_by_sex(spark: SparkSession, source: str | Mart) -> DataFrame:
     """Platform use by the recorded sex of each fact's student member and school year."""
-    mart = _mart(spark, tables_dir)
+    mart = _mart(spark, source, ["anio_lectivo", "sexo"])
     return star_query(
-        mart.facts_for(["anio_lectivo", "sexo"]),
+        mart.wide,
         mart.dims,
         mart.star,
         ["anio_lectivo", "sexo"],
@@ -166,21 +171,16 @@ GROUP BY t.anio_lectivo, e.sexo
 """
 
 
-def platform_reach_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+def platform_reach_by_year(spark: SparkSession, source: str | Mart) -> DataFrame:
     """Distinct students per year and subsystem, and how many used each platform at least one day."""
-    mart = _mart(spark, tables_dir)
-    student = F.col("sk_estudiante")
-    return star_query(
-        mart.facts_for(["anio_lectivo", "subsistema"], keys=["sk_estudiante"]),
-        mart.dims,
-        mart.star,
-        ["anio_lectivo", "subsistema"],
-        [
-            F.count_distinct(student).alias("n_students"),
-            F.count_distinct(F.when(F.col("crea_dias_ingreso") > 0, student)).alias("crea_users"),
-            F.count_distinct(F.when(F.col("matific_dias_ingreso") > 0, student)).alias("matific_users"),
-            F.count_distinct(F.when(F.col("biblioteca_dias_ingreso") > 0, student)).alias("biblioteca_users"),
-        ],
+    group = ["anio_lectivo", "subsistema"]
+    mart = _mart(spark, source, group, keys=["sk_estudiante"])
+    platforms = ["crea", "matific", "biblioteca"]
+    used = [F.max(F.col(f"{p}_dias_ingreso") > 0).alias(p) for p in platforms]
+    students = star_query(mart.wide, mart.dims, mart.star, [*group, "sk_estudiante"], used)
+    known = F.col("sk_estudiante").isNotNull()
+    return students.groupBy(*group).agg(
+        F.count("sk_estudiante").alias("n_students"), *[F.count_if(known & F.col(p)).alias(f"{p}_users") for p in platforms]
     )
 
 
@@ -197,10 +197,10 @@ GROUP BY t.anio_lectivo, c.subsistema
 """
 
 
-def rollup_year_subsystem_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rollup_year_subsystem_cycle(spark: SparkSession, source: str | Mart) -> DataFrame:
     """CREA days by year, subsystem and cycle with subtotals at each level and a grand total."""
-    mart = _mart(spark, tables_dir)
-    rows = with_attributes(mart.facts_for(["anio_lectivo", "subsistema", "ciclo"]), mart.dims, mart.star, ["anio_lectivo", "subsistema", "ciclo"])
+    mart = _mart(spark, source, ["anio_lectivo", "subsistema", "ciclo"])
+    rows = with_attributes(mart.wide, mart.dims, mart.star, ["anio_lectivo", "subsistema", "ciclo"])
     rolled = rows.rollup("anio_lectivo", "subsistema", "ciclo").agg(
         F.grouping_id().alias("_gid"),
         F.count(F.lit(1)).alias("n_rows"),
@@ -221,10 +221,10 @@ GROUP BY ROLLUP (t.anio_lectivo, c.subsistema, c.ciclo)
 """
 
 
-def cube_department_zone_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cube_department_zone_year(spark: SparkSession, source: str | Mart) -> DataFrame:
     """Facts and Matific episodes over every subset of department, zone and year."""
-    mart = _mart(spark, tables_dir)
-    rows = with_attributes(mart.facts_for(["departamento", "zona", "anio_lectivo"]), mart.dims, mart.star, ["departamento", "zona", "anio_lectivo"])
+    mart = _mart(spark, source, ["departamento", "zona", "anio_lectivo"])
+    rows = with_attributes(mart.wide, mart.dims, mart.star, ["departamento", "zona", "anio_lectivo"])
     cubed = rows.cube("departamento", "zona", "anio_lectivo").agg(
         F.grouping_id().cast("int").alias("mask"),
         F.count(F.lit(1)).alias("n_rows"),
@@ -243,10 +243,10 @@ GROUP BY CUBE (g.departamento, g.zona, t.anio_lectivo)
 """
 
 
-def top_departments_by_crea_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_departments_by_crea_days(spark: SparkSession, source: str | Mart) -> DataFrame:
     """For each school year, the five departments with the most CREA days."""
-    mart = _mart(spark, tables_dir)
-    facts = mart.facts_for(["anio_lectivo", "departamento"], keys=["sk_geografica", "sk_tiempo"]).where(F.col("sk_geografica").isNotNull() & F.col("sk_tiempo").isNotNull())
+    mart = _mart(spark, source, ["anio_lectivo", "departamento"], keys=["sk_geografica", "sk_tiempo"])
+    facts = mart.wide.where(F.col("sk_geografica").isNotNull() & F.col("sk_tiempo").isNotNull())
     totals = star_query(
         facts, mart.dims, mart.star, ["anio_lectivo", "departamento"], [F.sum("crea_dias_ingreso").alias("crea_dias")]
     )
@@ -270,10 +270,10 @@ SELECT anio_lectivo, CAST(rango AS INTEGER) AS rango, departamento, crea_dias FR
 """
 
 
-def platform_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def platform_correlation(spark: SparkSession, source: str | Mart) -> DataFrame:
     """Pearson correlation of CREA and Matific days active per school year and subsystem."""
-    mart = _mart(spark, tables_dir)
-    pairs = mart.facts_for(["anio_lectivo", "subsistema"]).where(F.col("crea_dias_ingreso").isNotNull() & F.col("matific_dias_ingreso").isNotNull())
+    mart = _mart(spark, source, ["anio_lectivo", "subsistema"])
+    pairs = mart.wide.where(F.col("crea_dias_ingreso").isNotNull() & F.col("matific_dias_ingreso").isNotNull())
     stats = star_query(
         pairs,
         mart.dims,
@@ -306,15 +306,15 @@ GROUP BY t.anio_lectivo, c.subsistema
 """
 
 
-def primary_use_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+def primary_use_by_department(spark: SparkSession, source: str | Mart) -> DataFrame:
     """A star query with a filter: primary-cycle CREA and library use by year and department.
 
     The filter names a context attribute and the grouping names time and geography,
     so exactly those three dimensions are joined; the student dimension is not.
     """
-    mart = _mart(spark, tables_dir)
+    mart = _mart(spark, source, ["anio_lectivo", "departamento", "ciclo"])
     return star_query(
-        mart.facts_for(["anio_lectivo", "departamento", "ciclo"]),
+        mart.wide,
         mart.dims,
         mart.star,
         ["anio_lectivo", "departamento"],

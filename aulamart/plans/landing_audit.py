@@ -47,7 +47,7 @@ def landing_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if((F.col("linea") > 1) & (body == "")).alias("n_blank"),
         F.bool_and(F.col("texto").endswith("\r")).alias("crlf"),
-        F.bool_or((F.col("linea") == 1) & F.col("texto").startswith("﻿")).alias("bom"),
+        F.bool_or((F.col("linea") == 1) & F.col("texto").startswith("\ufeff")).alias("bom"),
     )
     out = _files(spark, tables_dir).select("archivo_id", "comprimido").join(per_file, "archivo_id", "left")
     n_lines = F.coalesce("n_lines", F.lit(0)).cast("bigint")
@@ -106,7 +106,9 @@ def content_signatures(lines: DataFrame) -> DataFrame:
 def redeliveries(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Files whose content equals an earlier arrival: ``(archivo_id, original_id, n_lines)``."""
     signature = ["n_lines", "n_chars", "h1", "h2"]
-    signed = content_signatures(lines).join(files.select("archivo_id", "llegada"), "archivo_id")
+    # Files without any line have equal content too.
+    signed = files.select("archivo_id", "llegada").join(content_signatures(lines), "archivo_id", "left")
+    signed = signed.withColumns({c: F.coalesce(c, F.lit(0)) for c in signature})
     first = Window.partitionBy(*signature).orderBy("llegada", "archivo_id")
     candidates = signed.withColumn("original_id", F.first("archivo_id").over(first)).where(
         F.col("archivo_id") != F.col("original_id")
@@ -114,7 +116,8 @@ def redeliveries(files: DataFrame, lines: DataFrame) -> DataFrame:
     # Confirm each candidate line by line against its group's first arrival.
     pairs = candidates.select("archivo_id", "original_id", "n_lines")
     copy_lines = lines.join(pairs.select("archivo_id", "original_id"), "archivo_id")
-    original_lines = lines.select(
+    originals = pairs.select(F.col("original_id").alias("archivo_id")).distinct()
+    original_lines = lines.join(originals, "archivo_id", "left_semi").select(
         F.col("archivo_id").alias("original_id"), "linea", F.col("texto").alias("_orig_texto")
     )
     matched = (
@@ -123,7 +126,8 @@ def redeliveries(files: DataFrame, lines: DataFrame) -> DataFrame:
         .groupBy("archivo_id")
         .agg(F.count(F.lit(1)).alias("_matched"))
     )
-    return pairs.join(matched, "archivo_id").where(F.col("_matched") == F.col("n_lines")).drop("_matched")
+    equal = F.coalesce("_matched", F.lit(0)) == F.col("n_lines")
+    return pairs.join(matched, "archivo_id", "left").where(equal).drop("_matched")
 
 
 def duplicate_file_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:

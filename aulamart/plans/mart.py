@@ -8,6 +8,7 @@ them together, so a failed rebuild leaves the previous mart readable.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from aulamart.activity import ACTIVITY, MART_TABLES, RAW_TABLE
 from aulamart.functions.casts import typed_staging
 from aulamart.model import ALL_CORRECTIONS, FactOptions, Star
 from aulamart.operators.dimension import BuiltDimension, build_dimensions
-from aulamart.operators.fact import build_fact, lookup_dimension
+from aulamart.operators.fact import build_fact, lookup_dimension, lookup_is_unique
 from aulamart.session import run_token, scratch_path
 from aulamart.sources import tables
 from aulamart.sources.files import read_table
@@ -26,40 +27,54 @@ from aulamart.sources.files import read_table
 
 @dataclass(frozen=True)
 class Mart:
-    """Built dimensions (with measured sizes) and the lazily composed fact.
+    """Dimensions with measured sizes, and the fact.
 
-    ``wide`` is the fact with every dimension attribute of its members carried along;
+    ``wide`` is the fact, with the attributes of its members where it was just built from RAW;
     ``fact`` is its projection to keys and measures, as stored.
     """
 
     dims: dict[str, BuiltDimension]
     wide: DataFrame
     star: Star = ACTIVITY
-    staging: DataFrame | None = None
-    options: FactOptions = FactOptions()
 
     @property
     def fact(self) -> DataFrame:
         return self.wide.select(*self.star.fact_columns)
 
-    def facts_for(self, attributes=(), keys=()) -> DataFrame:
-        """The wide fact limited to the dimensions owning ``attributes`` or ``keys``.
-
-        Unique lookups of the other dimensions are skipped; the rows are the same.
-        """
-        tables = {self.star.owner_of(a).table for a in attributes}
-        tables |= {d.table for d in self.star.dimensions if d.key in keys}
-        return build_fact(self.staging, self.dims, self.star, self.options, wide=True, tables=tables)
-
     def dimension(self, table: str) -> DataFrame:
         return self.dims[table].frame
 
 
-def build_mart(raw: DataFrame, options: FactOptions = FactOptions(), star: Star = ACTIVITY) -> Mart:
-    """Dimensions and fact of ``raw`` under the given lookup rules."""
+def build_mart(
+    raw: DataFrame,
+    options: FactOptions = FactOptions(),
+    star: Star = ACTIVITY,
+    attributes: Collection[str] | None = None,
+    keys: Collection[str] = (),
+) -> Mart:
+    """Dimensions and fact of ``raw`` under the given lookup rules.
+
+    With ``attributes``, the mart has only the dimensions that own them or ``keys``, and those
+    whose lookup repeats facts. The rows of the fact stay the same. A dimension that grows with
+    the data is then numbered only if its key is among ``keys``.
+    """
     staging = typed_staging(raw)
-    dims = build_dimensions(staging, star.dimensions)
-    return Mart(dims, build_fact(staging, dims, star, options, wide=True), star, staging, options)
+    if attributes is None:
+        dims = build_dimensions(staging, star.dimensions)
+        return Mart(dims, build_fact(staging, dims, star, options, wide=True), star)
+    keyed = {d.table for d in star.dimensions if d.key in keys}
+    shown = keyed | {star.owner_of(a).table for a in attributes}
+    used = [d for d in star.dimensions if d.table in shown or not lookup_is_unique(d, options)]
+    dims = build_dimensions(staging, used, unnumbered={d.table for d in used if d.large} - keyed)
+    return Mart(dims, build_fact(staging, dims, star, options, wide=True, tables=shown), star)
+
+
+def load_mart(spark: SparkSession, store: tables.Store, star: Star = ACTIVITY) -> Mart:
+    """The mart of the last complete rebuild, all five tables from one run. RAW is not read."""
+    locations = tables.latest_run(spark, store, [star.fact_table, *star.dimension_order])
+    frames = {name: spark.read.parquet(location) for name, location in locations.items()}
+    dims = {d.table: BuiltDimension(d, frames[d.table], frames[d.table].count()) for d in star.dimensions}
+    return Mart(dims, frames[star.fact_table], star)
 
 
 def scratch_store(spark: SparkSession, label: str) -> tables.Store:
@@ -230,7 +245,7 @@ def fact_null_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fact_inflation_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RAW against fact: row counts and CREA-days sums, exposing the student-lookup inflation."""
     raw = _raw(spark, tables_dir)
-    fact = build_mart(raw).facts_for()
+    fact = build_mart(raw, attributes=()).wide
     raw_side = typed_staging(raw).agg(
         F.count(F.lit(1)).alias("raw_rows"), F.sum("crea_dias_ingreso").alias("raw_crea_dias")
     )
@@ -240,64 +255,57 @@ def fact_inflation_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def referential_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per dimension: member count, key range, distinct keys and dangling fact keys."""
-    mart = build_mart(_raw(spark, tables_dir))
-    parts = []
-    for table in ("dim_tiempo", "dim_geografica", "dim_contexto", "dim_estudiante"):
-        built = mart.dims[table]
-        key = built.spec.key
-        members = built.frame.select(F.col(key).alias("_sk"))
-        stats = members.agg(
-            F.count(F.lit(1)).alias("n_members"),
-            F.min("_sk").alias("min_sk"),
-            F.max("_sk").alias("max_sk"),
-            F.count_distinct("_sk").alias("n_distinct_sk"),
-        )
-        # Count fact rows per key first (partial aggregation absorbs hot keys), then anti-join.
-        fact_keys = (
-            mart.fact.select(F.col(key).alias("_sk"))
-            .where(F.col("_sk").isNotNull())
-            .groupBy("_sk")
-            .agg(F.count(F.lit(1)).alias("_n"))
-        )
-        dangling = fact_keys.join(members, "_sk", "left_anti").agg(
-            F.coalesce(F.sum("_n"), F.lit(0)).alias("n_dangling")
+def key_use(mart: Mart) -> DataFrame:
+    """Each key of a dimension or of the facts: table_name, sk, member, n_members and n_facts.
+
+    ``member`` holds the attributes as text. The fact is read once for all dimensions.
+    """
+    keys = [F.struct(F.lit(t).alias("table_name"), F.col(d.spec.key).alias("sk")) for t, d in mart.dims.items()]
+    used = mart.fact.select(F.inline(F.array(*keys))).where("sk IS NOT NULL")
+    both = used.selectExpr("table_name", "sk", "CAST(NULL AS STRING) AS member", "0 AS n_members", "1 AS n_facts")
+    for table, built in mart.dims.items():
+        texts = [F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in built.spec.attributes]
+        members = built.frame.select(
+            F.lit(table).alias("table_name"),
+            F.col(built.spec.key).alias("sk"),
+            F.concat_ws("|", *texts).alias("member"),
+            F.lit(1).alias("n_members"),
+            F.lit(0).alias("n_facts"),
         )
-        parts.append(stats.crossJoin(dangling).select(F.lit(table).alias("table_name"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
-        "table_name",
-        *[F.col(c).cast("bigint").alias(c) for c in ("n_members", "min_sk", "max_sk", "n_distinct_sk", "n_dangling")],
+        both = both.unionByName(members)
+    sums = [F.sum(c).alias(c) for c in ("n_members", "n_facts")]
+    return both.groupBy("table_name", "sk").agg(F.max("member").alias("member"), *sums)
+
+
+def check_references(mart: Mart) -> DataFrame:
+    """Per dimension: member count, key range, distinct keys, and facts whose key has no member."""
+    known = F.col("n_members") > 0
+    found = key_use(mart).groupBy("table_name").agg(
+        F.sum("n_members").alias("n_members"),
+        F.min(F.when(known, F.col("sk"))).alias("min_sk"),
+        F.max(F.when(known, F.col("sk"))).alias("max_sk"),
+        F.count_if(known).alias("n_distinct_sk"),
+        F.sum(F.when(~known, F.col("n_facts"))).alias("n_dangling"),
     )
+    names = mart.wide.sparkSession.createDataFrame([(t,) for t in mart.dims], "table_name string")
+    return names.join(found, "table_name", "left").na.fill(0, ["n_members", "n_distinct_sk", "n_dangling"])
 
 
-def _member_text(columns: list[str]):
-    return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in columns])
+def orphan_members(mart: Mart) -> DataFrame:
+    """Dimension members no fact row points to, with their attributes as text."""
+    return key_use(mart).where("n_members > 0 AND n_facts = 0").select("table_name", "sk", "member")
+
+
+def referential_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The references of a mart that is published and then read back from its tables."""
+    store = scratch_store(spark, "references")
+    rebuild_mart(spark, store, _raw(spark, tables_dir))
+    return check_references(load_mart(spark, store))
 
 
 def orphan_dimension_members(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dimension members no fact row points to, with their attributes as text."""
-    mart = build_mart(_raw(spark, tables_dir))
-    parts = []
-    for table in ("dim_tiempo", "dim_geografica", "dim_contexto", "dim_estudiante"):
-        built = mart.dims[table]
-        key = built.spec.key
-        used = mart.fact.select(F.col(key)).where(F.col(key).isNotNull()).distinct()
-        orphans = built.frame.join(used, key, "left_anti")
-        parts.append(
-            orphans.select(
-                F.lit(table).alias("table_name"),
-                F.col(key).alias("sk"),
-                _member_text(list(built.spec.attributes)).alias("member"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Dimension members of the given RAW that no fact row points to."""
+    return orphan_members(build_mart(_raw(spark, tables_dir)))
 
 
 def activity_at_stated_grain(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,17 +14,19 @@ Mart tables are never overwritten in place: if a write fails midway under
 table of the batch into a new run folder, then appends one commit file naming them;
 the commit file appears whole when Spark's output committer finishes the job, so a
 reader resolving names through the commit log sees either all tables of the batch or
-none. Each name is then repointed with a view over its committed folder. Old runs
-stay readable, so a reader that needs one consistent mart pins one run.
+none. Each name is then repointed with a view over its committed folder, one after
+another; a reader that needs one consistent mart takes all locations from
+:func:`latest_run`. Old runs stay readable.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -152,22 +154,33 @@ def publish(
     return run
 
 
-def committed_locations(spark: SparkSession, store: Store) -> dict[str, str]:
-    """The latest committed location of every mart table."""
+def _commits(spark: SparkSession, store: Store) -> DataFrame:
+    """The commit log; empty before the first commit."""
+    schema = "run string, committed string, table_name string, location string"
     try:
-        log = spark.read.schema("run string, committed string, table_name string, location string").json(
-            store.commits_location
-        )
-        rows = log.collect()
-    except Exception as err:  # no commit yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return {}
-        raise
-    latest: dict[str, tuple[str, str]] = {}
-    for r in rows:
-        if r["table_name"] not in latest or r["run"] > latest[r["table_name"]][0]:
-            latest[r["table_name"]] = (r["run"], r["location"])
-    return {name: loc for name, (_, loc) in latest.items()}
+        return spark.read.schema(schema).json(store.commits_location)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def committed_locations(spark: SparkSession, store: Store) -> dict[str, str]:
+    """The location of every mart table as committed last."""
+    last = F.max(F.struct("committed", "run", "location"))["location"].alias("location")
+    return dict(_commits(spark, store).groupBy("table_name").agg(last).collect())
+
+
+def latest_run(spark: SparkSession, store: Store, names: Collection[str]) -> dict[str, str]:
+    """The locations of these tables in the last committed run that holds all of them."""
+    runs = _commits(spark, store).where(F.col("table_name").isin(*names)).groupBy("run").agg(
+        F.max("committed").alias("committed"),
+        F.map_from_entries(F.collect_list(F.struct("table_name", "location"))).alias("locations"),
+    )
+    last = runs.where(F.size("locations") == len(names)).orderBy(F.desc("committed"), F.desc("run")).first()
+    if last is None:
+        raise LookupError(f"no published run below {store.root} holds {', '.join(names)}")
+    return last["locations"]
 
 
 def _point_views(spark: SparkSession, store: Store, locations: Mapping[str, str]) -> None:

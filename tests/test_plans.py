@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from aulamart.activity import ACTIVITY, DIM_STUDENT, RAW_COLUMNS
 from aulamart.functions.casts import typed_staging
 from aulamart.operators.dimension import build_dimension
 from aulamart.operators.star import star_query
-from aulamart.plans import staging, usage
+from aulamart.plans import analytics, mart, staging, usage
 from aulamart.plans.mart import build_mart
 from aulamart.sources.files import read_table
 
@@ -34,10 +35,10 @@ def test_student_numbering_has_no_single_partition_exchange(spark, sf0001):
 
 
 def test_star_query_joins_only_the_dimensions_it_uses(spark, sf0001, scratch):
-    mart = build_mart(_raw(spark, sf0001))
-    mart.fact.write.parquet(f"{scratch}/fact")
+    built = build_mart(_raw(spark, sf0001))
+    built.fact.write.parquet(f"{scratch}/fact")
     stored = spark.read.parquet(f"{scratch}/fact")
-    out = star_query(stored, mart.dims, ACTIVITY, ["anio_lectivo", "subsistema"], [F.count(F.lit(1)).alias("n")])
+    out = star_query(stored, built.dims, ACTIVITY, ["anio_lectivo", "subsistema"], [F.count(F.lit(1)).alias("n")])
     plan = _plan(out)
     assert plan.count("BroadcastHashJoin") == 2
     assert "SortMergeJoin" not in plan
@@ -53,3 +54,35 @@ def test_top_students_are_limited_per_task_before_the_shuffle(spark, sf0001):
     df = usage.student_rank_within_grade(spark, sf0001)
     df.collect()
     assert "WindowGroupLimit" in _plan(df)
+
+
+@pytest.mark.parametrize(
+    "analysis",
+    [
+        analytics.use_by_year_subsystem,
+        analytics.use_by_department_zone,
+        analytics.use_by_context_quintile,
+        analytics.use_by_grade,
+        analytics.use_by_sex,
+        analytics.rollup_year_subsystem_cycle,
+        analytics.cube_department_zone_year,
+        analytics.top_departments_by_crea_days,
+        analytics.platform_correlation,
+        analytics.primary_use_by_department,
+        mart.fact_inflation_audit,
+    ],
+)
+def test_analyses_number_no_students(spark, sf0001, monkeypatch, analysis):
+    def refuse(*_):
+        raise AssertionError("students were numbered")
+
+    monkeypatch.setattr("aulamart.operators.dimension.range_keys", refuse)
+    assert "sk_estudiante" not in _plan(analysis(spark, sf0001))
+
+
+def test_orphans_take_one_pass_over_raw(spark, sf0001):
+    assert _plan(mart.orphan_dimension_members(spark, sf0001)).count("FileScan parquet") == 1
+
+
+def test_reach_does_not_multiply_facts(spark, sf0001):
+    assert "Expand" not in _plan(analytics.platform_reach_by_year(spark, sf0001))

@@ -14,10 +14,10 @@ from tests.edge import sorted_rows
 @pytest.fixture()
 def forced_shuffle(spark):
     spark.conf.set("aulamart.broadcast.maxRows", "0")
-    spark.conf.set("aulamart.skew.hotRows", "50")
+    spark.conf.set("aulamart.skew.shares", "15")
     yield
     spark.conf.unset("aulamart.broadcast.maxRows")
-    spark.conf.unset("aulamart.skew.hotRows")
+    spark.conf.unset("aulamart.skew.shares")
 
 
 def _facts(spark):
@@ -35,7 +35,7 @@ def _members(spark):
 def test_salted_lookup_equals_broadcast(spark, forced_shuffle, null_safe):
     facts, members = _facts(spark), _members(spark)
     hot = find_hot_keys(facts, ["k"], include_null=null_safe)
-    assert ("hot",) in {r[:1] for r in hot.rows}
+    assert "hot" in {r["k"] for r in hot.collect()}
     salted = left_lookup(facts, members, "sk", ["k"], null_safe=null_safe, member_rows=None, hot=hot)
     plain = left_lookup(facts, members, "sk", ["k"], null_safe=null_safe, member_rows=0)
     assert sorted_rows(salted) == sorted_rows(plain)
@@ -47,10 +47,20 @@ def test_mart_is_the_same_on_the_shuffle_path(spark, sf0001, options):
     raw = spark.read.parquet(f"{sf0001}/actividad_estudiantes.parquet").select(*RAW_COLUMNS)
     expected = sorted_rows(build_mart(raw, options).fact)
     spark.conf.set("aulamart.broadcast.maxRows", "0")
-    spark.conf.set("aulamart.skew.hotRows", "100")
+    spark.conf.set("aulamart.skew.shares", "30")
     try:
         got = sorted_rows(build_mart(raw, options).fact)
     finally:
         spark.conf.unset("aulamart.broadcast.maxRows")
-        spark.conf.unset("aulamart.skew.hotRows")
+        spark.conf.unset("aulamart.skew.shares")
     assert got == expected
+
+
+def test_every_hot_key_is_split(spark, forced_shuffle):
+    spark.conf.set("aulamart.skew.shares", "1500")
+    facts = spark.range(3000).selectExpr("CAST(id % 1500 AS STRING) AS k", "id AS v")
+    members = spark.range(1500).selectExpr("CAST(id AS STRING) AS k", "id AS sk")
+    hot = find_hot_keys(facts, ["k"], include_null=False)
+    assert hot.count() == 1500
+    found = left_lookup(facts, members, "sk", ["k"], hot=hot)
+    assert found.count() == 3000 and found.where("sk <> v % 1500 OR sk IS NULL").isEmpty()
