@@ -145,3 +145,14 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
     shared = documents.sparkSession.sparkContext.broadcast(filters)
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
     return documents.mapInArrow(partial(_identified, shared=shared), f"{types}, lang_pred string, score double")
+
+
+def least_scores(labelled: DataFrame, filters: LanguageFilters) -> DataFrame:
+    """The score below which a text is not in a language (language, least_score): half the labelled texts' median.
+
+    Related languages share up to about a third of their n-grams, and texts full of numbers,
+    addresses and codes still have more than half of the usual score.
+    """
+    labelled = labelled.where("lang IS NOT NULL").select("text", F.col("lang").alias("language"))
+    scored = identify_languages(labelled, filters)
+    return scored.groupBy("language").agg((F.percentile_approx("score", 0.5) / 2).alias("least_score"))

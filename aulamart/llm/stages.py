@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aulamart.llm.language_id import UNDETERMINED, fit_language_filters, identify_languages
+from aulamart.llm.language_id import UNDETERMINED, fit_language_filters, identify_languages, least_scores
 from aulamart.llm.queries import tokenizer_file
 from aulamart.llm.retrieval_packing import pack_documents
 from aulamart.llm.shingle_join import join_shingles
@@ -17,9 +17,12 @@ from aulamart.llm.toxicity import fit_severity, grade_toxicity
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with text in a known language; those without any letter or known n-gram go."""
-    found = identify_languages(docs, fit_language_filters(docs))
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") > 0)).select(*docs.columns)
+    """Documents with text in a known language; those without letters or like no labelled text go."""
+    filters = fit_language_filters(docs)
+    found = identify_languages(docs, filters).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") > 0))
+    least = F.broadcast(least_scores(docs, filters))
+    like_labelled = (found["lang_pred"] == least["language"]) & (found["score"] >= least["least_score"])
+    return found.join(least, like_labelled, "left_semi").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
