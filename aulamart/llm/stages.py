@@ -14,6 +14,7 @@ from aulamart.llm.retrieval_packing import pack_documents
 from aulamart.llm.shingle_join import join_shingles
 from aulamart.llm.source_mixing import plan_mix, take_documents
 from aulamart.llm.toxicity import fit_severity, grade_toxicity
+from aulamart.session import scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,10 +33,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group that shares its 5-word shingles."""
-    groups = join_shingles(docs, width=5, percent=80)
-    others = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group that shares its 5-word shingles: the one with the smallest id.
+
+    Rows are told apart by id and text together, so an id with two texts loses only the copy.
+    """
+    row = F.xxhash64("doc_id", "text")
+    found = join_shingles(docs.select(row.alias("doc_id"), "text"), width=5, percent=80).where("n_shingles > 0")
+    found = found.groupBy(F.col("doc_id").alias("row"), F.col("component_id").alias("component")).count()
+    found.write.parquet(folder := scratch_path(spark, "near-duplicates"))
+    found = spark.read.parquet(folder)
+    ids = docs.select(row.alias("row"), F.col("doc_id").alias("id")).distinct()
+    # Rows without an id come last.
+    order = F.struct(F.col("id").isNull(), "id", "row")
+    kept = found.join(ids, "row").groupBy("component").agg(F.min(order)["row"].alias("kept"))
+    others = found.join(kept, "component").where("row <> kept").select("row")
+    left = docs.join(others, row == others["row"], "left_anti")
+    repeated = found.where("count > 1").select("row")
+    if repeated.isEmpty():
+        return left
+    once = left.join(repeated, row == repeated["row"], "left_semi").dropDuplicates(["doc_id", "text"])
+    return left.join(repeated, row == repeated["row"], "left_anti").union(once)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -27,3 +27,26 @@ def test_texts_in_unlearned_languages_go(spark):
     kept = stages.keep_known_languages(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == [row[0] for row in [*known, *unlabelled]]
+
+
+def test_one_row_of_each_group_stays(spark):
+    draw = random.Random(8)
+    make = lambda: " ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(40))
+    first, second, third, fourth = (make() for _ in range(4))
+    rows = [
+        (1, first, "aa"),
+        (2, first, "aa"),
+        (2, second, "aa"),  # the id of a copy, with a text that nothing else has
+        (3, third, "aa"),
+        (3, third, "aa"),
+        (None, third, "aa"),
+        (4, f"{third} end", "aa"),
+        (None, fourth, "aa"),
+        (5, "", "aa"),
+        (5, None, "aa"),
+    ]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    kept = stages.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    expected = [(1, first), (2, second), (3, third), (None, fourth), (5, ""), (5, None)]
+    assert sorted(map(str, expected)) == sorted(str((r["doc_id"], r["text"])) for r in kept.collect())
