@@ -125,14 +125,21 @@ def _sets(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
 
 
 def _signatures(batches: Iterable[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """The index keys of each set, in its own band and in the next, where it can be the smaller one."""
-    limits = band_limits(percent)
+    """The index keys of each set, in its own band and in the next, where it can be the smaller one.
+
+    A set that returns within the batches has its keys once, so copies do not pile up under them.
+    """
+    limits, seen = band_limits(percent), set()
     for batch in batches:
         for start, stop in text_slices(batch["text"]):
             rows, hashes = split_keys(shingle_keys(batch["text"][start:stop], width))
             sizes = np.bincount(rows, minlength=stop - start)
             digests = _digests(rows, hashes, stop - start)
-            bands = np.where(sizes > 0, np.searchsorted(limits, sizes, "right") - 1, -1)
+            distinct, place = np.unique(digests, return_index=True)
+            new = np.zeros(stop - start, bool)
+            new[place] = [digest not in seen for digest in distinct.tolist()]
+            seen.update(distinct.tolist())
+            bands = np.where((sizes > 0) & new, np.searchsorted(limits, sizes, "right") - 1, -1)
             for band in np.unique(bands[bands >= 0]):
                 member = bands == band
                 position, chosen = np.cumsum(member) - 1, member[rows]

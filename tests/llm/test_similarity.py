@@ -5,11 +5,12 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from aulamart.llm.components import connected_components
 from aulamart.llm.embedding_dedup import link_vectors
-from aulamart.llm.shingle_join import allocate, join_shingles
+from aulamart.llm.shingle_join import _signatures, allocate, join_shingles
 from tests.llm.conftest import texts
 
 
@@ -109,3 +110,13 @@ def test_vectors_link_as_all_pairs_do(spark):
     assert np.mean([found[k]["component_id"] == reached[k] for k in found]) > 0.9
     assert all(found[k]["kept"] == (found[k]["component_id"] == k) for k in found)
     assert link_vectors(frame.limit(0)).count() == 0
+
+
+def test_copies_are_indexed_once():
+    def keys(column: list[str], batches: int) -> list[tuple]:
+        batch = pa.RecordBatch.from_arrays([pa.array(column)], ["text"])
+        found = _signatures([batch] * batches, width=4, percent=85)
+        return sorted(row for part in found for row in zip(*(c.to_pylist() for c in part.columns), strict=True))
+
+    one, other = texts(3, 2)
+    assert keys([one, one, other, one], 3) == keys([one, other], 1)
