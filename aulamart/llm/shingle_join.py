@@ -243,6 +243,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, holders: DataFrame, width: int
 def join_shingles(documents: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles have 100 * Jaccard >= ``percent``.
 
+    The result is the groups that links form, not the links: pairs already in one group are not
+    compared, so neither a list nor a number of all links comes out.
     Needs doc_id and text; other columns are ignored. Returns one row per input row: doc_id,
     n_shingles, component_id (the smallest doc_id that links reach, itself included). A text
     without words, or null, links with nothing; one with fewer than ``width`` words is a single
