@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from aulamart.llm.embedding_dedup import link_vectors
 from aulamart.llm.language_id import fit_language_filters, identify_languages
 from aulamart.llm.language_model import score_texts
+from aulamart.llm.phrases import mine_phrases
 from aulamart.llm.quality_rules import apply_quality_rules
 from aulamart.llm.retrieval_packing import pack_documents
 from aulamart.llm.shingle_join import join_shingles
 from aulamart.llm.source_mixing import plan_mix, take_documents
 from aulamart.llm.token_files import read_token_index, write_token_files
+from aulamart.llm.top_scores import top_scores
 from aulamart.llm.toxicity import fit_severity, grade_toxicity
+from aulamart.llm.vector_clusters import cluster_vectors
 from aulamart.session import scratch_path
 
 
@@ -88,3 +91,18 @@ def document_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = score_texts(documents, documents.where(_fold(5) != 1))
     counts = ["n_tokens", "n_known", "train_tokens"]
     return scored.select("doc_id", (_fold(5) == 1).alias("held_out"), *counts, "base_score", "score")
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's nearest of 40 centroids after five rounds, with squared distances in steps of 1/256."""
+    return cluster_vectors(_table(spark, tables_dir, "embeddings"), n_clusters=40, rounds=5, dimensions=64, scale=256, seed=2)
+
+
+def bound_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of two to four words of each language whose words are bound most closely."""
+    return mine_phrases(_table(spark, tables_dir, "documents"), least=30, longest=4, top=2000, covered=80)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 highest inner products with other vectors, for each hundredth vec_id."""
+    return top_scores(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10, scale=1024)

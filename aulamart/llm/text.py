@@ -55,13 +55,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets.astype(np.int64) - offsets[0]
 
 
-def find_words(column: pa.Array) -> Words:
+def find_words(column: pa.Array, apart: np.ndarray = IS_SPACE) -> Words:
+    """The words of all texts; ``apart`` tells for each byte whether it lies between words."""
     data, offsets = text_bytes(column)
     text = LOWER[data]
     if not len(text):
         none = np.empty(0, np.int64)
         return Words(text, none, none, np.zeros(len(offsets), np.int64))
-    inside = ~IS_SPACE[text]
+    inside = ~apart[text]
     before, after = np.zeros_like(inside), np.zeros_like(inside)
     before[1:], after[:-1] = inside[:-1], inside[1:]
     before[offsets[:-1][offsets[:-1] < len(text)]] = False
