@@ -30,7 +30,9 @@ ENDS_WORD = ENDS_PIECE | np.isin(np.arange(256), list(b" \t"))
 #: Bytes of text for each hash partition, and counters for each one that the least frequency needs.
 PARTITION_BYTES, SLACK = 1 << 23, 4
 #: A task hands on its summaries when they hold so many counters.
-HELD = 1 << 22
+HELD = 1 << 21
+#: So many bits of a phrase's hash name its counter. Phrases that share one only pass for more frequent.
+KEY_BITS = 48
 #: The most bits of the filter, as a power of two.
 FILTER_BITS = 28
 
@@ -75,14 +77,20 @@ def _from_bytes(data: bytes, dtype) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(dtype).ravel()
 
 
-def _partition_summaries(keys: np.ndarray, counts: np.ndarray, partitions: int) -> pa.RecordBatch:
-    """Sorted counters as one row for each partition of the hashes."""
-    part = ((keys >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)).astype(np.int64)
-    used, first = np.unique(part, return_index=True)
+def _partition_summaries(held: list[tuple[np.ndarray, np.ndarray]], partitions: int) -> pa.RecordBatch:
+    """The counters of a task as two rows for each hash partition: their sum, and the counters."""
+    keys, counts, _ = merge_counters(*map(np.concatenate, zip(*held, strict=True)))
+    part = (keys >> np.uint64(KEY_BITS - 32)) * np.uint64(partitions) >> np.uint64(32)
+    used, first = np.unique(part.astype(np.int64), return_index=True)
     cuts = [slice(*x) for x in zip(first, [*first[1:], len(keys)], strict=True)]
-    columns = [pa.array(used), pa.array([int(counts[c].sum()) for c in cuts], pa.int64())]
-    columns += [pa.array([_by_byte(keys[c]) for c in cuts], pa.binary())]
-    columns += [pa.array([_by_byte(counts[c].astype(np.uint32)) for c in cuts], pa.binary())]
+    masses = [int(counts[c].sum()) for c in cuts]
+    nothing = [None] * len(cuts)
+    columns = [
+        pa.array([*used, *used]),
+        pa.array([*masses, *nothing], pa.int64()),
+        pa.array([*nothing, *(_by_byte(keys[c]) for c in cuts)], pa.binary()),
+        pa.array([*nothing, *(_by_byte(counts[c].astype(np.uint32)) for c in cuts)], pa.binary()),
+    ]
     return pa.RecordBatch.from_arrays(columns, ["part", "mass", "keys", "counts"])
 
 
@@ -92,51 +100,64 @@ def _summaries(batches: Iterable[pa.RecordBatch], partitions: int, longest: int)
     for batch in batches:
         for start, stop in text_slices(batch["text"]):
             _, found = phrase_hashes(batch["text"][start:stop], batch["salt"][start:stop].to_numpy(), longest)
-            keys, counts = np.unique(np.concatenate([keys for keys, _ in found]), return_counts=True)
-            held.append((keys, counts))
-            size += len(keys)
+            keys = np.concatenate([hashes for hashes, _ in found]) >> np.uint64(64 - KEY_BITS)
+            held.append(np.unique(keys, return_counts=True))
+            size += len(held[-1][0])
             if size >= HELD:
-                keys, counts, _ = merge_counters(*map(np.concatenate, zip(*held, strict=True)))
-                yield _partition_summaries(keys, counts, partitions)
+                yield _partition_summaries(held, partitions)
                 held, size = [], 0
     if size:
-        keys, counts, _ = merge_counters(*map(np.concatenate, zip(*held, strict=True)))
-        yield _partition_summaries(keys, counts, partitions)
+        yield _partition_summaries(held, partitions)
 
 
-def _merged(batches: Iterable[pa.RecordBatch], least: int, bits: int) -> Iterator[pa.RecordBatch]:
-    """From summaries in the order of their partitions: the filter's bits for counters that may be frequent."""
-    part, keys, counts, error, waiting, size = None, None, None, 0, [], 0
-
-    def settle(capacity: int) -> None:
-        nonlocal keys, counts, error, waiting, size
-        keys, counts, lowered = merge_counters(*map(np.concatenate, zip(*waiting, strict=True)), capacity)
-        error += lowered
-        waiting, size = [(keys, counts)], 0
-
-    def slice_of_filter() -> pa.RecordBatch:
-        settle(capacity)
-        bit = np.unique(keys[counts + error >= least] >> np.uint64(64 - bits)).astype(np.int64)
+class _Merge:
+    """The merged summary of one hash partition, whose capacity follows from the masses, which come first."""
+
+    def __init__(self, least: int) -> None:
+        self.least, self.mass, self.lowered, self.waiting, self.size = least, 0, 0, [], 0
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        self.waiting.append((keys, counts))
+        self.size += len(keys)
+        if self.size > 2 * max(self.capacity, HELD // 4):
+            self.settle()
+
+    @property
+    def capacity(self) -> int:
+        return SLACK * (self.mass // self.least + 1)
+
+    def settle(self) -> tuple[np.ndarray, np.ndarray]:
+        keys, counts, lowered = merge_counters(*map(np.concatenate, zip(*self.waiting, strict=True)), self.capacity)
+        self.lowered += lowered
+        self.waiting, self.size = [(keys, counts)], len(keys)
+        return keys, counts
+
+    def marks(self, bits: int) -> pa.RecordBatch:
+        """The filter's bits for all keys that may be frequent, from the byte that holds the first of them."""
+        keys, counts = self.settle()
+        bit = (keys[counts + self.lowered >= self.least] >> np.uint64(KEY_BITS - bits)).astype(np.int64)
         start = int(bit[0]) // 8 if len(bit) else 0
         marks = np.zeros((int(bit[-1]) // 8 + 1 - start) * 8 if len(bit) else 0, np.uint8)
         marks[bit - start * 8] = 1
         return pa.RecordBatch.from_arrays([pa.array([start]), pa.array([np.packbits(marks).tobytes()])], ["start", "bits"])
 
+
+def _merged(batches: Iterable[pa.RecordBatch], least: int, bits: int) -> Iterator[pa.RecordBatch]:
+    """The filter's bits of each partition, from summaries in the order of partitions, masses first."""
+    part, merge = None, None
     for batch in batches:
         for row in range(batch.num_rows):
-            own = batch["part"][row].as_py()
-            if own != part:
-                if part is not None:
-                    yield slice_of_filter()
-                part, error, waiting, size = own, 0, [], 0
-                capacity = SLACK * (batch["total"][row].as_py() // least + 1)
-            keys, counts = (batch[c][row].as_buffer() for c in ("keys", "counts"))
-            waiting.append((_from_bytes(keys, np.uint64), _from_bytes(counts, np.uint32).astype(np.int64)))
-            size += len(waiting[-1][0])
-            if size > max(capacity, HELD):
-                settle(capacity)
-    if part is not None:
-        yield slice_of_filter()
+            if batch["part"][row].as_py() != part:
+                if merge:
+                    yield merge.marks(bits)
+                part, merge = batch["part"][row].as_py(), _Merge(least)
+            if batch["mass"][row].is_valid:
+                merge.mass += batch["mass"][row].as_py()
+            else:
+                keys, counts = (batch[c][row].as_buffer() for c in ("keys", "counts"))
+                merge.add(_from_bytes(keys, np.uint64), _from_bytes(counts, np.uint32).astype(np.int64))
+    if merge:
+        yield merge.marks(bits)
 
 
 def _joined(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -190,13 +211,10 @@ def count_phrases(documents: DataFrame, least: int, longest: int) -> DataFrame:
     partitions = 1 + size // PARTITION_BYTES
     # At most one byte of text in 60 starts a phrase that keeps its counter; the filter has 15 bits for it or more.
     bits = min(FILTER_BITS, max(10, (size // 4).bit_length()))
-    texts.mapInArrow(
+    summaries = texts.mapInArrow(
         partial(_summaries, partitions=partitions, longest=longest), "part long, mass long, keys binary, counts binary"
-    ).write.parquet(f"{folder}/summaries")
-    summaries = spark.read.parquet(f"{folder}/summaries")
-    totals = summaries.groupBy("part").agg(F.sum("mass").alias("total"))
-    ordered = summaries.join(totals, "part").select("part", "total", "keys", "counts")
-    ordered = ordered.repartition(partitions, "part").sortWithinPartitions("part")
+    )
+    ordered = summaries.repartition(partitions, "part").sortWithinPartitions("part", F.col("mass").isNull())
     slices = ordered.mapInArrow(partial(_merged, least=least, bits=bits), "start long, bits binary")
     marks = np.zeros((1 << bits) // 8, np.uint8)
     for start, part in zip(*slices.toArrow().to_pydict().values(), strict=True):
