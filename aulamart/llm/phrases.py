@@ -67,14 +67,15 @@ def merge_counters(keys: np.ndarray, counts: np.ndarray, capacity: int | None =
     return keys[counts > lowered], counts[counts > lowered] - lowered, lowered
 
 
-def _by_byte(values: np.ndarray) -> bytes:
-    """Numbers with their first bytes together, then their second ones: sorted ones compress well."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers with their first bytes together, then their second ones, compressed."""
+    return pa.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), "zstd", asbytes=True)
 
 
-def _from_bytes(data: bytes, dtype) -> np.ndarray:
+def _unpacked(data: pa.Buffer, n: int, dtype) -> np.ndarray:
     size = np.dtype(dtype).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(dtype).ravel()
+    planes = np.frombuffer(pa.decompress(data, n * size, "zstd"), np.uint8).reshape(size, n)
+    return np.ascontiguousarray(planes.T).view(dtype).ravel()
 
 
 def _partition_summaries(held: list[tuple[np.ndarray, np.ndarray]], partitions: int) -> pa.RecordBatch:
@@ -88,10 +89,11 @@ def _partition_summaries(held: list[tuple[np.ndarray, np.ndarray]], partitions:
     columns = [
         pa.array([*used, *used]),
         pa.array([*masses, *nothing], pa.int64()),
-        pa.array([*nothing, *(_by_byte(keys[c]) for c in cuts)], pa.binary()),
-        pa.array([*nothing, *(_by_byte(counts[c].astype(np.uint32)) for c in cuts)], pa.binary()),
+        pa.array([*nothing, *(c.stop - c.start for c in cuts)], pa.int64()),
+        pa.array([*nothing, *(_packed(np.diff(keys[c], prepend=np.uint64(0))) for c in cuts)], pa.binary()),
+        pa.array([*nothing, *(_packed(counts[c].astype(np.uint32)) for c in cuts)], pa.binary()),
     ]
-    return pa.RecordBatch.from_arrays(columns, ["part", "mass", "keys", "counts"])
+    return pa.RecordBatch.from_arrays(columns, ["part", "mass", "size", "keys", "counts"])
 
 
 def _summaries(batches: Iterable[pa.RecordBatch], partitions: int, longest: int) -> Iterator[pa.RecordBatch]:
@@ -154,8 +156,9 @@ def _merged(batches: Iterable[pa.RecordBatch], least: int, bits: int) -> Iterato
             if batch["mass"][row].is_valid:
                 merge.mass += batch["mass"][row].as_py()
             else:
-                keys, counts = (batch[c][row].as_buffer() for c in ("keys", "counts"))
-                merge.add(_from_bytes(keys, np.uint64), _from_bytes(counts, np.uint32).astype(np.int64))
+                size = batch["size"][row].as_py()
+                keys = np.cumsum(_unpacked(batch["keys"][row].as_buffer(), size, np.uint64))
+                merge.add(keys, _unpacked(batch["counts"][row].as_buffer(), size, np.uint32).astype(np.int64))
     if merge:
         yield merge.marks(bits)
 
@@ -211,9 +214,8 @@ def count_phrases(documents: DataFrame, least: int, longest: int) -> DataFrame:
     partitions = 1 + size // PARTITION_BYTES
     # At most one byte of text in 60 starts a phrase that keeps its counter; the filter has 15 bits for it or more.
     bits = min(FILTER_BITS, max(10, (size // 4).bit_length()))
-    summaries = texts.mapInArrow(
-        partial(_summaries, partitions=partitions, longest=longest), "part long, mass long, keys binary, counts binary"
-    )
+    summary = "part long, mass long, size long, keys binary, counts binary"
+    summaries = texts.mapInArrow(partial(_summaries, partitions=partitions, longest=longest), summary)
     ordered = summaries.repartition(partitions, "part").sortWithinPartitions("part", F.col("mass").isNull())
     slices = ordered.mapInArrow(partial(_merged, least=least, bits=bits), "start long, bits binary")
     marks = np.zeros((1 << bits) // 8, np.uint8)
