@@ -9,6 +9,8 @@ does not apply", which differs from zero.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,13 +61,15 @@ def strict_measure(column: str) -> Column:
     return _strict(text, measure_value(text), column, plain_number_checked=False).alias(column)
 
 
-def typed_staging(raw: DataFrame) -> DataFrame:
+def typed_staging(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The typed staging view: eight text attributes, integer year, eight float measures.
 
     ``rol`` is dropped and no row is filtered; nothing is recoded or trimmed. The view
-    stays lazy so Catalyst prunes the casts a consumer does not use.
+    stays lazy so Catalyst prunes the casts a consumer does not use. Further columns of
+    ``raw`` named in ``keep`` come first, as they are.
     """
     return raw.select(
+        *keep,
         *[F.col(c) for c in STAGING_TEXT],
         strict_year(YEAR),
         *[strict_measure(m) for m in MEASURES],

@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulamart.activity import RAW_COLUMNS
+from aulamart.functions.casts import strict_year
 from aulamart.plans.landing_audit import redeliveries
 from aulamart.plans.mart import rebuild_mart, scratch_store
 from aulamart.sources import tables
-from aulamart.session import run_token
+from aulamart.session import run_token, scratch_path
 from aulamart.sources.files import read_table, table_path
 from aulamart.sources.landing import parse_landing_lines, split_landing_lines
 
 QUARANTINE_TABLE = "cuarentena_landing"
+UNDATED_TABLE = "landing_sin_anio"
 
 
 def ingest_landing(spark: SparkSession, store: tables.Store, lines: DataFrame) -> int:
@@ -36,8 +38,10 @@ def ingest_with_quarantine(spark: SparkSession, store: tables.Store, lines: Data
     """
     tables.provision(spark, store)
     good, bad = split_landing_lines(lines)
+    # The files of a load name its folder, so a load that is tried again lists its lines once.
+    files = lines.select("archivo_id").distinct().agg(F.sum(F.xxhash64("archivo_id").cast("decimal(38,0)")))
     location = f"{store.root}/raw/{QUARANTINE_TABLE}"
-    bad.write.mode("append").parquet(location)
+    bad.write.mode("overwrite").parquet(f"{location}/files-{files.first()[0]}")
     tables.append_raw(spark, store, good)
     quarantine = tables.register_table(
         spark,
@@ -48,6 +52,28 @@ def ingest_with_quarantine(spark: SparkSession, store: tables.Store, lines: Data
     return tables.raw_rows(spark, store), quarantine
 
 
+def reload_years(spark: SparkSession, store: tables.Store, files: DataFrame, lines: DataFrame) -> None:
+    """Put the landing records in place of all RAW rows of their school years.
+
+    Each delivery counts once. Years compare as integers. RAW rows of other years, or without a year,
+    stay; landing records without a year are published as a table of their own and not loaded. RAW
+    changes only when its new rows are complete, and a second run changes nothing.
+    """
+    tables.provision(spark, store)
+    folder = scratch_path(spark, "reload")
+    parse_landing_lines(first_deliveries(files, lines)).withColumn("_year", strict_year()).write.parquet(folder)
+    records = spark.read.parquet(folder)
+    tables.publish(spark, store, {UNDATED_TABLE: records.where("_year IS NULL").drop("_year")})
+    # One row per school year.
+    years = records.where("_year IS NOT NULL").select("_year").distinct()
+    if years.isEmpty():
+        return
+    old = tables.raw(spark, store).withColumn("_year", strict_year())
+    kept = old.join(F.broadcast(years), "_year", "left_anti")
+    new = records.where("_year IS NOT NULL")
+    tables.replace_raw(spark, store, kept.select(*RAW_COLUMNS).union(new.select(*RAW_COLUMNS)))
+
+
 def reset_and_reload(spark: SparkSession, store: tables.Store, lines: DataFrame) -> DataFrame:
     """Empty RAW, then ingest every landing file; running it twice gives the same RAW."""
     tables.reset_raw(spark, store)

@@ -69,9 +69,14 @@ def build_mart(
     return Mart(dims, build_fact(staging, dims, star, options, wide=True, tables=shown), star)
 
 
-def load_mart(spark: SparkSession, store: tables.Store, star: Star = ACTIVITY) -> Mart:
-    """The mart of the last complete rebuild, all five tables from one run. RAW is not read."""
-    locations = tables.latest_run(spark, store, [star.fact_table, *star.dimension_order])
+def load_mart(
+    spark: SparkSession, store: tables.Store, star: Star = ACTIVITY, locations: dict[str, str] | None = None
+) -> Mart:
+    """The mart of the last complete rebuild, all five tables from one run. RAW is not read.
+
+    With ``locations``, the mart whose tables lie there, published or not.
+    """
+    locations = locations or tables.latest_run(spark, store, [star.fact_table, *star.dimension_order])
     frames = {name: spark.read.parquet(location) for name, location in locations.items()}
     dims = {d.table: BuiltDimension(d, frames[d.table], frames[d.table].count()) for d in star.dimensions}
     return Mart(dims, frames[star.fact_table], star)
@@ -83,23 +88,30 @@ def scratch_store(spark: SparkSession, label: str) -> tables.Store:
     return tables.Store(root=scratch_path(spark, label), raw_db=f"raw_{token}", mart_db=f"mart_{token}")
 
 
-def rebuild_mart(spark: SparkSession, store: tables.Store, raw: DataFrame | None = None) -> DataFrame:
-    """Fully rebuild the four dimensions and the fact from RAW and publish them together.
+def write_mart(spark: SparkSession, store: tables.Store, raw: DataFrame | Mart | None = None) -> tuple[str, dict[str, str], DataFrame]:
+    """Build the mart of RAW, or take a built one, and write its five tables to a new run that nobody sees yet.
 
-    Returns one row per written table with its row count. A non-numeric year or
-    measure fails the job before anything is published.
+    Returns the run, the tables' locations, and one row per table with its row count.
     """
-    if raw is None:
-        raw = tables.raw(spark, store)
-    mart = build_mart(raw)
+    mart = raw if isinstance(raw, Mart) else build_mart(tables.raw(spark, store) if raw is None else raw)
     frames = {t: mart.dimension(t) for t in MART_TABLES if t != ACTIVITY.fact_table}
     frames[ACTIVITY.fact_table] = mart.fact
     run = tables.new_run_id()
     locations = tables.write_run(store, run, frames)
     counts = [(t, mart.dims[t].rows) for t in MART_TABLES if t != ACTIVITY.fact_table]
     counts.append((ACTIVITY.fact_table, spark.read.parquet(locations[ACTIVITY.fact_table]).count()))
+    return run, locations, spark.createDataFrame(counts, "table_name string, n_rows bigint")
+
+
+def rebuild_mart(spark: SparkSession, store: tables.Store, raw: DataFrame | Mart | None = None) -> DataFrame:
+    """Fully rebuild the four dimensions and the fact from RAW and publish them together.
+
+    Returns one row per written table with its row count. A non-numeric year or
+    measure fails the job before anything is published.
+    """
+    run, locations, counts = write_mart(spark, store, raw)
     tables.commit_run(spark, store, run, locations)
-    return spark.createDataFrame(counts, "table_name string, n_rows bigint")
+    return counts
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:

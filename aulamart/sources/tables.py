@@ -3,6 +3,8 @@
 Layout under ``root``::
 
     raw/<raw_table>/                    the append-only all-text RAW table
+    raw/_versions/<run>/                RAW after its rows were replaced
+    raw/_commits/                       one JSON record per replacement
     mart/runs/<run>/<table>/            every published version of a mart table
     mart/_commits/                      one JSON record per table per publish
 
@@ -16,7 +18,7 @@ the commit file appears whole when Spark's output committer finishes the job, so
 reader resolving names through the commit log sees either all tables of the batch or
 none. Each name is then repointed with a view over its committed folder, one after
 another; a reader that needs one consistent mart takes all locations from
-:func:`latest_run`. Old runs stay readable.
+:func:`latest_run`. Old runs stay readable until :func:`remove_runs` deletes them.
 """
 
 from __future__ import annotations
@@ -27,10 +29,13 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aulamart.activity import RAW_COLUMNS, RAW_DDL, RAW_SCHEMA, RAW_TABLE
+from aulamart.sources.files import remove_folder
+
+COMMIT = "run string, committed string, table_name string, location string"
 
 
 @dataclass(frozen=True)
@@ -57,6 +62,10 @@ class Store:
     def commits_location(self) -> str:
         return f"{self.root}/mart/_commits"
 
+    @property
+    def raw_commits_location(self) -> str:
+        return f"{self.root}/raw/_commits"
+
     def run_location(self, run: str, table: str) -> str:
         return f"{self.root}/mart/runs/{run}/{table}"
 
@@ -72,12 +81,42 @@ def provision(spark: SparkSession, store: Store) -> None:
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {store.raw_db}")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {store.mart_db}")
+    if spark.catalog.tableExists(store.raw_name):
+        return
+    # Streamed batches lie in folders of their own below the table's.
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {store.raw_name} ({RAW_DDL}) USING parquet "
-        f"LOCATION '{_quote(store.raw_location)}'"
+        f"OPTIONS (recursiveFileLookup 'true') LOCATION '{_quote(current_raw_location(spark, store))}'"
     )
 
 
+def current_raw_location(spark: SparkSession, store: Store) -> str:
+    """Where RAW's rows lie: in its first folder, or in the last version that replaced it."""
+    last = _commits(spark, store.raw_commits_location).orderBy(F.desc("committed")).first()
+    return last["location"] if last else store.raw_location
+
+
+def replace_raw(spark: SparkSession, store: Store, rows: DataFrame) -> None:
+    """Put ``rows``, which may come from RAW itself, in place of all rows of RAW.
+
+    They are written to a new version first, so RAW stays readable in full if that fails.
+    """
+    provision(spark, store)
+    run = new_run_id()
+    location = f"{store.root}/raw/_versions/{run}"
+    rows.select(*[F.col(c).cast("string") for c in RAW_COLUMNS]).write.parquet(location)
+    _log_commit(spark, store.raw_commits_location, run, {store.raw_table: location})
+    spark.sql(f"ALTER TABLE {store.raw_name} SET LOCATION '{_quote(location)}'")
+    spark.catalog.refreshTable(store.raw_name)
+
+
+def put_raw_batch(spark: SparkSession, store: Store, batch: str, records: DataFrame) -> None:
+    """Add the records of a named batch to RAW; the same batch written again replaces itself."""
+    records = records.select(*[F.col(c).cast("string") for c in RAW_COLUMNS])
+    records.write.mode("overwrite").parquet(f"{current_raw_location(spark, store)}/batch-{batch}")
+    spark.catalog.refreshTable(store.raw_name)
+
+
 def reset_raw(spark: SparkSession, store: Store) -> None:
     """Replace RAW with an empty table of the same schema; the mart is not touched."""
     provision(spark, store)
@@ -105,7 +144,7 @@ def register_table(spark: SparkSession, name: str, location: str, ddl: str = RAW
     """Register existing Parquet data under a qualified name and read it by that name."""
     database = name.split(".")[0]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet LOCATION '{_quote(location)}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION '{_quote(location)}'")
     return spark.table(name)
 
 
@@ -114,8 +153,13 @@ def new_run_id() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+#: The run folders that this process has begun, by store; only these may be removed.
+_begun: dict[str, set[str]] = {}
+
+
 def write_run(store: Store, run: str, tables: Mapping[str, DataFrame], partition_by: Mapping[str, str] | None = None) -> dict[str, str]:
     """Write every table of a batch into the run folder; nothing is published yet."""
+    _begun.setdefault(store.root, set()).add(run)
     locations = {}
     for name, df in tables.items():
         location = store.run_location(run, name)
@@ -129,12 +173,14 @@ def write_run(store: Store, run: str, tables: Mapping[str, DataFrame], partition
 
 def commit_run(spark: SparkSession, store: Store, run: str, locations: Mapping[str, str]) -> None:
     """Record the batch as published: one commit file, written atomically by the committer."""
+    _log_commit(spark, store.commits_location, run, locations)
+    _point_views(spark, store, locations)
+
+
+def _log_commit(spark: SparkSession, log: str, run: str, locations: Mapping[str, str | None]) -> None:
     committed = dt.datetime.now(dt.timezone.utc).isoformat()
     rows = [(run, committed, name, loc) for name, loc in locations.items()]
-    spark.createDataFrame(rows, "run string, committed string, table_name string, location string").coalesce(1).write.mode(
-        "append"
-    ).json(store.commits_location)
-    _point_views(spark, store, locations)
+    spark.createDataFrame(rows, COMMIT).coalesce(1).write.mode("append").json(log)
 
 
 def publish(
@@ -154,26 +200,37 @@ def publish(
     return run
 
 
-def _commits(spark: SparkSession, store: Store) -> DataFrame:
-    """The commit log; empty before the first commit."""
-    schema = "run string, committed string, table_name string, location string"
+def _commits(spark: SparkSession, log: str) -> DataFrame:
+    """A commit log; empty before the first commit."""
     try:
-        return spark.read.schema(schema).json(store.commits_location)
+        return spark.read.schema(COMMIT).json(log)
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], COMMIT)
+
+
+def published_runs(spark: SparkSession, store: Store) -> DataFrame:
+    """The tables of every published run that was not removed: number, run, committed, table_name, location.
+
+    Runs are numbered from 1 in the order of their publication; a removed run keeps its number.
+    """
+    log = _commits(spark, store.commits_location)
+    runs = log.groupBy("run").agg(F.min("committed").alias("first"), F.bool_or(F.col("location").isNull()).alias("removed"))
+    # One row per publication, however large the tables are.
+    runs = runs.withColumn("number", F.row_number().over(Window.orderBy("first", "run"))).where("NOT removed")
+    return log.join(runs, "run").select("number", "run", "committed", "table_name", "location")
 
 
 def committed_locations(spark: SparkSession, store: Store) -> dict[str, str]:
     """The location of every mart table as committed last."""
     last = F.max(F.struct("committed", "run", "location"))["location"].alias("location")
-    return dict(_commits(spark, store).groupBy("table_name").agg(last).collect())
+    return dict(published_runs(spark, store).groupBy("table_name").agg(last).collect())
 
 
 def latest_run(spark: SparkSession, store: Store, names: Collection[str]) -> dict[str, str]:
     """The locations of these tables in the last committed run that holds all of them."""
-    runs = _commits(spark, store).where(F.col("table_name").isin(*names)).groupBy("run").agg(
+    runs = published_runs(spark, store).where(F.col("table_name").isin(*names)).groupBy("run").agg(
         F.max("committed").alias("committed"),
         F.map_from_entries(F.collect_list(F.struct("table_name", "location"))).alias("locations"),
     )
@@ -183,6 +240,26 @@ def latest_run(spark: SparkSession, store: Store, names: Collection[str]) -> dic
     return last["locations"]
 
 
+def remove_runs(spark: SparkSession, store: Store, keep: int = 2) -> list[str]:
+    """Delete the data of runs other than the last ``keep`` that published each table; their names come back.
+
+    What failed or rejected runs left behind goes too. Only runs that this process wrote are deleted,
+    so no rebuild may be under way in it. A removed run is logged before its data goes: a removal
+    that stops midway leaves the kept runs whole and can be repeated.
+    """
+    last = Window.partitionBy("table_name").orderBy(F.desc("committed"), F.desc("run"))
+    published = published_runs(spark, store).withColumn("age", F.row_number().over(last)).select("run", "table_name", "age").collect()
+    kept = {row["run"] for row in published if row["age"] <= keep}
+    listed = {row["run"] for row in published}
+    gone = sorted(_begun.get(store.root, set()) - kept)
+    for run in gone:
+        if run in listed:
+            _log_commit(spark, store.commits_location, run, {row["table_name"]: None for row in published if row["run"] == run})
+        remove_folder(spark, f"{store.root}/mart/runs/{run}")
+        _begun[store.root].discard(run)
+    return gone
+
+
 def _point_views(spark: SparkSession, store: Store, locations: Mapping[str, str]) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {store.mart_db}")
     for name, loc in locations.items():

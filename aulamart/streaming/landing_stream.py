@@ -12,6 +12,8 @@ read in one go.
   (``archivo_id=<id>``), which keeps provenance without adding a data column.
   With ``available_now=True`` the same job is a restartable batch ingest: it loads
   every pending file and stops.
+* :func:`start_raw_append` appends them to the RAW table of a store instead, which
+  :func:`update_mart` then rebuilds the mart from.
 * :func:`start_arrival_counts` keeps per-file line counts as streaming state and
   republishes records and files per arrival day after each batch.
 * :func:`start_person_totals` keeps per-person running totals as streaming state
@@ -35,6 +37,8 @@ from aulamart.activity import RAW_COLUMNS
 from aulamart.functions.casts import strict_measure
 from aulamart.functions.csvline import is_blank, line_text
 from aulamart.plans.landing_audit import export_date, utc_date, utc_midnight
+from aulamart.plans.mart import rebuild_mart
+from aulamart.sources import tables
 from aulamart.sources.landing import file_lines, file_records
 
 FILE_ID_PATTERN = r"archivo_id=(\d+)"
@@ -84,6 +88,34 @@ def start_ingest(
     return writer.start()
 
 
+def start_raw_append(
+    spark: SparkSession, folder: str, store: tables.Store, checkpoint: str, name: str = "landing", max_files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """Append the records of all waiting landing files to the RAW table that rebuilds read, then stop.
+
+    Each micro-batch has its own folder in the table, named by the stream and the batch. A batch that is
+    repeated after a stop replaces what it wrote before, so every file is in RAW exactly once. Two
+    streams into one table need different names.
+    """
+    tables.provision(spark, store)
+
+    def put(batch: DataFrame, batch_id: int) -> None:
+        tables.put_raw_batch(spark, store, f"{name}-{batch_id:012d}", batch)
+
+    records = read_landing_records(spark, folder, max_files_per_trigger)
+    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(put)
+    return writer.trigger(availableNow=True).start()
+
+
+def update_mart(spark: SparkSession, folder: str, store: tables.Store, checkpoint: str, name: str = "landing") -> DataFrame:
+    """Take in the landing files that wait and rebuild the mart from RAW; the written tables' rows.
+
+    Run again whenever files may have arrived; it goes on from its checkpoint.
+    """
+    start_raw_append(spark, folder, store, checkpoint, name).awaitTermination()
+    return rebuild_mart(spark, store)
+
+
 def read_raw(spark: SparkSession, raw_location: str) -> DataFrame:
     """The committed RAW rows of a streamed RAW folder, 18 text columns."""
     return spark.read.parquet(raw_location).select(*RAW_COLUMNS)
