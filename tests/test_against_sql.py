@@ -8,7 +8,7 @@ import math
 import duckdb
 import pytest
 
-from aulamart.plans import analytics, landing_audit, mart, quality, staging, usage
+from aulamart.plans import analytics, landing_audit, mart, published, quality, staging, students, usage
 
 M = mart.MART_SQL
 
@@ -45,6 +45,10 @@ CASES = [
     (mart.referential_integrity_check, M + mart.REFERENTIAL_INTEGRITY_CHECK_SQL),
     (mart.orphan_dimension_members, M + mart.ORPHAN_DIMENSION_MEMBERS_SQL),
     (mart.activity_at_stated_grain, M + mart.ACTIVITY_AT_STATED_GRAIN_SQL),
+    (published.read_published_mart, M + published.READ_PUBLISHED_MART_SQL),
+    (published.student_lifetime_use, M + published.STUDENT_LIFETIME_USE_SQL),
+    (students.student_placement_history, students.STUDENT_PLACEMENT_HISTORY_SQL),
+    (students.fact_activity_student_history, students.FACT_ACTIVITY_STUDENT_HISTORY_SQL),
     (staging.project_columns, staging.PROJECT_COLUMNS_SQL),
     (staging.cast_year, staging.CAST_YEAR_SQL),
     (staging.cast_measures, staging.CAST_MEASURES_SQL),
