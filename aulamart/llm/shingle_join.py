@@ -16,7 +16,7 @@ that can be similar enough are verified, by their whole sets.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache, partial
 from typing import NamedTuple
 
@@ -31,8 +31,11 @@ from aulamart.llm.text import mix, shingle_keys, split_keys, sum_by_row, text_sl
 from aulamart.llm.tiles import TILE, apart, by_tile, cut_into_tiles, whole_tiles
 from aulamart.session import scratch_path
 
-#: A set's sketch counts its shingles in so many parts of the universe.
+#: A set's sketch counts its shingles in at least so many parts of the universe, twice as many whenever a
+#: part would hold over two of them: coarser sketches of unrelated long texts look alike.
 SKETCH = 256
+#: The most sets that one task compares with the same first set.
+COMPARED = 2000
 #: What one more document in a near-empty segment costs, in indexed rows.
 MEETING_COST = 300.0
 
@@ -109,17 +112,20 @@ def _digests(rows: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
 
 
 def _sets(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Each document's set size and set digest, and how many shingles fall into each of SKETCH parts."""
+    """Each document's set size, set digest and sketch."""
     for batch in batches:
         for start, stop in text_slices(batch["text"]):
             rows, hashes = split_keys(shingle_keys(batch["text"][start:stop], width))
             sizes = np.bincount(rows, minlength=stop - start)
             digests = _digests(rows, hashes, stop - start)
-            parts = np.bincount(rows * SKETCH + (hashes % np.uint64(SKETCH)).astype(np.int64), minlength=(stop - start) * SKETCH)
+            parts = np.maximum(SKETCH, 1 << np.ceil(np.log2(np.maximum(sizes, 1) / 2)).astype(np.int64))
+            ends = np.cumsum(parts)
+            place = (ends - parts)[rows] + (hashes & (parts - 1).astype(np.uint64)[rows]).astype(np.int64)
             # Past 255 the count is unknown, which 255 stands for.
-            sketches = np.minimum(parts, 255).astype(np.uint8).reshape(-1, SKETCH)
+            sketch = np.minimum(np.bincount(place, minlength=ends[-1]), 255).astype(np.uint8)
+            sketches = pa.array([x.tobytes() for x in np.split(sketch, ends[:-1])], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"][start:stop], pa.array(sizes), pa.array(digests), pa.array([x.tobytes() for x in sketches])],
+                [batch["doc_id"][start:stop], pa.array(sizes), pa.array(digests), sketches],
                 ["doc_id", "n_shingles", "digest", "sketch"],
             )
 
@@ -174,14 +180,30 @@ def _meetings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key_before, hub, own_hub = key[-1], hubs[-1], owned[-1]
 
 
+def _coarse(sketches: Sequence[bytes], parts: int) -> np.ndarray:
+    """Sketches as rows of ``parts`` counts each; finer ones are summed up."""
+    rows = np.empty((len(sketches), parts), np.uint8)
+    for row, sketch in zip(rows, sketches, strict=True):
+        counts = np.frombuffer(sketch, np.uint8)
+        row[:] = counts if len(counts) == parts else np.minimum(counts.reshape(-1, parts).sum(axis=0), 255)
+    return rows
+
+
+def _most_shared(a: np.ndarray, b: np.ndarray, smaller: np.ndarray) -> np.ndarray:
+    """The most shingles that sets with these sketches can share."""
+    least = np.minimum(a, b)
+    return np.where((least == 255).any(axis=1), smaller, least.sum(axis=1, dtype=np.int64))
+
+
 def _possible(frames: Iterable[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
     """The pairs of each tile that can be similar, by the most shingles that their sketches let them share."""
     for frame, tiles in whole_tiles(frames, ["key"]):
         ids, own, component, sizes, blocks = (frame[c].to_numpy() for c in ("id", "own", "component", "n", "block"))
-        sketches = np.frombuffer(b"".join(frame["sketch"]), np.uint8).reshape(-1, SKETCH)
-        found = []
         for tile in tiles:
-            split = apart(blocks[tile])
+            # Sets of one tile lie at most two bands apart, so their sketches are about equally fine.
+            of_tile = frame["sketch"].iloc[tile].to_list()
+            sketches = _coarse(of_tile, min(map(len, of_tile)))
+            split, found = apart(blocks[tile]), []
             for row in range(tile.start, tile.stop - 1):
                 other = slice(row + 1, tile.stop)
                 fit = (component[other] != component[row]) & (own[other] | own[row])
@@ -189,41 +211,47 @@ def _possible(frames: Iterable[pd.DataFrame], percent: int) -> Iterator[pd.DataF
                 if split:
                     fit &= blocks[other] != blocks[row]
                 at = row + 1 + np.flatnonzero(fit)
-                if not len(at):
-                    continue
-                least = np.minimum(sketches[at], sketches[row])
-                shared = np.where((least == 255).any(axis=1), sizes[row], least.sum(axis=1, dtype=np.int64))
-                at = at[(100 + percent) * shared >= percent * (sizes[at] + sizes[row])]
-                found.append(np.stack([np.full(len(at), ids[row]), ids[at]]))
-        pairs = np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
-        pairs = np.unique(np.sort(pairs, axis=0), axis=1)
-        yield pd.DataFrame({"a": pairs[0], "b": pairs[1]})
+                if len(at):
+                    shared = _most_shared(sketches[at - tile.start], sketches[row - tile.start], np.minimum(sizes[at], sizes[row]))
+                    at = at[(100 + percent) * shared >= percent * (sizes[at] + sizes[row])]
+                    found.append((np.minimum(ids[at], ids[row]), np.maximum(ids[at], ids[row])))
+            if found:
+                yield pd.DataFrame(dict(zip(["a", "b"], map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
 
 def _may_be_similar(frames: Iterable[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
     """The pairs whose sketches let them share enough shingles."""
     for frame in frames:
-        a, b = (np.frombuffer(b"".join(frame[c]), np.uint8).reshape(-1, SKETCH) for c in ("sketch_a", "sketch_b"))
-        least = np.minimum(a, b)
-        sizes = frame[["n_a", "n_b"]].to_numpy()
-        shared = np.where((least == 255).any(axis=1), sizes.min(axis=1), least.sum(axis=1, dtype=np.int64))
-        yield frame.loc[(100 + percent) * shared >= percent * sizes.sum(axis=1), ["a", "b"]]
+        parts = np.minimum(frame["sketch_a"].map(len), frame["sketch_b"].map(len))
+        for fineness, some in frame.groupby(parts):
+            sizes = some[["n_a", "n_b"]].to_numpy()
+            shared = _most_shared(_coarse(some["sketch_a"], fineness), _coarse(some["sketch_b"], fineness), sizes.min(axis=1))
+            yield some.loc[(100 + percent) * shared >= percent * sizes.sum(axis=1), ["a", "b"]]
 
 
 def _similar(batches: Iterable[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """The pairs whose whole sets are similar enough."""
+    """The pairs whose whole sets are similar enough, from rows where each ``a`` comes before the sets it is compared with."""
+    first, first_id = np.empty(0, np.uint64), None
     for batch in batches:
-        for start, stop in text_slices(batch["text_a"], max_bytes=1 << 19):
-            n = stop - start
-            a, b = (shingle_keys(batch[c][start:stop], width) for c in ("text_a", "text_b"))
-            both = np.bincount(split_keys(np.intersect1d(a, b, assume_unique=True))[0], minlength=n)
-            (rows_a, hashes_a), (rows_b, hashes_b) = split_keys(a), split_keys(b)
-            union = np.bincount(rows_a, minlength=n) + np.bincount(rows_b, minlength=n) - both
-            # An id that several rows share can bring another text than the one that was indexed.
-            same = _digests(rows_a, hashes_a, n) == batch["a"][start:stop].to_numpy()
-            same &= _digests(rows_b, hashes_b, n) == batch["b"][start:stop].to_numpy()
-            keep = pa.array(same & (100 * both >= percent * union))
-            yield batch.select(["a", "b"])[start:stop].filter(keep)
+        found = []
+        for start, stop in text_slices(batch["text"]):
+            keys = shingle_keys(batch["text"][start:stop], width)
+            digests = _digests(*split_keys(keys), stop - start).tolist()
+            ends = np.searchsorted(keys, np.arange(stop - start + 1, dtype=np.uint64) << np.uint64(52))
+            hashes = keys & np.uint64((1 << 52) - 1)
+            pairs = zip(batch["a"][start:stop].to_pylist(), batch["b"][start:stop].to_pylist(), strict=True)
+            for row, (a, b) in enumerate(pairs):
+                # An id that several rows share can bring another text than the one that was indexed.
+                if digests[row] != (a if b is None else b):
+                    continue
+                own = hashes[ends[row] : ends[row + 1]]
+                if b is None:
+                    first, first_id = own, a
+                elif a == first_id:
+                    both = int((first[np.minimum(np.searchsorted(first, own), len(first) - 1)] == own).sum())
+                    if 100 * both >= percent * (len(first) + len(own) - both):
+                        found.append((a, b))
+        yield pa.RecordBatch.from_arrays([pa.array([pair[k] for pair in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, holders: DataFrame, width: int, percent: int) -> DataFrame:
@@ -233,11 +261,13 @@ def _verified(pairs: DataFrame, texts: DataFrame, holders: DataFrame, width: int
     bucket = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)).cast("int").alias("bucket")
     near = texts.join(F.broadcast(wanted.select(bucket).distinct()), bucket == F.col("bucket"), "left_semi")
     sets = wanted.join(near, "doc_id").select("digest", "text")
-    pairs = pairs.join(sets.select(F.col("digest").alias("a"), F.col("text").alias("text_a")), "a")
-    pairs = pairs.join(sets.select(F.col("digest").alias("b"), F.col("text").alias("text_b")), "b")
-    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(
-        partial(_similar, width=width, percent=percent), "a long, b long"
-    )
+    # The first text of many pairs is sent once to each task that compares it, not with every pair.
+    slices = pairs.groupBy("a").agg(F.ceil(F.count("*") / COMPARED).alias("slices"))
+    pairs = pairs.join(slices, "a").select("a", "b", F.pmod(F.xxhash64("b"), "slices").alias("slice"))
+    first = pairs.select("a", F.lit(None).cast("long").alias("b"), "slice", F.col("a").alias("digest")).distinct()
+    rows = first.union(pairs.withColumn("digest", F.col("b"))).join(sets, "digest").select("a", "b", "slice", "text")
+    rows = rows.repartition("a", "slice").sortWithinPartitions("a", "slice", F.asc_nulls_first("b"))
+    return rows.mapInArrow(partial(_similar, width=width, percent=percent), "a long, b long")
 
 
 def join_shingles(documents: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
