@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aulamart.llm.text import find_words, hash_words, text_slices
+from aulamart.llm.text import find_words, hash_words, mix, text_slices
 from aulamart.llm.tokens import encode_texts
 
 PIECES = (
@@ -26,6 +26,8 @@ PIECES = (
 )
 #: BM25's usual saturation and length constants.
 K1, B = 1.2, 0.75
+#: One document in so many is looked at to cut the layout into parts, which hold about so many at least.
+ONE_IN, LEAST_IN_PART = 64, 2000
 
 
 class ShardIndex:
@@ -53,15 +55,18 @@ class ShardIndex:
             self.queries.append(terms[start : start + size][best[own[best] > 0]])
         self.size = len(documents)
 
-    def neighbours(self, row: int) -> np.ndarray:
+    def neighbours(self, row: int, first: int = 64) -> Iterator[int]:
         """The documents that share the seed's strongest terms, best first."""
         spans = [slice(self.first[t], self.first[t + 1]) for t in self.queries[row]]
         if not spans:
-            return np.empty(0, np.int64)
+            return
         found = np.concatenate([self.rows[s] for s in spans])
         scores = np.bincount(found, np.concatenate([self.weights[s] for s in spans]), self.size)
         found = np.flatnonzero(scores)
-        return found[np.argsort(-scores[found], kind="stable")]
+        # A window is mostly full after a few documents, so the others are ranked only when it is not.
+        least = np.partition(scores[found], -first)[-first] if len(found) > first else 0.0
+        for some in (found[scores[found] >= least], found[scores[found] < least]):
+            yield from some[np.argsort(-scores[some], kind="stable")].tolist()
 
 
 def pack_shard(documents: list[np.ndarray], window: int) -> Iterator[tuple[int, int, int, int, int]]:
@@ -84,14 +89,14 @@ def pack_shard(documents: list[np.ndarray], window: int) -> Iterator[tuple[int,
         if not left[seed]:
             continue
         free, row = window, int(seed)
-        ranked = iter(index.neighbours(row))
+        ranked = index.neighbours(row)
         while row is not None:
             length = int(min(free, left[row]))
             yield row, int(start[row]), length, sequence, window - free
             start[row] += length
             left[row] -= length
             free -= length
-            row = next((int(x) for x in ranked if left[x]), None) if free else None
+            row = next((x for x in ranked if left[x]), None) if free else None
             if row is None and free:
                 # No neighbour is left: the longest unused document goes on.
                 while waiting < len(seeds) and not left[seeds[waiting]]:
@@ -100,19 +105,35 @@ def pack_shard(documents: list[np.ndarray], window: int) -> Iterator[tuple[int,
         sequence += 1
 
 
-def _with_key(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document with the smallest hash of its words; without words, the largest number."""
+def _place(doc_ids: pa.Array, texts: pa.Array) -> np.ndarray:
+    """Where documents lie in the layout: by the smallest hash of their words, and then by a hash of their id.
+
+    Those without words come last.
+    """
+    words = find_words(texts)
+    least = np.full(len(texts), (1 << 44) - 1, np.uint64)
+    full = words.counts > 0
+    if full.any():
+        least[full] = np.minimum.reduceat(hash_words(words), words.first[:-1][full]) >> np.uint64(20)
+    own = mix(doc_ids.fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64)) >> np.uint64(45)
+    return ((least << np.uint64(19)) | own).astype(np.int64)
+
+
+def _places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, stop in text_slices(batch["text"]):
-            words = find_words(batch["text"][start:stop])
-            keys = np.full(stop - start, np.iinfo(np.int64).max)
-            full = words.counts > 0
-            if full.any():
-                hashes = (hash_words(words) >> np.uint64(1)).astype(np.int64)
-                keys[full] = np.minimum.reduceat(hashes, words.first[:-1][full])
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"][start:stop], batch["text"][start:stop], pa.array(keys)], ["doc_id", "text", "key"]
-            )
+            part = batch.slice(start, stop - start)
+            yield pa.RecordBatch.from_arrays([pa.array(_place(part["doc_id"], part["text"]))], ["place"])
+
+
+def _dealt(batches: Iterable[pa.RecordBatch], bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each document with its place and the part of the layout that holds it."""
+    for batch in batches:
+        for start, stop in text_slices(batch["text"]):
+            part = batch.slice(start, stop - start)
+            place = _place(part["doc_id"], part["text"])
+            of = np.searchsorted(bounds, place, side="right").astype(np.int32)
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(place), pa.array(of)], ["doc_id", "text", "place", "part"])
 
 
 def _pieces(
@@ -166,10 +187,16 @@ def pack_documents(
     Only a shard's last sequence can be short. A null or empty text is its end token; a repeated
     row is packed again; a null doc_id stays null.
     """
-    keyed = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _with_key, "doc_id long, text string, key long"
-    )
-    near = keyed.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
+    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # Some documents tell where to cut the layout into parts of about even size; all of them are packed.
+    some = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(ONE_IN)) == 0).mapInArrow(_places, "place long")
+    most = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = [i / most for i in range(1, most)]
+    quantiles, n = some.agg(F.percentile_approx("place", cuts or [0.5], 100 * most), F.count("*")).first()
+    parts = max(1, min(most, n * ONE_IN // LEAST_IN_PART))
+    bounds = np.array([quantiles[most * i // parts - 1] for i in range(1, parts)], np.int64)
+    dealt = documents.mapInArrow(partial(_dealt, bounds=bounds), "doc_id long, text string, place long, part int")
+    near = dealt.repartitionById(parts, "part").sortWithinPartitions("place")
     return near.select("doc_id", "text").mapInArrow(
         partial(_pieces, path=tokenizer_path, end_id=end_id, window=window, shard_tokens=shard_tokens), PIECES
     )

@@ -16,22 +16,31 @@ LETTERS_THEN_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]+)")
 
 
 class _Words(dict):
-    """The ids of words that follow a space, as bytes; the first ``limit`` words met are kept."""
+    """The ids of words that follow a space, as bytes; about the first ``limit`` words met are kept."""
 
     def __init__(self, tokenizer, dtype, limit: int = 1_000_000) -> None:
         super().__init__()
         self.tokenizer, self.dtype, self.limit = tokenizer, dtype, limit
-        self.marks = lru_cache(maxsize=10_000)(self.ids)
+        self.parts: dict[str, bytes] = {}
 
-    def ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+    def ids(self, texts: list[str]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(one.ids, self.dtype).tobytes() for one in encoded]
 
-    def __missing__(self, word: str) -> bytes:
-        parts = LETTERS_THEN_MARKS.fullmatch(word)
-        ids = self[parts[1]] + self.marks(parts[2]) if parts else self.ids(f" {word}")
-        if len(self) < self.limit:
-            self[word] = ids
-        return ids
+    def learn(self, words: set[str]) -> None:
+        """Encode the words that are not known yet, all at once; letters and marks after them apart."""
+        if len(self) > self.limit:
+            self.clear()
+        new = [word for word in words if word not in self]
+        split = {word: parts.groups() for word in new if (parts := LETTERS_THEN_MARKS.fullmatch(word))}
+        whole = {word for word in new if word not in split} | {letters for letters, _ in split.values()}
+        whole = [word for word in whole if word not in self]
+        marks = [mark for mark in {mark for _, mark in split.values()} if mark not in self.parts]
+        self.update(zip(whole, self.ids([f" {word}" for word in whole]), strict=True))
+        self.parts.update(zip(marks, self.ids(marks), strict=True))
+        self.update({word: self[letters] + self.parts[mark] for word, (letters, mark) in split.items()})
+        if len(self.parts) > self.limit:
+            self.parts.clear()
 
 
 @lru_cache(maxsize=1)
@@ -52,14 +61,13 @@ def encode_texts(column: pa.Array, path: str, end_id: int) -> list[np.ndarray]:
     """
     words = _load(path)
     end = np.array([end_id], words.dtype).tobytes()
-    out = []
-    for text in column.to_pylist():
-        if not text:
-            ids = b""
-        elif WITHIN_GAP.search(text):
-            ids = words.ids(text)
-        else:
-            first, *rest = text.split(" ")
-            ids = b"".join([words.ids(first), *[words[w] for w in rest]])
-        out.append(np.frombuffer(ids + end, words.dtype))
-    return out
+    texts = [text or "" for text in column.to_pylist()]
+    # A text with a gap is encoded whole; of any other, the first word has no space before it.
+    cut = [[text] if WITHIN_GAP.search(text) else text.split(" ") for text in texts]
+    starts = words.ids([parts.pop(0) for parts in cut])
+    found = [list(map(words.get, parts)) for parts in cut]
+    partly = [row for row, ids in enumerate(found) if None in ids]
+    words.learn({word for row in partly for word, ids in zip(cut[row], found[row], strict=True) if ids is None})
+    for row in partly:
+        found[row] = [words[word] if ids is None else ids for word, ids in zip(cut[row], found[row], strict=True)]
+    return [np.frombuffer(b"".join((start, *ids, end)), words.dtype) for start, ids in zip(starts, found, strict=True)]
