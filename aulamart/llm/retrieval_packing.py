@@ -46,7 +46,7 @@ class ShardIndex:
         saturation = counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[rows] / lengths.mean()))
         weights = rarity[terms] * saturation
         order = np.argsort(terms, kind="stable")
-        self.rows, self.weights = rows[order], weights[order]
+        self.rows, self.weights = rows[order].astype(np.int32), weights[order].astype(np.float32)
         self.first = np.concatenate([[0], np.cumsum(frequency)])
         self.queries = []
         for start, size in zip(np.cumsum(sizes) - sizes, sizes, strict=True):
