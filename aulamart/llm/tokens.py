@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -16,31 +17,27 @@ LETTERS_THEN_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]+)")
 
 
 class _Words(dict):
-    """The ids of words that follow a space, as bytes; about the first ``limit`` words met are kept."""
+    """The ids of words that follow a space, as bytes; the first ``limit`` words met are kept."""
 
-    def __init__(self, tokenizer, dtype, limit: int = 300_000) -> None:
+    def __init__(self, tokenizer, dtype, limit: int = 500_000) -> None:
         super().__init__()
         self.tokenizer, self.dtype, self.limit = tokenizer, dtype, limit
-        self.parts: dict[str, bytes] = {}
 
-    def ids(self, texts: list[str]) -> list[bytes]:
+    def ids(self, texts: Sequence[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(one.ids, self.dtype).tobytes() for one in encoded]
 
-    def learn(self, words: set[str]) -> None:
-        """Encode the words that are not known yet, all at once; letters and marks after them apart."""
-        if len(self) > self.limit:
-            self.clear()
-        new = [word for word in words if word not in self]
+    def learn(self, new: set[str]) -> dict[str, bytes]:
+        """The ids of words that are not kept yet, encoded all at once; letters and marks after them apart."""
         split = {word: parts.groups() for word in new if (parts := LETTERS_THEN_MARKS.fullmatch(word))}
-        whole = {word for word in new if word not in split} | {letters for letters, _ in split.values()}
-        whole = [word for word in whole if word not in self]
-        marks = [mark for mark in {mark for _, mark in split.values()} if mark not in self.parts]
-        self.update(zip(whole, self.ids([f" {word}" for word in whole]), strict=True))
-        self.parts.update(zip(marks, self.ids(marks), strict=True))
-        self.update({word: self[letters] + self.parts[mark] for word, (letters, mark) in split.items()})
-        if len(self.parts) > self.limit:
-            self.parts.clear()
+        marks = list({mark for _, mark in split.values()})
+        of_mark = dict(zip(marks, self.ids(marks), strict=True))
+        whole = [word for word in {word for word in new if word not in split} | {a for a, _ in split.values()} if word not in self]
+        found = dict(zip(whole, self.ids([f" {word}" for word in whole]), strict=True))
+        found |= {word: (found.get(a) or self[a]) + of_mark[mark] for word, (a, mark) in split.items()}
+        if len(self) < self.limit:
+            self.update(found)
+        return found
 
 
 @lru_cache(maxsize=1)
@@ -67,7 +64,7 @@ def encode_texts(column: pa.Array, path: str, end_id: int) -> list[np.ndarray]:
     starts = words.ids([parts.pop(0) for parts in cut])
     found = [list(map(words.get, parts)) for parts in cut]
     partly = [row for row, ids in enumerate(found) if None in ids]
-    words.learn({word for row in partly for word, ids in zip(cut[row], found[row], strict=True) if ids is None})
+    new = words.learn({word for row in partly for word, ids in zip(cut[row], found[row], strict=True) if ids is None})
     for row in partly:
-        found[row] = [words[word] if ids is None else ids for word, ids in zip(cut[row], found[row], strict=True)]
+        found[row] = [new[word] if ids is None else ids for word, ids in zip(cut[row], found[row], strict=True)]
     return [np.frombuffer(b"".join((start, *ids, end)), words.dtype) for start, ids in zip(starts, found, strict=True)]
