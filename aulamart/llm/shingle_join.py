@@ -31,8 +31,8 @@ from aulamart.llm.text import mix, shingle_keys, split_keys, sum_by_row, text_sl
 from aulamart.llm.tiles import TILE, apart, by_tile, cut_into_tiles, whole_tiles
 from aulamart.session import scratch_path
 
-#: A set's sketch counts its shingles in at least so many parts of the universe, twice as many whenever a
-#: part would hold over two of them: coarser sketches of unrelated long texts look alike.
+#: A set's sketch counts its shingles in so many parts of the universe. Sketches of unrelated long texts look
+#: alike, so a large set also has a fine one, of so many parts that each holds two shingles at most on average.
 SKETCH = 256
 #: The most sets that one task compares with the same first set.
 COMPARED = 2000
@@ -40,6 +40,9 @@ COMPARED = 2000
 MEETING_COST = 300.0
 
 
+SETS = "doc_id long, n_shingles long, digest long, sketch binary, fine binary"
+
+
 class Allocation(NamedTuple):
     """How one size band indexes its sets: plain segments, segments with deletions, segments left out."""
 
@@ -112,7 +115,7 @@ def _digests(rows: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
 
 
 def _sets(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Each document's set size, set digest and sketch."""
+    """Each document's set size, set digest, sketch and, if the set is large, fine sketch."""
     for batch in batches:
         for start, stop in text_slices(batch["text"]):
             rows, hashes = split_keys(shingle_keys(batch["text"][start:stop], width))
@@ -123,10 +126,12 @@ def _sets(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
             place = (ends - parts)[rows] + (hashes & (parts - 1).astype(np.uint64)[rows]).astype(np.int64)
             # Past 255 the count is unknown, which 255 stands for.
             sketch = np.minimum(np.bincount(place, minlength=ends[-1]), 255).astype(np.uint8)
-            sketches = pa.array([x.tobytes() for x in np.split(sketch, ends[:-1])], pa.binary())
+            fine = [x.tobytes() for x in np.split(sketch, ends[:-1])]
+            coarse = pa.array([x.tobytes() for x in _coarse(fine, SKETCH)], pa.binary())
+            fine = pa.array([x if len(x) > SKETCH else None for x in fine], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"][start:stop], pa.array(sizes), pa.array(digests), sketches],
-                ["doc_id", "n_shingles", "digest", "sketch"],
+                [batch["doc_id"][start:stop], pa.array(sizes), pa.array(digests), coarse, fine],
+                ["doc_id", "n_shingles", "digest", "sketch", "fine"],
             )
 
 
@@ -200,9 +205,7 @@ def _possible(frames: Iterable[pd.DataFrame], percent: int) -> Iterator[pd.DataF
     for frame, tiles in whole_tiles(frames, ["key"]):
         ids, own, component, sizes, blocks = (frame[c].to_numpy() for c in ("id", "own", "component", "n", "block"))
         for tile in tiles:
-            # Sets of one tile lie at most two bands apart, so their sketches are about equally fine.
-            of_tile = frame["sketch"].iloc[tile].to_list()
-            sketches = _coarse(of_tile, min(map(len, of_tile)))
+            sketches = _coarse(frame["sketch"].iloc[tile], SKETCH)
             split, found = apart(blocks[tile]), []
             for row in range(tile.start, tile.stop - 1):
                 other = slice(row + 1, tile.stop)
@@ -254,6 +257,13 @@ def _similar(batches: Iterable[pa.RecordBatch], width: int, percent: int) -> Ite
         yield pa.RecordBatch.from_arrays([pa.array([pair[k] for pair in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
+def _likely(pairs: DataFrame, sketches: DataFrame, sketch: str, percent: int) -> DataFrame:
+    """The pairs (a, b) of set digests whose sketches of the given kind let them be similar."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sketches.select("digest", "n", sketch).toDF(side, f"n_{side}", f"sketch_{side}"), side)
+    return pairs.mapInPandas(partial(_may_be_similar, percent=percent), "a long, b long")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, holders: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set digests that are similar. Only texts that a pair may need are shuffled."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct().join(holders, "digest")
@@ -289,7 +299,7 @@ def join_shingles(documents: DataFrame, width: int = 4, percent: int = 85) -> Da
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    sets = stored(texts.mapInArrow(partial(_sets, width=width), "doc_id long, n_shingles long, digest long, sketch binary"), "sets")
+    sets = stored(texts.mapInArrow(partial(_sets, width=width), SETS), "sets")
     full = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
     holders = full.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     signatures = texts.where("doc_id IS NOT NULL").mapInArrow(
@@ -306,11 +316,10 @@ def join_shingles(documents: DataFrame, width: int = 4, percent: int = 85) -> Da
     ranked = members.join(meets, "id")
     hubs = ranked.where("own").groupBy("key").agg(F.max(F.struct("meets", "id"))["id"].alias("hub"))
     members = stored(members.join(hubs, "key").where("id <> hub"), "members")
-    sketches = full.select("digest", F.col("n_shingles").alias("n"), "sketch").dropDuplicates(["digest"])
+    fine = F.coalesce("fine", "sketch").alias("fine")
+    sketches = full.select("digest", F.col("n_shingles").alias("n"), "sketch", fine).dropDuplicates(["digest"])
     pairs = members.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    for side in ("a", "b"):
-        pairs = pairs.join(sketches.toDF(side, f"n_{side}", f"sketch_{side}"), side)
-    pairs = stored(pairs.mapInPandas(partial(_may_be_similar, percent=percent), "a long, b long"), "first-pairs")
+    pairs = stored(_likely(stored(_likely(pairs, sketches, "sketch", percent), "met"), sketches, "fine", percent), "first-pairs")
     links = stored(_verified(pairs, texts, holders, width, percent), "links")
     groups = stored(connected_components(links), "groups")
 
@@ -318,15 +327,15 @@ def join_shingles(documents: DataFrame, width: int = 4, percent: int = 85) -> Da
     members = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = members.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
     mixed = cut_into_tiles(members.join(mixed.select("key"), "key"), ["key"], "id")
-    mixed = mixed.join(sketches.withColumnRenamed("digest", "id"), "id")
+    mixed = mixed.join(sketches.drop("fine").withColumnRenamed("digest", "id"), "id")
     columns = ["key", "id", "own", "component", "n", "sketch", "block", *TILE]
     possible = by_tile(mixed.select(*columns), ["key"]).mapInPandas(partial(_possible, percent=percent), "a long, b long")
-    rest = stored(possible.distinct(), "pairs")
+    rest = stored(_likely(stored(possible.distinct(), "possible"), sketches, "fine", percent), "pairs")
     more = stored(_verified(rest, texts, holders, width, percent), "more-links")
     if not more.isEmpty():
         groups = stored(connected_components(links.union(more)), "all-groups")
 
-    joined = sets.drop("sketch").join(groups.withColumnRenamed("id", "digest"), "digest", "left")
+    joined = sets.drop("sketch", "fine").join(groups.withColumnRenamed("id", "digest"), "digest", "left")
     joined = joined.withColumn("component", F.coalesce("component", "digest"))
     first = joined.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return joined.join(first, "component", "left").select(
