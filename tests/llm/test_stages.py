@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from aulamart.llm import stages
 
 SCHEMA = "doc_id long, text string, lang string"
@@ -50,3 +53,16 @@ def test_one_row_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     expected = [(1, first), (2, second), (3, third), (None, fourth), (5, ""), (5, None)]
     assert sorted(map(str, expected)) == sorted(str((r["doc_id"], r["text"])) for r in kept.collect())
+
+
+@pytest.mark.parametrize("stage", [stages.keep_known_languages, stages.drop_toxic, stages.mix_sources])
+def test_columns_of_any_name_come_out_unchanged(spark, odd, tmp_path, stage):
+    spark.createDataFrame([(0, 1), (1, 0), (2, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    names = ["score", "size", "copy", "u", "of", "odds", "whole", "cut", "grade", "severity", "is_toxic", "lang_pred", "copies", "a.b"]
+    docs = odd.select("doc_id", "text", "lang", "source", *[F.lit(-7.0 - i).alias(name) for i, name in enumerate(names)])
+    kept = stage(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    rows = kept.collect()
+    assert rows and all(tuple(row)[4:] == tuple(-7.0 - i for i in range(len(names))) for row in rows)
+    assert {row["doc_id"] for row in rows} <= {row["doc_id"] for row in docs.collect()}
+    assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
