@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from aulamart.llm.quality_rules import _at_most, apply_quality_rules, measure_texts
@@ -101,3 +103,18 @@ def test_quotes_lead_to_their_messages(spark):
     assert (found[1, 3]["n_passages"], found[1, 3]["n_linked"]) == (2, 2)
     assert found[2, 1]["text"] == "" and found[2, 0]["reply_to"] is None
     assert build_conversations(frame.limit(0)).count() == 0
+
+
+def test_documents_are_taken_as_often_as_their_length_says(spark):
+    draw = random.Random(5)
+    rows = [(k, " ".join(["word"] * draw.choice([4, 64])), source) for k, source in enumerate(["a", "b", "c"] * 3000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    plan = plan_mix(frame, weights=(3, 1, 2), share=0.9, seed=3)
+    copies = take_documents(frame, plan, seed=3).groupBy("source", "size").agg({"copies": "avg"}).collect()
+    mean = {(r["source"], r["size"]): r[2] for r in copies}
+    for source in "abc":
+        # Sixteen times the length gives twice the copies.
+        assert mean[source, 64] / mean[source, 4] == pytest.approx(2, rel=0.12)
+    other = take_documents(frame, plan_mix(frame, weights=(3, 1, 2), share=0.9, seed=4), seed=4)
+    both = other.select("doc_id", F.col("copies").alias("other")).join(take_documents(frame, plan, seed=3), "doc_id")
+    assert both.where("copies <> other").count() > 1000
