@@ -22,30 +22,30 @@ from aulamart.llm.text import text_slices
 from aulamart.llm.tokens import encode_texts
 
 SEGMENTS = (
-    "part int, segment int, n long, doc_ids array<bigint>, counts array<bigint>, "
+    "part int, before long, n long, doc_ids array<bigint>, counts array<bigint>, "
     "levels array<struct<chunks binary, more binary, far binary, near binary>>"
 )
 LEVEL = pa.list_(pa.struct([(name, pa.binary()) for name in direct_codes.Level._fields]))
 
 
 def _segments(batches: Iterable[pa.RecordBatch], path: str, end_id: int, segment_bytes: int) -> Iterator[pa.RecordBatch]:
-    part, segment = TaskContext.get().partitionId(), 0
+    part, before = TaskContext.get().partitionId(), 0
     for batch in batches:
         for start, stop in text_slices(batch["text"], max_bytes=segment_bytes, max_rows=1 << 20):
             documents = encode_texts(batch["text"][start:stop], path, end_id)
-            levels = direct_codes.encode(np.concatenate(documents))
+            levels, n = direct_codes.encode(np.concatenate(documents)), sum(map(len, documents))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([part], pa.int32()),
-                    pa.array([segment], pa.int32()),
-                    pa.array([sum(map(len, documents))]),
+                    pa.array([before]),
+                    pa.array([n]),
                     pa.array([batch["doc_id"][start:stop].to_pylist()], pa.list_(pa.int64())),
                     pa.array([[len(ids) for ids in documents]], pa.list_(pa.int64())),
                     pa.array([[{k: v.tobytes() for k, v in level._asdict().items()} for level in levels]], LEVEL),
                 ],
-                ["part", "segment", "n", "doc_ids", "counts", "levels"],
+                ["part", "before", "n", "doc_ids", "counts", "levels"],
             )
-            segment += 1
+            before += n
 
 
 def write_token_files(
@@ -71,7 +71,7 @@ def segment_levels(levels: list[dict[str, bytes]]) -> list[direct_codes.Level]:
     ]
 
 
-def _documents(batches: Iterable[pa.RecordBatch], starts: dict[tuple[int, int], int]) -> Iterator[pa.RecordBatch]:
+def _documents(batches: Iterable[pa.RecordBatch], starts: dict[int, int]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
             levels, counts = segment_levels(row["levels"]), np.array(row["counts"], np.int64)
@@ -80,7 +80,7 @@ def _documents(batches: Iterable[pa.RecordBatch], starts: dict[tuple[int, int],
                 zlib.crc32(direct_codes.read(levels, np.arange(end - count, end)).astype("<u4").tobytes())
                 for end, count in zip(ends, counts, strict=True)
             ]
-            first = starts[row["part"], row["segment"]]
+            first = starts[row["part"]] + row["before"]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(row["doc_ids"], pa.int64()),
@@ -95,11 +95,11 @@ def _documents(batches: Iterable[pa.RecordBatch], starts: dict[tuple[int, int],
 def read_token_index(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored document's place: doc_id, start (tokens before it), n_tokens, and the ids' crc32.
 
-    The driver keeps one number for each segment of some million tokens.
+    The driver keeps one number for each task that wrote the files.
     """
     segments = spark.read.schema(SEGMENTS).parquet(folder)
     starts, total = {}, 0
-    for part, segment, n in segments.select("part", "segment", "n").orderBy("part", "segment").collect():
-        starts[part, segment] = total
+    for part, n in segments.groupBy("part").agg(F.sum("n")).orderBy("part").collect():
+        starts[part] = total
         total += n
     return segments.mapInArrow(partial(_documents, starts=starts), "doc_id long, start long, n_tokens long, ids_crc32 long")
