@@ -2,8 +2,9 @@
 
 A cumulative-link model gives P(grade > k) = s(w.x - t_k) for ordered thresholds t_k: the
 weights w are shared, so a text's features move it along a single scale of severity. The
-features of a text are the beginnings of its words (4 to 8 bytes), which also catch inflected
-and compound forms that no labelled text has, and whether such a beginning returns.
+features of a text are the beginnings of its words (4 to 8 bytes, or the whole of a shorter word),
+which also catch inflected and compound forms that no labelled text has, and whether such a
+beginning returns. Quotes, brackets and other marks around a word do not count.
 """
 
 from __future__ import annotations
@@ -18,9 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aulamart.llm.text import find_words, hash_words, text_slices
+from aulamart.llm.text import Words, find_words, hash_words, text_slices
 
 BUCKETS = 1 << 20
+#: ASCII bytes that are neither letters, digits nor white space.
+IS_MARK = np.isin(np.arange(256), [b for b in range(33, 127) if not chr(b).isalnum()])
 PREFIXES = (4, 5, 6, 7, 8)
 #: A beginning counts as one more feature each time that it has occurred so often.
 RETURNS = (2, 3, 5)
@@ -34,16 +37,34 @@ class SeverityModel:
     thresholds: np.ndarray
 
 
+def without_marks(words: Words) -> Words:
+    """The words less the punctuation at both ends, ASCII or not; one of marks alone becomes empty."""
+    text, at = words.text, np.arange(len(words.text))
+    if not len(text):
+        return words
+    mark = IS_MARK[text]
+    # Latin-1 marks take two bytes in UTF-8; general punctuation and the first signs of CJK take three.
+    for first, least, most, size in ((0xC2, 0xA1, 0xBF, 2), (0xE2, 0x80, 0x80, 3), (0xE3, 0x80, 0x80, 3)):
+        found = np.flatnonzero(text[:-1] == first)
+        found = found[(text[found + 1] >= least) & (text[found + 1] <= most)]
+        for k in range(size):
+            mark[found + k] = True
+    following = np.minimum.accumulate(np.where(mark, len(text), at)[::-1])[::-1]
+    last = np.maximum.accumulate(np.where(mark, -1, at))
+    starts = np.minimum(following[words.starts], words.ends)
+    return words._replace(starts=starts, ends=np.maximum(starts, last[words.ends - 1] + 1))
+
+
 def _features(column: pa.Array, wanted: np.ndarray | None = None) -> np.ndarray:
     """The distinct features of some texts, sorted: the text's row times BUCKETS plus the feature.
 
     With ``wanted``, a flag for each feature, only those come back.
     """
-    words = find_words(pc.utf8_lower(column))
+    words = without_marks(find_words(pc.utf8_lower(column)))
     rows = np.repeat(np.arange(len(words.counts)), words.counts) * BUCKETS
     found = [np.empty(0, np.int64)]
     for size, hashes in zip(PREFIXES, hash_words(words, [np.minimum(words.ends, words.starts + n) for n in PREFIXES]), strict=True):
-        keep = words.ends - words.starts >= size
+        keep = words.ends - words.starts >= (size if size > PREFIXES[0] else 1)
         buckets = (hashes >> np.uint64(44)).astype(np.int64)
         if wanted is not None:
             keep &= np.logical_or.reduce([wanted[buckets ^ n] for n in (0, *RETURNS)])
@@ -172,6 +193,7 @@ def grade_toxicity(documents: DataFrame, model: SeverityModel) -> DataFrame:
     """Add severity (the expected grade), grade and is_toxic to documents, replacing such columns.
 
     Only text is read, all of it. A null or empty text has no features and the lowest severity.
+    Repeated rows are graded alike, each for itself; an empty table stays empty.
     """
     documents = documents.drop("severity", "grade", "is_toxic")
     shared = documents.sparkSession.sparkContext.broadcast(model)
