@@ -27,8 +27,8 @@ from aulamart.sources.landing import parse_landing_lines
 CUTOFF = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def extend_dimension(previous: BuiltDimension, staging: DataFrame) -> BuiltDimension:
-    """``previous`` plus the members of ``staging`` it lacks, keys continuing after its maximum."""
+def new_members(previous: BuiltDimension, staging: DataFrame) -> tuple[DataFrame, int]:
+    """The members of ``staging`` that ``previous`` lacks, keys continuing after its maximum, and their number."""
     dim: Dimension = previous.spec
     existing = previous.frame
     candidates = dimension_members(staging, dim)
@@ -39,8 +39,13 @@ def extend_dimension(previous: BuiltDimension, staging: DataFrame) -> BuiltDimen
     fresh = candidates.join(existing, cond, "left_anti")
     numbered, n_new = range_keys(fresh, dim.key, dim.attributes)
     top = existing.agg(F.max(dim.key)).collect()[0][0] or 0
-    shifted = numbered.withColumn(dim.key, F.col(dim.key) + F.lit(top))
-    return BuiltDimension(dim, existing.unionByName(shifted), previous.rows + n_new)
+    return numbered.withColumn(dim.key, F.col(dim.key) + F.lit(top)), n_new
+
+
+def extend_dimension(previous: BuiltDimension, staging: DataFrame) -> BuiltDimension:
+    """``previous`` plus the members of ``staging`` it lacks."""
+    members, n_new = new_members(previous, staging)
+    return BuiltDimension(previous.spec, previous.frame.unionByName(members), previous.rows + n_new)
 
 
 def _landing_records_with_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,10 +9,12 @@ from aulamart.activity import ACTIVITY, MART_TABLES, MEASURES, RAW_COLUMNS, RAW_
 from aulamart.functions.casts import typed_staging
 from aulamart.functions.recode import apply_recodes
 from aulamart.functions.text import folded
-from aulamart.model import ALL_CORRECTIONS
-from aulamart.operators.dimension import all_members
+from aulamart.model import ALL_CORRECTIONS, FactOptions
+from aulamart.operators.dimension import BuiltDimension, all_members
+from aulamart.operators.fact import build_fact
 from aulamart.operators.joins import find_hot_keys, left_lookup, may_broadcast
 from aulamart.operators.star import with_attributes
+from aulamart.plans.incremental import new_members
 from aulamart.plans.mart import Mart, build_mart, load_mart, rebuild_mart, scratch_store, write_mart
 from aulamart.plans.quality import VARIANT_COLUMNS
 from aulamart.sources import tables
@@ -47,6 +49,42 @@ def member_drift(earlier: DataFrame, later: DataFrame) -> DataFrame:
     return found.select("table_name", *DRIFT_ATTRIBUTES, F.when(F.col("last"), "alta").otherwise("baja").alias("cambio"))
 
 
+def refresh_published(
+    spark: SparkSession, store: tables.Store, rows: DataFrame, options: FactOptions = ALL_CORRECTIONS, most_runs: int = 50
+) -> DataFrame:
+    """Extend the published mart with the facts and members of new RAW rows; older RAW rows are not read.
+
+    Only what is new is written: published members keep their keys, and published facts stay where
+    they are. After ``most_runs`` refreshes a table is written whole again, so that it never lies
+    in more folders than that. All five tables change for readers together, or none does if a write
+    fails. One refresh runs at a time, and rows given twice count twice. Returns table_name and
+    n_rows, the rows that each table gained.
+    """
+    published = tables.latest_run(spark, store, MART_TABLES)
+    mart, staging, run = load_mart(spark, store, locations=published), typed_staging(rows), tables.new_run_id()
+    locations, gained = {}, []
+
+    def add(table: str, new: DataFrame) -> DataFrame:
+        if published[table].count(",") + 1 < most_runs:
+            written = tables.write_run(store, run, {table: new})[table]
+            locations[table] = tables.extended_location(store, published[table], run, table)
+            return spark.read.parquet(written)
+        old = spark.read.parquet(published[table])
+        locations[table] = tables.write_run(store, run, {table: old.unionByName(new)})[table]
+        return new
+
+    dims = {}
+    for table, dim in mart.dims.items():
+        members, n_new = new_members(dim, staging)
+        add(table, members)
+        gained.append((table, n_new))
+        dims[table] = BuiltDimension(dim.spec, spark.read.parquet(locations[table]), dim.rows + n_new)
+    facts = build_fact(staging, dims, mart.star, options)
+    gained.append((mart.star.fact_table, add(mart.star.fact_table, facts).count()))
+    tables.commit_run(spark, store, run, locations)
+    return spark.createDataFrame(gained, "table_name string, n_rows bigint")
+
+
 def _facts_by_year(mart: Mart, name: str) -> DataFrame:
     counted = mart.fact.groupBy("sk_tiempo").agg(F.count("*").alias("n"))
     years = counted.join(mart.dimension("dim_tiempo"), "sk_tiempo", "left")
@@ -164,6 +202,15 @@ def read_published_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return readable_facts(load_mart(spark.newSession(), store))
 
 
+def refresh_published_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One readable row per fact of a stored mart that another session extended with the landed files alone."""
+    store = scratch_store(spark, "refreshed")
+    rebuild_mart(spark, store, build_mart(_raw(spark, tables_dir), ALL_CORRECTIONS))
+    later = spark.newSession()
+    refresh_published(later, store, parse_landing_lines(read_table(later, tables_dir, "landing_lineas")))
+    return readable_facts(load_mart(spark, store))
+
+
 def dimension_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dimension members that appear or disappear when RAW is reloaded from the landing area."""
     return member_drift(_raw(spark, tables_dir), parse_landing_lines(read_table(spark, tables_dir, "landing_lineas")))

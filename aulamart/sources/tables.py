@@ -6,7 +6,8 @@ Layout under ``root``::
     raw/_versions/<run>/                RAW after its rows were replaced
     raw/_commits/                       one JSON record per replacement
     mart/runs/<run>/<table>/            every published version of a mart table
-    mart/_commits/                      one JSON record per table per publish
+    mart/_commits/                      one JSON record per table per publish; a table that was
+                                        extended names all its runs, as ``{first,second}``
 
 RAW is an external Parquet table with an explicit ``LOCATION``, so registering it
 again in a new session (``CREATE TABLE IF NOT EXISTS``) re-attaches its rows.
@@ -228,6 +229,12 @@ def committed_locations(spark: SparkSession, store: Store) -> dict[str, str]:
     return dict(published_runs(spark, store).groupBy("table_name").agg(last).collect())
 
 
+def extended_location(store: Store, location: str, run: str, table: str) -> str:
+    """Where a table lies that has the rows at ``location`` and those that ``run`` adds."""
+    runs = location.removeprefix(f"{store.root}/mart/runs/").removesuffix(f"/{table}").strip("{}")
+    return store.run_location(f"{{{runs},{run}}}", table)
+
+
 def latest_run(spark: SparkSession, store: Store, names: Collection[str]) -> dict[str, str]:
     """The locations of these tables in the last committed run that holds all of them."""
     runs = published_runs(spark, store).where(F.col("table_name").isin(*names)).groupBy("run").agg(
@@ -248,8 +255,10 @@ def remove_runs(spark: SparkSession, store: Store, keep: int = 2) -> list[str]:
     that stops midway leaves the kept runs whole and can be repeated.
     """
     last = Window.partitionBy("table_name").orderBy(F.desc("committed"), F.desc("run"))
-    published = published_runs(spark, store).withColumn("age", F.row_number().over(last)).select("run", "table_name", "age").collect()
-    kept = {row["run"] for row in published if row["age"] <= keep}
+    published = published_runs(spark, store).withColumn("age", F.row_number().over(last)).select("run", "table_name", "location", "age").collect()
+    # A kept table may consist of rows from several runs.
+    needed = [row["location"] for row in published if row["age"] <= keep]
+    kept = {run for run in _begun.get(store.root, set()) if any(run in location for location in needed)}
     listed = {row["run"] for row in published}
     gone = sorted(_begun.get(store.root, set()) - kept)
     for run in gone:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from aulamart.activity import MART_TABLES, RAW_COLUMNS
 from aulamart.functions.text import fold_text
+from aulamart.model import ALL_CORRECTIONS
 from aulamart.plans import analytics, ingest, published
 from aulamart.plans.mart import build_mart, load_mart, rebuild_mart, scratch_store, write_mart
 from aulamart.plans.quality import VARIANT_COLUMNS
@@ -65,6 +66,28 @@ def test_published_mart_is_read_without_raw(spark, store, raw):
     assert rows_of(published.readable_facts(load_mart(spark.newSession(), store))) == expected
 
 
+@pytest.mark.parametrize("most_runs", [50, 2])
+def test_refreshed_mart_equals_a_rebuild_and_keeps_its_keys(spark, store, raw, lines, most_runs):
+    landed = parse_landing_lines(lines).select(*RAW_COLUMNS)
+    rebuild_mart(spark, store, build_mart(raw, ALL_CORRECTIONS))
+    before = {table: rows_of(load_mart(spark, store).dimension(table)) for table in MART_TABLES[:-1]}
+    tables.reset_raw(spark, store)
+    halves = [landed.where(F.coalesce(F.crc32("id_persona") % 2, F.lit(0)) == k) for k in (0, 1)]
+    for half in halves:
+        gained = dict(published.refresh_published(spark.newSession(), store, half, most_runs=most_runs).collect())
+        assert gained["fact_actividad"] == half.count()
+    mart = load_mart(spark, store)
+    assert rows_of(published.readable_facts(mart)) == rows_of(published.readable_facts(build_mart(raw.unionByName(landed), ALL_CORRECTIONS)))
+    for table, members in before.items():
+        now = rows_of(mart.dimension(table))
+        assert members <= now and len({row[0] for row in now}) == now.total() == mart.dims[table].rows
+    tables.remove_runs(spark, store, keep=1)
+    assert load_mart(spark, store).fact.count() == raw.count() + landed.count()
+    assert spark.table(store.mart_name("fact_actividad")).count() == raw.count() + landed.count()
+    # A refresh without rows changes nothing.
+    assert {n for _, n in published.refresh_published(spark, store, landed.limit(0)).collect()} == {0}
+
+
 def test_incomplete_rebuild_is_never_seen(spark, store, lines):
     rebuild_mart(spark, store)
     before = tables.latest_run(spark, store, MART_TABLES)
