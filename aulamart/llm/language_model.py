@@ -7,8 +7,8 @@ classes of about the square root of that number, so that exact normalisation sta
 words share classes by how they begin; in such a class, a word has its smoothed share of the
 class's tokens in the corpus.
 
-Noise-contrastive estimation fits the vectors: every task trains on its own texts, and the
-vectors are averaged between rounds, each by how often its word occurred.
+Noise-contrastive estimation fits the vectors to every text of the corpus: every task trains on
+its own texts, and the vectors are averaged between rounds, each by how often its word occurred.
 """
 
 from __future__ import annotations
@@ -36,10 +36,10 @@ HELD_WORDS = 200_000
 #: Components of a vector. One more holds a target's bias, which meets a constant 1 in the context.
 SIZE = 20
 COMPONENTS = [f"v{k}" for k in range(SIZE + 1)]
-#: The step size of each round of training. Each trains on another one of so many parts of the texts.
-RATES, PARTS = (0.25, 0.12, 0.06), 10
-#: Tokens that are trained or scored together.
-BATCH = 4096
+#: The step size of each round of training. Each trains on another part of the texts, and all together on all.
+RATES = (0.25, 0.12, 0.06)
+#: Tokens whose chances are computed together.
+BATCH = 1024
 
 
 @dataclass(frozen=True)
@@ -129,12 +129,13 @@ def _contexts(tokens: np.ndarray, starts: np.ndarray, n_types: int) -> np.ndarra
     return out + [0, n_types]
 
 
-def _by_class(classes: np.ndarray, model: LanguageModel) -> Iterator[tuple[np.ndarray, slice]]:
-    """The tokens of each class of own words, and the ranks of the class's words."""
-    order, width = np.argsort(classes, kind="stable"), model.width
-    ends = np.searchsorted(classes[order], np.arange(model.n_own_classes + 1))
-    for k in np.flatnonzero(np.diff(ends)):
-        yield order[ends[k] : ends[k + 1]], slice(k * width, min(model.n_own, (k + 1) * width))
+def _by_class(classes: np.ndarray, model: LanguageModel) -> Iterator[tuple[slice, slice]]:
+    """Where the tokens of each class of own words lie among sorted ``classes``, BATCH at most, and the ranks of its words."""
+    width, n_own = model.width, model.n_own
+    ends = np.searchsorted(classes, np.arange(model.n_own_classes + 1)).tolist()
+    for k, (start, end) in enumerate(zip(ends, ends[1:])):
+        for at in range(start, end, BATCH):
+            yield slice(at, min(end, at + BATCH)), slice(k * width, min(n_own, (k + 1) * width))
 
 
 def noise_slopes(scores: np.ndarray, targets: np.ndarray, shares: np.ndarray, noise: float = 32.0) -> np.ndarray:
@@ -142,12 +143,11 @@ def noise_slopes(scores: np.ndarray, targets: np.ndarray, shares: np.ndarray, no
 
     Each target is told from ``noise`` draws by the log ``shares``; the expectation over them is exact.
     """
-    drawn = noise * np.exp(shares)
-    rows = np.arange(len(targets))
-    real = np.exp(scores)
-    real /= real + drawn
-    missed = 1 - real[rows, targets]
-    slopes = np.multiply(real, drawn, out=real)
+    drawn, rows = noise * np.exp(shares), np.arange(len(targets))
+    slopes = np.exp(-scores)
+    missed = 1 - 1 / (1 + drawn[targets] * slopes[rows, targets])
+    slopes += 1 / drawn
+    np.reciprocal(slopes, out=slopes)
     slopes[rows, targets] -= missed
     return slopes
 
@@ -155,28 +155,36 @@ def noise_slopes(scores: np.ndarray, targets: np.ndarray, shares: np.ndarray, no
 def train_vectors(
     model: LanguageModel, tokens: np.ndarray, contexts: np.ndarray, vectors: np.ndarray, squares: np.ndarray, rate: float
 ) -> None:
-    """One step over some tokens, changing ``vectors`` and the sums of their squared slopes."""
+    """One step over some tokens, changing ``vectors`` and the sums of their squared slopes.
+
+    A step changes the vectors of most own words, so it should have about as many tokens as there are such words.
+    """
     heads = 2 * model.n_types
     words = heads + model.n_classes
 
     def move(rows, slopes: np.ndarray) -> None:
-        squares[rows] += slopes**2
-        vectors[rows] -= rate * slopes / np.sqrt(squares[rows])
+        total = squares[rows] + slopes**2
+        squares[rows] = total
+        vectors[rows] -= rate * slopes / np.sqrt(total)
 
     classes = model.class_of(tokens)
-    context = vectors[contexts].sum(axis=1)
-    slopes = noise_slopes(context @ vectors[heads:words].T, classes, model.shares[: model.n_classes])
-    back = slopes @ vectors[heads:words]
-    move(slice(heads, words), slopes.T @ context)
-    for at, own in _by_class(classes, model):
+    context = vectors[contexts[:, 0]] + vectors[contexts[:, 1]]
+    back = np.empty_like(context)
+    for k in range(0, len(tokens), BATCH):
+        part = slice(k, k + BATCH)
+        slopes = noise_slopes(context[part] @ vectors[heads:words].T, classes[part], model.shares[: model.n_classes])
+        back[part] = slopes @ vectors[heads:words]
+        move(slice(heads, words), slopes.T @ context[part])
+    order = np.argsort(classes, kind="stable")
+    tokens, contexts, context, back = tokens[order], contexts[order], context[order], back[order]
+    for at, own in _by_class(classes[order], model):
         rows = slice(words + own.start, words + own.stop)
         slopes = noise_slopes(context[at] @ vectors[rows].T, tokens[at] - own.start, model.shares[model.n_classes :][own])
         back[at] += slopes @ vectors[rows]
         move(rows, slopes.T @ context[at])
     back[:, -1] = 0
-    order = np.argsort(contexts.ravel(), kind="stable")
-    rows, first = np.unique(contexts.ravel()[order], return_index=True)
-    move(rows, np.add.reduceat(back[order // 2], first))
+    sums = [np.bincount(contexts.ravel(), np.repeat(column, 2), heads) for column in back.T.astype(float)]
+    move(slice(0, heads), np.stack(sums, axis=1, dtype=np.float32))
 
 
 def _trained(batches: Iterable[pa.RecordBatch], shared, rate: float) -> Iterator[pa.RecordBatch]:
@@ -189,8 +197,9 @@ def _trained(batches: Iterable[pa.RecordBatch], shared, rate: float) -> Iterator
             hashes, classes, first = _tokens(batch["text"][start:stop])
             tokens, _, _ = _types(hashes, classes, first, model)
             contexts = _contexts(tokens, first[:-1] + np.arange(stop - start), model.n_types)
-            for k in range(0, len(tokens), BATCH):
-                train_vectors(model, tokens[k : k + BATCH], contexts[k : k + BATCH], vectors, squares, rate)
+            step = max(4 * BATCH, model.n_own)
+            for k in range(0, len(tokens), step):
+                train_vectors(model, tokens[k : k + step], contexts[k : k + step], vectors, squares, rate)
             own = tokens[tokens < model.n_own] + model.n_classes
             for rows in (contexts.ravel(), 2 * model.n_types + np.concatenate([model.class_of(tokens), own])):
                 seen += np.bincount(rows, minlength=len(seen))
@@ -227,7 +236,7 @@ def fit_language_model(corpus: DataFrame, folder: str) -> tuple[LanguageModel, D
     model = _untrained(model, n[:n_own] + 0.5)
     for k in range(len(RATES)):
         shared = spark.sparkContext.broadcast(model)
-        part = texts.where(F.pmod(F.xxhash64("text"), F.lit(PARTS)) == k)
+        part = texts.where(F.pmod(F.xxhash64("text"), F.lit(len(RATES))) == k)
         schema = ", ".join(["row long", "n double", *(f"{name} double" for name in COMPONENTS)])
         trained = part.mapInArrow(partial(_trained, shared=shared, rate=RATES[k]), schema).groupBy("row")
         trained = trained.agg(*((F.sum(name) / F.sum("n")).cast("float").alias(name) for name in COMPONENTS)).toArrow()
@@ -261,15 +270,18 @@ def token_chances(model: LanguageModel, tokens: np.ndarray, starts: np.ndarray)
     heads = 2 * model.n_types
     words = heads + model.n_classes
     contexts, classes = _contexts(tokens, starts, model.n_types), model.class_of(tokens)
-    out = np.empty(len(tokens))
+    order = np.argsort(classes, kind="stable")
+    tokens, contexts, classes = tokens[order], contexts[order], classes[order]
+    found = np.empty(len(tokens))
     context = model.vectors[contexts[:, 0]] + model.vectors[contexts[:, 1]]
-    for k in range(0, len(tokens), BATCH // 2):
-        part = slice(k, k + BATCH // 2)
-        out[part] = _log_chances(context[part] @ model.vectors[heads:words].T, classes[part])
+    for k in range(0, len(tokens), BATCH):
+        part = slice(k, k + BATCH)
+        found[part] = _log_chances(context[part] @ model.vectors[heads:words].T, classes[part])
     for at, own in _by_class(classes, model):
         rows = slice(words + own.start, words + own.stop)
-        for part in np.array_split(at, len(at) // BATCH + 1):
-            out[part] += _log_chances(context[part] @ model.vectors[rows].T, tokens[part] - own.start)
+        found[at] += _log_chances(context[at] @ model.vectors[rows].T, tokens[at] - own.start)
+    out = np.empty(len(tokens))
+    out[order] = found
     return out
 
 

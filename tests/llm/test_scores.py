@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 
 from aulamart.llm.language_id import fit_language_filters, identify_languages
-from aulamart.llm.language_model import fit_language_model, noise_slopes, score_texts, token_chances
+from aulamart.llm.language_model import _untrained, fit_language_model, noise_slopes, score_texts, token_chances
 from aulamart.llm.toxicity import fit_ordinal, fit_severity, grade_toxicity
 
 
@@ -114,6 +114,15 @@ def test_word_chances(spark, tmp_path):
     assert score_texts(shuffled, frame.where("doc_id % 5 != 1")).toPandas()["score"].sum() < found["score"].sum()
 
 
+def test_every_text_trains_the_vectors(spark, tmp_path):
+    frame = spark.createDataFrame([(f"first{k} second{k}",) for k in range(300)], "text string").repartition(2)
+    model, _ = fit_language_model(frame, str(tmp_path / "counts"))
+    start = _untrained(model, np.full(model.n_own, 1.5))
+    moved = (model.vectors != start.vectors).any(axis=1)
+    # A first step, from equal targets, leaves the words before them as they are; the two later rounds move theirs.
+    assert model.n_own > 250 and 0.55 < moved[: model.n_own].mean() < 0.8
+
+
 def test_text_scores(odd, odd_rows, empty):
     corpus = odd.where("doc_id % 2 = 0")
     found = score_texts(odd, corpus).collect()
