@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from aulamart.activity import MEASURES, STAGING_TEXT, YEAR
 
-_NUMBER = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
+_NUMBER = r"^[\x00-\x20]*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?[\x00-\x20]*+$"
 
 
 def is_number_text(text: Column) -> Column:
@@ -24,11 +24,10 @@ def is_number_text(text: Column) -> Column:
 
     A plain number has an optional sign, digits with an optional fraction and an
     optional exponent (12, -4.5, .5, 1e3). Spark's floating-point cast alone would also
-    accept ``NaN``, ``Infinity``, ``1d`` or hexadecimal floats. Reading as a decimal is
-    cheaper per row than a regular expression, which only sees what a decimal cannot hold.
+    accept ``NaN``, ``Infinity``, ``1d`` or hexadecimal floats. One regular expression keeps the
+    code that Spark generates for a row of measures small enough for the JVM to compile.
     """
-    fits = text.try_cast("decimal(38,0)").isNotNull()
-    return F.when(fits, True).otherwise(F.coalesce(text.rlike(_NUMBER), F.lit(False)))
+    return F.coalesce(text.rlike(_NUMBER), F.lit(False))
 
 
 def year_value(text: Column) -> Column:
@@ -41,24 +40,21 @@ def measure_value(text: Column) -> Column:
     return text.try_cast("double")
 
 
-def _strict(text: Column, parsed: Column, what: str, plain_number_checked: bool) -> Column:
-    bad = text.isNotNull() & parsed.isNull()
-    if not plain_number_checked:
-        bad = bad | (text.isNotNull() & ~is_number_text(text))
-    message = F.concat(F.lit(f"not a number in {what}: '"), text, F.lit("'"))
-    return F.when(bad, F.raise_error(message)).otherwise(parsed)
+def _not_a_number(text: Column, what: str) -> Column:
+    return F.raise_error(F.concat(F.lit(f"not a number in {what}: '"), text, F.lit("'")))
 
 
 def strict_year(column: str = YEAR) -> Column:
     """Strict integer year of a RAW text column; fails the job on non-numeric text."""
     text = F.col(column)
-    return _strict(text, year_value(text), column, plain_number_checked=True).alias(column)
+    parsed = year_value(text)
+    return F.when(text.isNotNull() & parsed.isNull(), _not_a_number(text, column)).otherwise(parsed).alias(column)
 
 
 def strict_measure(column: str) -> Column:
     """Strict 64-bit float of a RAW measure column; fails the job on non-numeric text."""
     text = F.col(column)
-    return _strict(text, measure_value(text), column, plain_number_checked=False).alias(column)
+    return F.when(text.rlike(_NUMBER), measure_value(text)).when(text.isNotNull(), _not_a_number(text, column)).alias(column)
 
 
 def typed_staging(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from aulamart.activity import ACTIVITY, DIM_STUDENT, RAW_COLUMNS
+from aulamart.activity import ACTIVITY, DIM_STUDENT, RAW_COLUMNS, RAW_SCHEMA
 from aulamart.functions.casts import typed_staging
 from aulamart.operators.dimension import build_dimension
 from aulamart.operators.star import star_query
@@ -86,3 +88,23 @@ def test_orphans_take_one_pass_over_raw(spark, sf0001):
 
 def test_reach_does_not_multiply_facts(spark, sf0001):
     assert "Expand" not in _plan(analytics.platform_reach_by_year(spark, sf0001))
+
+
+def _few_rows(spark):
+    return spark.createDataFrame([[str(k)] * len(RAW_COLUMNS) for k in range(5)], RAW_SCHEMA)
+
+
+def test_orphans_are_found_without_sorting_facts(spark):
+    facts = _plan(mart.orphan_members(build_mart(_few_rows(spark)))).split("Union", 1)[1]
+    assert "HashAggregate" in facts and "SortAggregate" not in facts
+
+
+def test_code_for_typed_facts_is_small_enough_to_compile(spark, capsys):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        build_mart(_few_rows(spark)).fact.explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(x) for x in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The JVM never compiles a method of more than 8000 bytes.
+    assert sizes and max(sizes) < 8000, sizes
