@@ -270,11 +270,13 @@ def fact_inflation_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def key_use(mart: Mart) -> DataFrame:
     """Each key of a dimension or of the facts: table_name, sk, member, n_members and n_facts.
 
-    ``member`` holds the attributes as text. The fact is read once for all dimensions.
+    ``member`` holds the attributes as text. The fact is read once for all dimensions, and its
+    keys are counted before they meet the members, so that no task sorts facts.
     """
     keys = [F.struct(F.lit(t).alias("table_name"), F.col(d.spec.key).alias("sk")) for t, d in mart.dims.items()]
     used = mart.fact.select(F.inline(F.array(*keys))).where("sk IS NOT NULL")
-    both = used.selectExpr("table_name", "sk", "CAST(NULL AS STRING) AS member", "0 AS n_members", "1 AS n_facts")
+    used = used.groupBy("table_name", "sk").agg(F.count("*").alias("n_facts"))
+    both = used.selectExpr("table_name", "sk", "CAST(NULL AS STRING) AS member", "0 AS n_members", "n_facts")
     for table, built in mart.dims.items():
         texts = [F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in built.spec.attributes]
         members = built.frame.select(
