@@ -1,8 +1,8 @@
 """Data-quality audits of RAW before a rebuild: profiles, sentinels, variants, repeats,
 cast failures, conflicting attributes and skew.
 
-All of them aggregate with partial (map-side) aggregation, so a hot value such as the
-placeholder person id is combined before it is shuffled.
+They aggregate with partial (map-side) aggregation, so a hot value such as the placeholder
+person id is combined before it is shuffled. Only whole rows, which hardly repeat, are shuffled first.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from aulamart.activity import DIM_GEOGRAPHY, MEASURES, RAW_COLUMNS, RAW_TABLE, Y
 from aulamart.functions.recode import recoded
 from aulamart.functions.casts import is_number_text, measure_value, typed_staging, year_value
 from aulamart.functions.text import folded
-from aulamart.sources.files import read_table
+from aulamart.sources.files import read_table, spread_groups
 
 SENTINEL_COLUMNS = ("sexo", "departamento", "zona", "contexto")
 VARIANT_COLUMNS = ("sexo", "departamento", "subsistema", "ciclo", "grado", "zona", "contexto")
@@ -93,7 +93,8 @@ def text_variant_census(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RAW rows repeated exactly (NULL equal to NULL), with their number of copies."""
-    counted = _raw(spark, tables_dir).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
+    raw = _raw(spark, tables_dir)
+    counted = spread_groups(raw, raw.count(), *RAW_COLUMNS).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
     return counted.where(F.col("n_copies") > 1)
 
 

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
+#: About how many rows one task groups by columns whose values hardly repeat.
+GROUPED_ROWS = 250_000
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -24,6 +29,17 @@ def ensure_parallelism(df: DataFrame, *unique_key: str) -> DataFrame:
     return df
 
 
+def spread_groups(df: DataFrame, rows: int, *columns: str) -> DataFrame:
+    """Deal ``df`` by ``columns``, which it is then grouped by, to tasks of about GROUPED_ROWS rows.
+
+    Well compressed files hold millions of rows in one split, and a task that groups a whole split
+    keeps all its groups in memory. Combining before the shuffle saves nothing where nearly every
+    row is a group of its own, so the rows are shuffled first and grouped where they arrive.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(cores, math.ceil(rows / GROUPED_ROWS)), *columns)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(tables_dir, name))

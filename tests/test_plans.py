@@ -11,8 +11,9 @@ from aulamart.activity import ACTIVITY, DIM_STUDENT, RAW_COLUMNS, RAW_SCHEMA
 from aulamart.functions.casts import typed_staging
 from aulamart.operators.dimension import build_dimension
 from aulamart.operators.star import star_query
-from aulamart.plans import analytics, mart, staging, usage
+from aulamart.plans import analytics, mart, quality, staging, usage
 from aulamart.plans.mart import build_mart
+from aulamart.sources import files
 from aulamart.sources.files import read_table
 
 
@@ -108,3 +109,20 @@ def test_code_for_typed_facts_is_small_enough_to_compile(spark, capsys):
     sizes = [int(x) for x in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     # The JVM never compiles a method of more than 8000 bytes.
     assert sizes and max(sizes) < 8000, sizes
+
+
+def _activity(spark, folder, rows):
+    """A RAW table in one file: ``rows`` students of one grade, each with two equal rows."""
+    ids = spark.range(rows).select(F.explode(F.array(F.lit(0), F.lit(1))), F.col("id").cast("string").alias("id_persona"))
+    given = {"id_persona": F.col("id_persona"), "anio_lectivo": F.lit("2024"), "crea_acciones_totales": F.col("id_persona")}
+    columns = [given.get(c, F.lit("x") if c == "grado" else F.lit(None).cast("string")).alias(c) for c in RAW_COLUMNS]
+    ids.select(*columns).coalesce(1).write.parquet(f"{folder}/actividad_estudiantes.parquet")
+
+
+def test_no_task_groups_many_whole_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "GROUPED_ROWS", 20)
+    _activity(spark, scratch, 1000)
+    found = quality.duplicate_raw_rows(spark, scratch)
+    per_task = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1000 and max(per_task) <= 40
+    assert {r["n_copies"] for r in found.collect()} == {2}
