@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aulamart.activity import MEASURES, RAW_TABLE, YEAR
 from aulamart.functions.casts import typed_staging
-from aulamart.sources.files import read_table
+from aulamart.sources.files import read_table, spread_groups
 
 TOP_STUDENTS = 3
 QUANTILE_ACCURACY = 10_000
@@ -99,8 +99,10 @@ def student_rank_within_grade(spark: SparkSession, tables_dir: str) -> DataFrame
     into a per-task group limit before the shuffle, so a large group never sends all
     its persons to one task.
     """
-    rows = _known_person_years(_staging(spark, tables_dir))
+    staging = _staging(spark, tables_dir)
     group = [YEAR, "subsistema", "grado"]
+    rows = _known_person_years(staging).select(*group, "id_persona", "crea_acciones_totales")
+    rows = spread_groups(rows, staging.count(), *group, "id_persona")
     per_person = rows.groupBy(*group, "id_persona").agg(F.sum("crea_acciones_totales").alias("acciones"))
     order = Window.partitionBy(*group).orderBy(F.desc_nulls_last("acciones"), F.asc_nulls_last("id_persona"))
     ranked = per_person.withColumn("rango", F.row_number().over(order)).where(F.col("rango") <= TOP_STUDENTS)

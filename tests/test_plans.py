@@ -126,3 +126,13 @@ def test_no_task_groups_many_whole_rows(spark, scratch, monkeypatch):
     per_task = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 1000 and max(per_task) <= 40
     assert {r["n_copies"] for r in found.collect()} == {2}
+
+
+def test_students_are_ranked_from_small_groups_of_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "GROUPED_ROWS", 20)
+    _activity(spark, scratch, 1000)
+    ranked = usage.student_rank_within_grade(spark, scratch)
+    assert re.search(r"hashpartitioning\(.*, 100\), REPARTITION_BY_NUM", _plan(ranked))
+    assert [(r["rango"], r["id_persona"], r["acciones"]) for r in ranked.orderBy("rango").collect()] == [
+        (1, "999", 1998.0), (2, "998", 1996.0), (3, "997", 1994.0)
+    ]
