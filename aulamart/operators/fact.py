@@ -18,7 +18,7 @@ of the descriptive strings.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,12 +46,16 @@ WIDE_PREFIX = "_member_"
 
 
 def lookup_dimension(
-    staging: DataFrame, built: BuiltDimension, options: FactOptions, carry_attributes: bool = False
+    staging: DataFrame,
+    built: BuiltDimension,
+    options: FactOptions,
+    carry_attributes: bool = False,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """``staging`` with the key of ``built`` looked up under ``options``.
 
     With ``carry_attributes`` the matched member's attributes come along as
-    ``_member_<attribute>`` (NULL when nothing matched).
+    ``_member_<attribute>`` (NULL when nothing matched). ``spread_by`` is as in :func:`left_lookup`.
     """
     dim = built.spec
     on = lookup_columns(dim, options)
@@ -66,7 +70,9 @@ def lookup_dimension(
         hot = find_hot_keys(source.select(*on), on, include_null=bool(safe))
     carry = {a: WIDE_PREFIX + a for a in dim.attributes} if carry_attributes else None
     key = dim.key if dim.key in built.frame.columns else None
-    out = left_lookup(source, built.frame, key, on, null_safe=safe, member_rows=built.rows, hot=hot, carry=carry)
+    out = left_lookup(
+        source, built.frame, key, on, null_safe=safe, member_rows=built.rows, hot=hot, carry=carry, spread_by=spread_by
+    )
     if options.recode_lookups and dim.recodes:
         out = out.drop(*on).withColumnsRenamed({v: k for k, v in originals.items()})
     return out
@@ -105,7 +111,9 @@ def build_fact(
     ordered = sorted(chosen, key=lambda t: not may_broadcast(staging, dims[t].rows))
     fact = staging
     for table in ordered:
-        fact = lookup_dimension(fact, dims[table], options, carry_attributes=wide)
+        # What the fact keeps tells the rows of one student apart; hashing texts too would carry them all along.
+        kept = [c for c in star.fact_columns if c in fact.columns]
+        fact = lookup_dimension(fact, dims[table], options, carry_attributes=wide, spread_by=kept)
     shown = [t for t in star.dimension_order if tables is None or t in tables]
     columns = [F.col(dims[t].spec.key) for t in shown if dims[t].spec.key in fact.columns] + [F.col(m) for m in star.measures]
     if wide:

@@ -11,7 +11,7 @@ join shuffles on the lookup columns, and hot keys are split:
 
 * keys holding more fact rows than an even share of a shuffle partition are found with
   one aggregation over the lookup columns alone (partial aggregation keeps it cheap);
-* each hot key's fact rows get a deterministic salt (a hash of the whole row) in
+* each hot key's fact rows get a deterministic salt (a hash of the row) in
   ``0..s-1`` and its few member rows are replicated ``s`` times, so the key spreads
   over ``s`` tasks;
 * under plain equality a NULL key can never match, so NULL-key rows are spread over
@@ -83,6 +83,7 @@ def left_lookup(
     hot: DataFrame | None = None,
     spread: int | None = None,
     carry: dict[str, str] | None = None,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """``facts`` with ``key`` of every member equal on ``on`` (left outer join).
 
@@ -91,6 +92,8 @@ def left_lookup(
     members may be broadcast. ``hot`` are the fact-side hot keys for the shuffle path.
     Without a ``key`` each row is still repeated for every member that it matches.
     ``carry`` maps further member columns to the names they get on the fact side.
+    ``spread_by`` are the columns whose hash spreads the rows of a hot key, by default all. Naming
+    those that are needed anyway lets Spark drop the others before the join.
     """
     on = tuple(on)
     safe = set(on) if null_safe is True else set(null_safe or ())
@@ -121,13 +124,9 @@ def left_lookup(
     for c in on:
         if c not in safe:
             never_matches = never_matches | F.col(c).isNull()
-    row_hash = F.xxhash64(*[F.col(c) for c in facts.columns if c != _SALTS])
-    fact_salt = (
-        F.when(F.col(_SALTS).isNotNull(), F.pmod(row_hash, F.col(_SALTS)))
-        .when(never_matches, F.pmod(row_hash, F.lit(spread)))
-        .otherwise(F.lit(0))
-        .cast("int")
-    )
+    row_hash = F.xxhash64(*[F.col(c) for c in spread_by or facts.columns if c != _SALTS])
+    dealt = F.pmod(row_hash, F.coalesce(F.col(_SALTS), F.lit(spread)))
+    fact_salt = F.when(F.col(_SALTS).isNotNull() | never_matches, dealt).otherwise(F.lit(0)).cast("int")
     facts = facts.withColumn(_SALT, fact_salt).drop(_SALTS)
     member_salts = F.when(F.col(_SALTS).isNotNull(), F.sequence(F.lit(0), F.col(_SALTS) - 1)).otherwise(F.array(F.lit(0)))
     renamed = renamed.withColumn(_MEMBER_PREFIX + _SALT, F.explode(member_salts)).drop(_SALTS)

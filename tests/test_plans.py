@@ -136,3 +136,13 @@ def test_students_are_ranked_from_small_groups_of_rows(spark, scratch, monkeypat
     assert [(r["rango"], r["id_persona"], r["acciones"]) for r in ranked.orderBy("rango").collect()] == [
         (1, "999", 1998.0), (2, "998", 1996.0), (3, "997", 1994.0)
     ]
+
+
+def test_stored_fact_joins_students_without_descriptive_text(spark, sf0001):
+    spark.conf.set("aulamart.broadcast.maxRows", "200")
+    try:
+        plan = build_mart(_raw(spark, sf0001)).fact._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("aulamart.broadcast.maxRows")
+    hashed = re.findall(r"xxhash64\(([^)]*)", plan)
+    assert hashed and not any("departamento" in h or "_member_" in h for h in hashed)
