@@ -17,6 +17,7 @@ from aulamart.operators.star import with_attributes
 from aulamart.plans.incremental import new_members
 from aulamart.plans.mart import Mart, build_mart, load_mart, rebuild_mart, scratch_store, write_mart
 from aulamart.plans.quality import VARIANT_COLUMNS
+from aulamart.session import ensure_checkpointing
 from aulamart.sources import tables
 from aulamart.sources.files import read_table
 from aulamart.sources.landing import parse_landing_lines
@@ -127,7 +128,9 @@ def common_spellings(rows: DataFrame) -> DataFrame:
     """
     values = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("valor")) for c in VARIANT_COLUMNS]))
     counted = rows.select(values.alias("v")).groupBy("v.column_name", "v.valor").agg(F.count("*").alias("n"))
-    counted = counted.where("valor IS NOT NULL").withColumn("plegado", folded(F.col("valor")))
+    # Without the checkpoint, Spark folds the value of every row to find those that a join could match.
+    ensure_checkpointing(rows.sparkSession)
+    counted = counted.where("valor IS NOT NULL").checkpoint().withColumn("plegado", folded(F.col("valor")))
     best = counted.groupBy("column_name", "plegado").agg(F.min(F.struct(-F.col("n"), "valor"))["valor"].alias("nuevo"))
     return counted.join(best, ["column_name", "plegado"]).where("valor <> nuevo").select("column_name", "valor", "nuevo")
 
@@ -146,7 +149,9 @@ def publish_unified(spark: SparkSession, store: tables.Store, raw: DataFrame) ->
         hot = None if may_broadcast(raw, n) else find_hot_keys(raw.select(column), [column], include_null=False)
         raw = left_lookup(raw, members, "nuevo", [column], member_rows=n, hot=hot)
         raw = raw.withColumn(column, F.coalesce("nuevo", column)).drop("nuevo")
-    rebuild_mart(spark, store, build_mart(raw.select(*RAW_COLUMNS), ALL_CORRECTIONS))
+    # A rebuild reads its rows twice. Stored once, they are looked up once.
+    unified = tables.write_run(store, tables.new_run_id(), {RAW_TABLE: raw.select(*RAW_COLUMNS)})[RAW_TABLE]
+    rebuild_mart(spark, store, build_mart(spark.read.parquet(unified), ALL_CORRECTIONS))
     return load_mart(spark, store)
 
 

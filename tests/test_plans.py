@@ -11,7 +11,7 @@ from aulamart.activity import ACTIVITY, DIM_STUDENT, RAW_COLUMNS, RAW_SCHEMA
 from aulamart.functions.casts import typed_staging
 from aulamart.operators.dimension import build_dimension
 from aulamart.operators.star import star_query
-from aulamart.plans import analytics, mart, quality, staging, usage
+from aulamart.plans import analytics, mart, published, quality, staging, usage
 from aulamart.plans.mart import build_mart
 from aulamart.sources import files
 from aulamart.sources.files import read_table
@@ -146,3 +146,9 @@ def test_stored_fact_joins_students_without_descriptive_text(spark, sf0001):
         spark.conf.unset("aulamart.broadcast.maxRows")
     hashed = re.findall(r"xxhash64\(([^)]*)", plan)
     assert hashed and not any("departamento" in h or "_member_" in h for h in hashed)
+
+
+def test_spellings_are_folded_once_per_value(spark):
+    # Python must run above the counted values, not on each row that is exploded into its values.
+    plan = _plan(published.common_spellings(_few_rows(spark)))
+    assert "EvalPython" in plan and "Generate" not in plan
