@@ -24,8 +24,7 @@ def is_number_text(text: Column) -> Column:
 
     A plain number has an optional sign, digits with an optional fraction and an
     optional exponent (12, -4.5, .5, 1e3). Spark's floating-point cast alone would also
-    accept ``NaN``, ``Infinity``, ``1d`` or hexadecimal floats. One regular expression keeps the
-    code that Spark generates for a row of measures small enough for the JVM to compile.
+    accept ``NaN``, ``Infinity``, ``1d`` or hexadecimal floats.
     """
     return F.coalesce(text.rlike(_NUMBER), F.lit(False))
 
@@ -41,7 +40,8 @@ def measure_value(text: Column) -> Column:
 
 
 def _not_a_number(text: Column, what: str) -> Column:
-    return F.raise_error(F.concat(F.lit(f"not a number in {what}: '"), text, F.lit("'")))
+    # One call, not a chain of parts: the JVM compiles a row of measures only while their code is small.
+    return F.raise_error(F.format_string(f"not a number in {what}: '%s'", text))
 
 
 def strict_year(column: str = YEAR) -> Column:
@@ -52,9 +52,14 @@ def strict_year(column: str = YEAR) -> Column:
 
 
 def strict_measure(column: str) -> Column:
-    """Strict 64-bit float of a RAW measure column; fails the job on non-numeric text."""
+    """Strict 64-bit float of a RAW measure column; fails the job on non-numeric text.
+
+    What the cast accepts beyond plain numbers has letters, so only texts with letters need the regular expression.
+    """
     text = F.col(column)
-    return F.when(text.rlike(_NUMBER), measure_value(text)).when(text.isNotNull(), _not_a_number(text, column)).alias(column)
+    plain = (F.lower(text) == F.upper(text)) | text.rlike(_NUMBER)
+    value = F.when(plain, measure_value(text))
+    return F.coalesce(value, F.when(text.isNotNull(), _not_a_number(text, column))).alias(column)
 
 
 def typed_staging(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -75,13 +75,12 @@ def shape_error(parsed: Column, line: Column) -> Column:
     )
 
 
-def checked_record(line: Column, *place: Column) -> Column:
-    """The parsed record, or a job failure naming its ``place`` when it is malformed.
+def checked_record(parsed: Column, line: Column, *place: Column) -> Column:
+    """The record that :func:`parse_raw` made of ``line``, or a job failure naming its ``place`` when it is malformed.
 
-    The check sits inside the record expression, so it runs whenever any field is
-    read, and the line is parsed once per row for all fields.
+    The check sits inside the record expression, so it runs whenever any field is read. ``parsed``
+    should be a column of its own: Spark parses a line again for each use of the expression.
     """
-    parsed = parse_raw(line)
     err = shape_error(parsed, line)
     message = F.concat(F.lit("malformed CSV record ("), err, F.lit(") in "), *place)
     return F.when(err.isNotNull(), F.raise_error(message)).otherwise(parsed)

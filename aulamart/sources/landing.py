@@ -27,6 +27,7 @@ from aulamart.sources.files import ensure_parallelism
 from aulamart.functions.csvline import CSV_OPTIONS, checked_record, is_blank, line_text, parse_raw, shape_error
 
 _LINE = "_line"
+_PARSED = "_parsed"
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -42,9 +43,9 @@ def _fields(record) -> list:
 def parse_landing_lines(lines: DataFrame) -> DataFrame:
     """Every data record as ``(archivo_id, linea, <18 RAW columns>)``; a malformed record fails the job."""
     place = F.lit("file "), F.col("archivo_id").cast("string"), F.lit(" line "), F.col("linea").cast("string")
-    record = checked_record(F.col(_LINE), *place)
+    record = checked_record(F.col(_PARSED), F.col(_LINE), *place)
     spread = ensure_parallelism(lines, "archivo_id", "linea")
-    return data_lines(spread).select("archivo_id", "linea", *_fields(record))
+    return data_lines(spread).withColumn(_PARSED, parse_raw(F.col(_LINE))).select("archivo_id", "linea", *_fields(record))
 
 
 def split_landing_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -93,7 +94,8 @@ def file_lines(text: DataFrame) -> DataFrame:
 def file_records(lines: DataFrame) -> DataFrame:
     """RAW records of ``file_lines`` with their path; a malformed record fails the job."""
     data = lines.withColumn(_LINE, line_text(F.col("texto"))).where(~F.col("first") & ~is_blank(F.col(_LINE)))
-    return data.select("path", *_fields(checked_record(F.col(_LINE), F.col("path"))))
+    data = data.withColumn(_PARSED, parse_raw(F.col(_LINE)))
+    return data.select("path", *_fields(checked_record(F.col(_PARSED), F.col(_LINE), F.col("path"))))
 
 
 def read_landing_folder(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:

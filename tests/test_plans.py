@@ -15,6 +15,7 @@ from aulamart.plans import analytics, mart, published, quality, staging, usage
 from aulamart.plans.mart import build_mart
 from aulamart.sources import files
 from aulamart.sources.files import read_table
+from aulamart.sources.landing import parse_landing_lines
 
 
 def _plan(df) -> str:
@@ -152,3 +153,8 @@ def test_spellings_are_folded_once_per_value(spark):
     # Python must run above the counted values, not on each row that is exploded into its values.
     plan = _plan(published.common_spellings(_few_rows(spark)))
     assert "EvalPython" in plan and "Generate" not in plan
+
+
+def test_landing_lines_are_parsed_once(spark):
+    lines = spark.createDataFrame([(1, 2, ",".join(["1"] * len(RAW_COLUMNS)))], "archivo_id long, linea long, texto string")
+    assert _plan(parse_landing_lines(lines)).count("from_csv(") == 1
