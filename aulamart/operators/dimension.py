@@ -22,6 +22,8 @@ from aulamart.session import ensure_checkpointing
 
 _GID = "_aulamart_gid"
 _KEY = "_aulamart_key"
+#: How many rows of the staging view hold a member.
+MEMBER_ROWS = "_aulamart_rows"
 
 #: The most members that one task numbers.
 WINDOW_ROWS = 1_000_000
@@ -29,11 +31,15 @@ WINDOW_ROWS = 1_000_000
 
 @dataclass(frozen=True)
 class BuiltDimension:
-    """The members of a dimension, numbered unless nobody asked for keys, and their measured count."""
+    """The members of a dimension, numbered unless nobody asked for keys, and their measured count.
+
+    ``counted`` has the members with MEMBER_ROWS, where they were counted as they were built.
+    """
 
     spec: Dimension
     frame: DataFrame
     rows: int
+    counted: DataFrame | None = None
 
 
 def dimension_members(staging: DataFrame, dim: Dimension) -> DataFrame:
@@ -74,14 +80,15 @@ def all_members(staging: DataFrame, dims: Sequence[Dimension]) -> tuple[DataFram
     """The distinct members of every dimension from one pass over the staging view.
 
     One grouping set per dimension: each row contributes one tuple per dimension, and
-    partial aggregation removes repeats before the shuffle. Rows carry their
-    dimension's grouping id; the dimensions must not share attribute columns.
+    partial aggregation removes repeats before the shuffle. Rows carry MEMBER_ROWS and, last,
+    their dimension's grouping id; the dimensions must not share attribute columns.
     """
     columns, gids = _grouping_ids(dims)
     recodes = [rc for dim in dims for rc in dim.recodes]
     prepared = apply_recodes(staging.select(*columns), recodes)
     sets = [[F.col(c) for c in dim.attributes] for dim in dims]
-    members = prepared.groupingSets(sets, *[F.col(c) for c in columns]).agg(F.grouping_id().alias(_GID))
+    counted = F.count(F.lit(1)).alias(MEMBER_ROWS)
+    members = prepared.groupingSets(sets, *[F.col(c) for c in columns]).agg(counted, F.grouping_id().alias(_GID))
     return members, gids
 
 
@@ -125,9 +132,10 @@ def build_dimensions(
     for dim in dims:
         if dim.table in out:
             continue
-        own = members.where(F.col(_GID) == gids[dim.table]).select(*dim.attributes)
+        counted = members.where(F.col(_GID) == gids[dim.table]).select(*dim.attributes, MEMBER_ROWS)
+        own = counted.select(*dim.attributes)
         if dim.table in unnumbered:
-            out[dim.table] = BuiltDimension(dim, own, sizes[dim.table])
+            out[dim.table] = BuiltDimension(dim, own, sizes[dim.table], counted)
         else:
-            out[dim.table] = BuiltDimension(dim, *range_keys(own, dim.key, dim.attributes))
+            out[dim.table] = BuiltDimension(dim, *range_keys(own, dim.key, dim.attributes), counted)
     return out

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from aulamart.functions.recode import apply_recodes
 from aulamart.model import Dimension, FactOptions, Star
-from aulamart.operators.dimension import BuiltDimension
+from aulamart.operators.dimension import MEMBER_ROWS, BuiltDimension
 from aulamart.operators.joins import find_hot_keys, left_lookup, may_broadcast
 
 
@@ -67,7 +67,10 @@ def lookup_dimension(
         source = apply_recodes(source, dim.recodes)
     hot = None
     if not may_broadcast(staging, built.rows):
-        hot = find_hot_keys(source.select(*on), on, include_null=bool(safe))
+        if built.counted is not None and not dim.recodes:
+            hot = find_hot_keys(built.counted, on, bool(safe), MEMBER_ROWS)
+        else:
+            hot = find_hot_keys(source.select(*on), on, include_null=bool(safe))
     carry = {a: WIDE_PREFIX + a for a in dim.attributes} if carry_attributes else None
     key = dim.key if dim.key in built.frame.columns else None
     out = left_lookup(

@@ -9,8 +9,8 @@ Broadcasting is chosen only when the member count, which the caller measured on
 materialized dimension, is at most ``aulamart.broadcast.maxRows``. Beyond that the
 join shuffles on the lookup columns, and hot keys are split:
 
-* keys holding more fact rows than an even share of a shuffle partition are found with
-  one aggregation over the lookup columns alone (partial aggregation keeps it cheap);
+* keys holding more fact rows than an even share of a shuffle partition are found from the
+  rows counted for each member, or else with one aggregation over the lookup columns alone;
 * each hot key's fact rows get a deterministic salt (a hash of the row) in
   ``0..s-1`` and its few member rows are replicated ``s`` times, so the key spreads
   over ``s`` tasks;
@@ -53,15 +53,17 @@ def may_broadcast(df: DataFrame, rows: int | None) -> bool:
     return rows is not None and rows <= broadcast_limit(df)
 
 
-def find_hot_keys(facts: DataFrame, on: Sequence[str], include_null: bool) -> DataFrame:
+def find_hot_keys(facts: DataFrame, on: Sequence[str], include_null: bool, counted: str | None = None) -> DataFrame:
     """Keys of ``facts`` on ``on`` that hold more than an even share of the rows, with their splits.
 
     A share is one of ``aulamart.skew.shares`` equal parts of all rows (by default, as many as
     there are shuffle partitions), so at most that many keys are found, whatever the data.
+    With ``counted``, each row of ``facts`` stands for as many rows as that column says.
     """
     default = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = max(1, math.ceil(facts.count() / _conf_int(facts, SHARES_CONF, default)))
-    counts = facts.groupBy(*on).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= share)
+    rows = F.sum(counted) if counted else F.count(F.lit(1))
+    share = max(1, math.ceil((facts.agg(rows).first()[0] or 0) / _conf_int(facts, SHARES_CONF, default)))
+    counts = facts.groupBy(*on).agg(rows.alias("_n")).where(F.col("_n") >= share)
     if not include_null:
         counts = counts.dropna(subset=list(on))
     splits = F.greatest(F.lit(2), F.ceil(F.col("_n") / share)).cast("int").alias(_SALTS)

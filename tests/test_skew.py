@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from aulamart.activity import RAW_COLUMNS
+from aulamart.activity import ACTIVITY, RAW_COLUMNS
+from aulamart.functions.casts import typed_staging
 from aulamart.model import ALL_CORRECTIONS, FactOptions
+from aulamart.operators.dimension import MEMBER_ROWS, build_dimensions
 from aulamart.operators.joins import find_hot_keys, left_lookup
 from aulamart.plans.mart import build_mart
 from tests.edge import sorted_rows
@@ -64,3 +67,14 @@ def test_every_hot_key_is_split(spark, forced_shuffle):
     assert hot.count() == 1500
     found = left_lookup(facts, members, "sk", ["k"], hot=hot)
     assert found.count() == 3000 and found.where("sk <> v % 1500 OR sk IS NULL").isEmpty()
+
+
+def test_counted_members_tell_the_hot_keys_of_their_rows(spark, forced_shuffle):
+    rows = [("hot", "F")] * 300 + [("hot", "M")] * 50 + [(None, "F")] * 90 + [(str(k), "M") for k in range(200)]
+    ids = spark.createDataFrame(rows, "id_persona string, sexo string")
+    staging = typed_staging(ids.select(*[F.col(c) if c in ids.columns else F.lit(None).cast("string").alias(c) for c in RAW_COLUMNS]))
+    built = build_dimensions(staging, ACTIVITY.dimensions)["dim_estudiante"]
+    for include_null in (False, True):
+        found = find_hot_keys(built.counted, ["id_persona"], include_null, MEMBER_ROWS)
+        assert sorted_rows(found) == sorted_rows(find_hot_keys(staging, ["id_persona"], include_null))
+        assert found.count() == 1 + include_null
