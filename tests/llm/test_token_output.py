@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 import pyarrow as pa
-from aulamart.llm import direct_codes
+from aulamart.llm import direct_codes, tokens
 from aulamart.llm.retrieval_packing import pack_documents, pack_shard
 from aulamart.llm.token_files import read_token_index, segment_levels, write_token_files
 from aulamart.llm.tokens import encode_texts
@@ -39,6 +39,19 @@ def test_words_encode_as_their_text(tokenizer_path):
         assert found.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
 
     check()
+    for text in ("Ġ Ġa ĠĠ b", "a <|endoftext|> b <|endoftext|>c", "a\u00a0 \u00a0b c", "a\u3000 \u2028b  c", "it's a's, x.\ny 's"):
+        (found,) = encode_texts(pa.array([text]), tokenizer_path, 0)
+        assert found.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+
+
+def test_new_words_are_encoded_many_at_a_time(tokenizer_path, monkeypatch):
+    words, encoded = tokens._load(tokenizer_path), []
+    plain = words.ids
+    monkeypatch.setattr(words, "ids", lambda texts: encoded.extend(texts) or plain(texts))
+    text = " ".join(f"manyatatime{i}" for i in range(3000))
+    (found,) = encode_texts(pa.array([text]), tokenizer_path, 0)
+    assert found.tolist() == [*Tokenizer.from_file(tokenizer_path).encode(text, add_special_tokens=False).ids, 0]
+    assert len(encoded) < 100
 
 
 def direct(rows, tokenizer_path, end_id):
