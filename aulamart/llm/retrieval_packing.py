@@ -34,30 +34,30 @@ class ShardIndex:
     """An inverted BM25 index over the token ids of one shard's documents."""
 
     def __init__(self, documents: list[np.ndarray], query_terms: int = 32) -> None:
+        # Postings stay in narrow columns; what is computed from them is held for one document at a time.
         counted = [np.unique(ids, return_counts=True) for ids in documents]
+        counted = [(terms, counts.astype(np.int32)) for terms, counts in counted]
         sizes = np.array([len(terms) for terms, _ in counted])
-        terms = np.concatenate([terms for terms, _ in counted]).astype(np.int64)
-        counts = np.concatenate([counts for _, counts in counted])
-        rows = np.repeat(np.arange(len(documents)), sizes)
-        lengths = np.array([len(ids) for ids in documents], float)
-        frequency = np.bincount(terms)
+        frequency = np.zeros(1 + max(int(terms[-1]) for terms, _ in counted), np.int64)
+        for terms, _ in counted:
+            frequency[terms] += 1
         # A term that most documents hold tells them not apart: its weight is zero.
         rarity = np.maximum(0.0, np.log((len(documents) - frequency + 0.5) / (frequency + 0.5)))
-        saturation = counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[rows] / lengths.mean()))
-        weights = rarity[terms] * saturation
-        order = np.argsort(terms, kind="stable")
-        self.rows, self.weights = rows[order].astype(np.int32), weights[order].astype(np.float32)
-        self.first = np.concatenate([[0], np.cumsum(frequency)])
-        self.queries = []
-        for start, size in zip(np.cumsum(sizes) - sizes, sizes, strict=True):
-            own = weights[start : start + size]
+        mean = sum(map(len, documents)) / len(documents)
+        weights, self.queries = np.empty(sizes.sum(), np.float32), []
+        for start, ids, (terms, counts) in zip(np.cumsum(sizes) - sizes, documents, counted, strict=True):
+            own = rarity[terms] * (counts * (K1 + 1) / (counts + K1 * (1 - B + B * len(ids) / mean)))
+            weights[start : start + len(own)] = own
             best = np.argsort(-own, kind="stable")[:query_terms]
-            self.queries.append(terms[start : start + size][best[own[best] > 0]])
+            self.queries.append(terms[best[own[best] > 0]])
+        order = np.argsort(np.concatenate([terms for terms, _ in counted]), kind="stable")
+        self.rows, self.weights = np.repeat(np.arange(len(documents), dtype=np.int32), sizes)[order], weights[order]
+        self.first = np.concatenate([[0], np.cumsum(frequency)])
         self.size = len(documents)
 
     def neighbours(self, row: int, first: int = 64) -> Iterator[int]:
         """The documents that share the seed's strongest terms, best first."""
-        spans = [slice(self.first[t], self.first[t + 1]) for t in self.queries[row]]
+        spans = [slice(self.first[t], self.first[t + 1]) for t in self.queries[row].tolist()]
         if not spans:
             return
         found = np.concatenate([self.rows[s] for s in spans])

@@ -24,7 +24,7 @@ AT_ONCE = 100
 class _Words(dict):
     """The ids of words that follow a space, as bytes; the first ``limit`` words met are kept."""
 
-    def __init__(self, tokenizer, limit: int = 500_000) -> None:
+    def __init__(self, tokenizer, limit: int = 250_000) -> None:
         super().__init__()
         self.tokenizer, self.limit = tokenizer, limit
         size = tokenizer.get_vocab_size()

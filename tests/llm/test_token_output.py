@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 
 import pyarrow as pa
 from aulamart.llm import direct_codes, tokens
-from aulamart.llm.retrieval_packing import pack_documents, pack_shard
+from aulamart.llm.retrieval_packing import ShardIndex, pack_documents, pack_shard
 from aulamart.llm.token_files import read_token_index, segment_levels, write_token_files
 from aulamart.llm.tokens import encode_texts
 
@@ -103,3 +104,13 @@ def test_a_seed_takes_its_nearest_documents():
     for row, _, _, sequence, _ in pieces:
         together.setdefault(sequence, set()).add(row % 4)
     assert all(len(topics) == 1 for topics in together.values())
+
+
+def test_an_index_takes_few_bytes_a_posting():
+    random = np.random.default_rng(1)
+    documents = [random.integers(0, 50_000, 400).astype(np.uint16) for _ in range(2000)]
+    tracemalloc.start()
+    index = ShardIndex(documents)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 * len(index.rows)
