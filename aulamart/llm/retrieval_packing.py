@@ -163,7 +163,8 @@ def _pieces(
         return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows, strict=True)], names)
 
     for batch in batches:
-        for start, stop in text_slices(batch["text"]):
+        # The more text is encoded at once, the more often its words return.
+        for start, stop in text_slices(batch["text"], max_bytes=1 << 21):
             for doc_id, tokens in zip(
                 batch["doc_id"][start:stop].to_pylist(), encode_texts(batch["text"][start:stop], path, end_id), strict=True
             ):
